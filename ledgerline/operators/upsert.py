@@ -103,19 +103,21 @@ class KeyedTable:
 
     # -- writing ----------------------------------------------------------
     def upsert(self, batch: DataFrame, batch_id: str | None = None, order: str | None = None,
-               sparse: bool = False) -> bool:
+               sparse: bool = False, keep_order: bool = False) -> bool:
         """Insert new keys and update existing ones from ``batch``.
 
         Whole rows are replaced, nulls included; with ``sparse`` a null field
         of the batch leaves the stored value in place. Within the batch the
-        last row per key by ``order`` wins (per column for ``sparse``).
-        Returns False when ``batch_id`` was applied before.
+        last row per key by ``order`` wins (per column for ``sparse``). With
+        ``keep_order`` the order column is stored and a batch row replaces a
+        stored row only when it is later. Returns False when ``batch_id`` was
+        applied before.
         """
         state = self._load()
         if batch_id is not None and batch_id in state.batches:
             return False
         batch = dedupe_last(batch, self.keys, order, sparse)
-        if order is not None and order not in self.keys:
+        if order is not None and order not in self.keys and not keep_order:
             batch = batch.drop(order)
         if self.partition_by is None:
             touched = [_ALL]
@@ -124,6 +126,9 @@ class KeyedTable:
         current = self._read(state, touched) if state.version else None
         if current is None:
             merged = batch
+        elif keep_order:
+            merged = dedupe_last(current.unionByName(batch, allowMissingColumns=True),
+                                 self.keys, order)
         elif sparse:
             merged = _sparse_merge(current, batch, self.keys)
         else:

@@ -137,16 +137,22 @@ def parse_call_records(lines: DataFrame, line_col: str = "line",
 
 
 def read_spool_text(spark: SparkSession, folder: str, glob: str = "*.dat",
-                    streaming: bool = False) -> DataFrame:
+                    streaming: bool = False, files_per_batch: int | None = None,
+                    file_name: Column | None = None) -> DataFrame:
     """Spool files as ``file_name, line_no, line``, one row per text line.
 
     Each file is read whole, so line numbers are exact; spool files are
-    bounded in size, and files are spread over tasks.
+    bounded in size, and files are spread over tasks. ``file_name`` may
+    derive the spool file name from ``_metadata`` when files are stored
+    under another name.
     """
     reader = spark.readStream if streaming else spark.read
+    if streaming and files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     raw = (reader.format("text").option("wholetext", True)
            .option("pathGlobFilter", glob).load(folder)
-           .select(F.col("_metadata.file_name").alias("file_name"), "value"))
+           .select((file_name if file_name is not None else F.col("_metadata.file_name"))
+                   .alias("file_name"), "value"))
     body = F.regexp_replace("value", r"\n$", "")
     return raw.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")) \
         .select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
