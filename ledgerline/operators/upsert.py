@@ -78,8 +78,8 @@ class KeyedTable:
         parts = state.partitions if only is None else {
             p: v for p, v in state.partitions.items() if p in only}
         if self.partition_by is None:
-            return [f"{self.path}/data/v={v}" for v in parts.values()]
-        return [f"{self.path}/data/v={v}/{self.partition_by}={p}" for p, v in parts.items()]
+            return [f"{self.path}/data/table_version={v}" for v in parts.values()]
+        return [f"{self.path}/data/table_version={v}/{self.partition_by}={p}" for p, v in parts.items()]
 
     def _read(self, state: _State, only: list[str] | None = None) -> DataFrame | None:
         paths = self._paths(state, only)
@@ -90,7 +90,7 @@ class KeyedTable:
             return self.spark.read.schema(schema).parquet(*paths)
         read_schema = StructType([f for f in schema.fields if f.name != self.partition_by]
                                  + [schema[self.partition_by]])
-        read_schema.add("v", IntegerType())
+        read_schema.add("table_version", IntegerType())
         df = (self.spark.read.schema(read_schema).option("basePath", f"{self.path}/data")
               .parquet(*paths))
         return df.select(*schema.fieldNames())
@@ -140,7 +140,7 @@ class KeyedTable:
                                  for f in schema.fields])
         version = state.version + 1
         writer = merged.write.mode("errorifexists")
-        target = f"{self.path}/data/v={version}"
+        target = f"{self.path}/data/table_version={version}"
         if self.partition_by is not None:
             merged.repartition(self.partition_by).write.mode("errorifexists") \
                 .partitionBy(self.partition_by).parquet(target)
@@ -168,7 +168,7 @@ class KeyedTable:
             return False
         kept = current.join(keys.select(*self.keys), self.keys, "left_anti")
         version = state.version + 1
-        target = f"{self.path}/data/v={version}"
+        target = f"{self.path}/data/table_version={version}"
         if self.partition_by is not None:
             kept.write.mode("errorifexists").partitionBy(self.partition_by).parquet(target)
         else:
