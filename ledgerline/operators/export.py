@@ -144,7 +144,7 @@ class SliceExporter:
         self.work_dir = work_dir.rstrip("/")
         self.claim_size = claim_size
         self.ledger = KeyedTable(spark, f"{self.work_dir}/ledger", LEDGER_KEYS)
-        self.archive = KeyedTable(spark, f"{self.work_dir}/archive", LEDGER_KEYS)
+        self.archive_dir = f"{self.work_dir}/archive"
 
     def load_ledger(self, ledger: DataFrame) -> None:
         """Start from an existing ledger (once)."""
@@ -155,13 +155,26 @@ class SliceExporter:
     def log_dir(self, table_name: str) -> str:
         return f"{self.work_dir}/log/{table_name}"
 
-    def claim(self, table_name: str) -> list:
-        """Claim the newest pending slices of a table and mark them SYNCING."""
-        ledger = pending(self.ledger.read(), table_name)
-        claimed = newest_pending(ledger, self.claim_size)
-        rows = claimed.collect()  # at most claim_size rows
-        if rows:
-            self.ledger.upsert(self.spark.createDataFrame(rows, claimed.schema))
+    def _keys_of(self, slices: list) -> DataFrame:
+        return self.spark.createDataFrame([(r["table_name"], r["start_time"]) for r in slices],
+                                          "table_name string, start_time timestamp")
+
+    def claim(self, table_name: str, finished: list | None = None) -> list:
+        """Claim the newest pending slices of a table and mark them SYNCING,
+        removing ``finished`` slices from the ledger in the same version."""
+        ledger = self.ledger.read()
+        if finished:
+            # The finished slices are a bounded claim: broadcasting them is safe.
+            ledger = ledger.join(F.broadcast(self._keys_of(finished)), LEDGER_KEYS, "left_anti")
+        rows = (pending(ledger, table_name).orderBy(F.desc("end_time"), F.desc("start_time"))
+                .limit(self.claim_size).collect())
+        if rows or finished:
+            claimed = self._keys_of(rows).withColumn("_claimed", F.lit(True))
+            marked = (ledger.join(F.broadcast(claimed), LEDGER_KEYS, "left")
+                      .withColumn("status", F.when(F.col("_claimed"), F.lit(SYNCING))
+                                  .otherwise(F.col("status")))
+                      .select("table_name", "start_time", "end_time", "status"))
+            self.ledger.rewrite(marked)
         return rows
 
     def export_slices(self, target: ExportTarget, slices: list) -> None:
@@ -184,24 +197,39 @@ class SliceExporter:
          .partitionBy("slice_id").parquet(self.log_dir(target.table_name)))
 
     def run(self, target: ExportTarget, clock=time.time) -> int:
-        """Export every pending slice of ``target``; returns slices exported."""
+        """Export every pending slice of ``target``; returns slices exported.
+
+        Each round writes the records, then the archive rows, then one new
+        ledger version that drops the finished slices and claims the next.
+        """
         done = 0
-        while True:
-            slices = self.claim(target.table_name)
-            if not slices:
-                return done
+        slices = self.claim(target.table_name)
+        while slices:
             began = dt.datetime.fromtimestamp(clock(), dt.timezone.utc)
             self.export_slices(target, slices)
             ended = dt.datetime.fromtimestamp(clock(), dt.timezone.utc)
-            archived = self.spark.createDataFrame(
-                [(r["table_name"], r["start_time"], r["end_time"], began, ended) for r in slices],
-                "table_name string, start_time timestamp, end_time timestamp, "
-                "producer_start_time timestamp, producer_end_time timestamp")
-            archived = archived.withColumn(
-                "total_time", F.unix_millis("producer_end_time") - F.unix_millis("producer_start_time"))
-            self.archive.upsert(archived)
-            self.ledger.delete(archived.select(*LEDGER_KEYS))
+            self.write_archive(slices, began, ended)
             done += len(slices)
+            slices = self.claim(target.table_name, finished=slices)
+        return done
+
+    def write_archive(self, slices: list, began: dt.datetime, ended: dt.datetime) -> None:
+        """Archive rows, one folder per slice, so archiving again replaces them."""
+        archived = self.spark.createDataFrame(
+            [(r["table_name"], r["start_time"], r["end_time"], began, ended) for r in slices],
+            "table_name string, start_time timestamp, end_time timestamp, "
+            "producer_start_time timestamp, producer_end_time timestamp")
+        archived = archived.withColumn(
+            "total_time", F.unix_millis("producer_end_time") - F.unix_millis("producer_start_time"))
+        (archived.withColumn("table", F.col("table_name"))
+         .withColumn("slice_id", F.unix_millis("start_time"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("table", "slice_id").parquet(self.archive_dir))
+
+    def read_archive(self) -> DataFrame:
+        return (self.spark.read.parquet(self.archive_dir)
+                .select("table_name", "start_time", "end_time", "producer_start_time",
+                        "producer_end_time", "total_time"))
 
     def read_log(self, target: ExportTarget) -> DataFrame:
         """The export log with key and value records flattened, times as timestamps."""

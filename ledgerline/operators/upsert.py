@@ -11,7 +11,9 @@ changes nothing. One writer per table is assumed.
 
 from __future__ import annotations
 
+import glob
 import json
+import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -41,29 +43,56 @@ class KeyedTable:
         self._state: _State | None = None
 
     # -- commit log -------------------------------------------------------
+    def _local_dir(self) -> str | None:
+        """The commit folder as a local path, or None on a cluster file system."""
+        if self.path.startswith("file:"):
+            return self.path.removeprefix("file:").replace("///", "/") + "/_commits"
+        if self.path.startswith("/"):
+            return self.path + "/_commits"
+        return None
+
     def _load(self) -> _State:
         if self._state is not None:
             return self._state
+        record = None
+        local = self._local_dir()
+        if local is not None:
+            names = sorted(glob.glob(f"{local}/*.json"))
+            if names:
+                with open(names[-1]) as f:
+                    record = json.load(f)
+        else:
+            try:
+                rows = (self.spark.read.json(f"{self.path}/_commits")
+                        .orderBy(F.desc("version")).limit(1).collect())
+            except Exception as e:  # no commit yet
+                if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
+                    raise
+                rows = []
+            record = rows[0].asDict() if rows else None
         state = _State()
-        try:
-            log = self.spark.read.json(f"{self.path}/_commits")
-            rows = log.orderBy(F.desc("version")).limit(1).collect()
-        except Exception as e:  # no commit yet
-            if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
-                raise
-            rows = []
-        if rows:
-            r = rows[0]
-            state = _State(r["version"], StructType.fromJson(json.loads(r["schema"])),
-                           json.loads(r["partitions"]), json.loads(r["batches"]))
+        if record:
+            state = _State(record["version"], StructType.fromJson(json.loads(record["schema"])),
+                           json.loads(record["partitions"]), json.loads(record["batches"]))
         self._state = state
         return state
 
     def _commit(self, state: _State) -> None:
+        """Publish a version: one commit record, written once and never changed."""
         record = {"version": state.version, "schema": state.schema.json(),
                   "partitions": json.dumps(state.partitions), "batches": json.dumps(state.batches)}
-        (self.spark.createDataFrame([record]).coalesce(1).write.mode("errorifexists")
-         .json(f"{self.path}/_commits/version={state.version:010d}"))
+        local = self._local_dir()
+        if local is not None:
+            os.makedirs(local, exist_ok=True)
+            final = f"{local}/{state.version:010d}.json"
+            tmp = f"{local}/.{state.version:010d}.json.tmp"
+            with open(tmp, "w") as f:
+                json.dump(record, f)
+            os.link(tmp, final)  # fails if another writer took this version
+            os.unlink(tmp)
+        else:
+            (self.spark.createDataFrame([record]).coalesce(1).write.mode("errorifexists")
+             .json(f"{self.path}/_commits/version={state.version:010d}"))
         self._state = state
 
     # -- reading ----------------------------------------------------------
@@ -103,7 +132,8 @@ class KeyedTable:
 
     # -- writing ----------------------------------------------------------
     def upsert(self, batch: DataFrame, batch_id: str | None = None, order: str | None = None,
-               sparse: bool = False, keep_order: bool = False) -> bool:
+               sparse: bool = False, keep_order: bool = False, unique: bool = False,
+               partitions: list[str] | None = None) -> bool:
         """Insert new keys and update existing ones from ``batch``.
 
         Whole rows are replaced, nulls included; with ``sparse`` a null field
@@ -111,16 +141,20 @@ class KeyedTable:
         last row per key by ``order`` wins (per column for ``sparse``). With
         ``keep_order`` the order column is stored and a batch row replaces a
         stored row only when it is later. Returns False when ``batch_id`` was
-        applied before.
+        applied before. ``unique`` says the batch has one row per key;
+        ``partitions`` names the partition values it touches, when known.
         """
         state = self._load()
         if batch_id is not None and batch_id in state.batches:
             return False
-        batch = dedupe_last(batch, self.keys, order, sparse)
+        if not unique:
+            batch = dedupe_last(batch, self.keys, order, sparse)
         if order is not None and order not in self.keys and not keep_order:
             batch = batch.drop(order)
         if self.partition_by is None:
             touched = [_ALL]
+        elif partitions is not None:
+            touched = [str(p) for p in partitions]
         else:
             touched = [str(r[0]) for r in batch.select(self.partition_by).distinct().collect()]
         current = self._read(state, touched) if state.version else None
@@ -139,13 +173,11 @@ class KeyedTable:
                                  else F.lit(None).cast(f.dataType).alias(f.name)
                                  for f in schema.fields])
         version = state.version + 1
-        writer = merged.write.mode("errorifexists")
         target = f"{self.path}/data/table_version={version}"
         if self.partition_by is not None:
-            merged.repartition(self.partition_by).write.mode("errorifexists") \
-                .partitionBy(self.partition_by).parquet(target)
+            merged.write.mode("errorifexists").partitionBy(self.partition_by).parquet(target)
         else:
-            writer.parquet(target)
+            merged.write.mode("errorifexists").parquet(target)
         partitions = dict(state.partitions)
         for p in touched:
             partitions[p] = version
@@ -154,6 +186,17 @@ class KeyedTable:
         return True
 
 
+    def rewrite(self, content: DataFrame, batch_id: str | None = None) -> None:
+        """Publish ``content`` as the whole table (an unpartitioned table)."""
+        if self.partition_by is not None:
+            raise ValueError("rewrite is for unpartitioned tables")
+        state = self._load()
+        version = state.version + 1
+        content.write.mode("errorifexists").parquet(f"{self.path}/data/table_version={version}")
+        schema = content.schema if state.schema is None else _merge_schema(state.schema, content.schema)
+        batches = state.batches + ([batch_id] if batch_id is not None else [])
+        self._commit(_State(version, schema, {_ALL: version}, batches))
+
     def delete(self, keys: DataFrame, batch_id: str | None = None) -> bool:
         """Remove the rows whose keys appear in ``keys``."""
         state = self._load()

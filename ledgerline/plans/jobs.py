@@ -263,7 +263,7 @@ def idempotent_hourly_upsert(spark, d):
     for day in days:
         batch = hourly.where(F.col("day") == F.lit(day))
         for _ in range(2):
-            table.upsert(batch, batch_id=f"day={day}")
+            table.upsert(batch, batch_id=f"day={day}", unique=True, partitions=[str(day)])
     return table.read().select(*keys, "call_count", "cost", "duration")
 
 
@@ -371,8 +371,7 @@ def export_archive(spark, d):
     exporter.load_ledger(_t(spark, d, "export_ledger"))
     exporter.run(_cells(spark, d))
     exporter.run(_pads(spark, d))
-    return exporter.archive.read().select("table_name", "start_time", "end_time",
-                                          "producer_start_time", "producer_end_time", "total_time")
+    return exporter.read_archive()
 
 
 def slice_rows(spark, d):

@@ -79,4 +79,4 @@ def test_claim_export_resume(spark):
     inside = hours.where((F.col("ts") >= days.agg(F.min("start_time")).first()[0])
                          & (F.col("ts") < days.agg(F.max("end_time")).first()[0]))
     assert sorted(r.v for r in out.collect()) == sorted(r.v for r in inside.collect())
-    assert exporter.archive.read().count() == 5
+    assert exporter.read_archive().count() == 5
