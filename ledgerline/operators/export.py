@@ -16,7 +16,7 @@ import datetime as dt
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -166,8 +166,10 @@ class SliceExporter:
         if finished:
             # The finished slices are a bounded claim: broadcasting them is safe.
             ledger = ledger.join(F.broadcast(self._keys_of(finished)), LEDGER_KEYS, "left_anti")
-        rows = (pending(ledger, table_name).orderBy(F.desc("end_time"), F.desc("start_time"))
-                .limit(self.claim_size).collect())
+        rows = [Row(table_name=r["table_name"], start_time=r["start_time"],
+                    end_time=r["end_time"], status=SYNCING)
+                for r in pending(ledger, table_name)
+                .orderBy(F.desc("end_time"), F.desc("start_time")).limit(self.claim_size).collect()]
         if rows or finished:
             claimed = self._keys_of(rows).withColumn("_claimed", F.lit(True))
             marked = (ledger.join(F.broadcast(claimed), LEDGER_KEYS, "left")

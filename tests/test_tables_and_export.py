@@ -71,6 +71,7 @@ def test_claim_export_resume(spark):
     exporter = export.SliceExporter(spark, _dir(), claim_size=2)
     exporter.load_ledger(ledger)
     first = exporter.claim("t")
+    assert all(r.status == "SYNCING" for r in first)
     assert len(first) == 2 and max(r.end_time for r in first) == max(r.end_time for r in days.collect())
     target = export.ExportTarget("t", hours, "ts", ["ts"])
     assert exporter.run(target) == 5
