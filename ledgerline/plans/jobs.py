@@ -127,12 +127,7 @@ def publish_enriched_purchases(spark, d, partitions: int = 3):
     (equal keys share a partition, seq order kept within it), read back."""
     rows = enrich_purchases_left(spark, d)
     out = new_work_dir(spark, "enriched-purchases")
-    part = F.pmod(F.hash("key"), F.lit(partitions)).alias("partition")
-    # Range partitioning on (partition, seq) gives each task a seq range of
-    # one log partition, so many tasks write and file order keeps seq order.
-    (rows.select("seq", "key", "value", part)
-     .repartitionByRange("partition", "seq").sortWithinPartitions("partition", "seq")
-     .write.partitionBy("partition").parquet(out))
+    log_sources.append_keyed_log(rows.withColumn("order", F.col("seq")), out, partitions)
     return spark.read.parquet(out).select("seq", "key", "value", "partition")
 
 

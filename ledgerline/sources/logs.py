@@ -42,3 +42,32 @@ def union_topics(logs: dict[str, DataFrame], columns: list[str]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def read_text_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """Each line of text files as a record with a null key; repeated lines
+    stay. A stream picks up new files in the folder (it does not tail one)."""
+    reader = spark.readStream if streaming else spark.read
+    return reader.text(path).select(F.lit(None).cast("string").alias("key"),
+                                    F.col("value"), F.col("_metadata.file_name").alias("file_name"))
+
+
+def write_kafka(df: DataFrame, servers: str, topic: str) -> None:
+    """Write ``key``/``value`` (and optional ``partition``) records to a topic."""
+    (df.selectExpr("CAST(key AS STRING) AS key", "CAST(value AS STRING) AS value",
+                   *(["partition"] if "partition" in df.columns else []))
+     .write.format("kafka").option("kafka.bootstrap.servers", servers)
+     .option("topic", topic).save())
+
+
+def append_keyed_log(records: DataFrame, path: str, partitions: int) -> None:
+    """Append ``key``/``value`` records with an ``order`` column to a file log
+    of ``partitions`` partitions; equal keys share a partition.
+
+    Every task writes its rows sorted by (partition, order), with no extra
+    shuffle; the order column travels with the records, so a reader of one
+    log partition reads it in order by ``order``.
+    """
+    part = F.pmod(F.hash("key"), F.lit(partitions)).alias("partition")
+    (records.select("*", part).sortWithinPartitions("partition", "order")
+     .write.mode("append").partitionBy("partition").parquet(path))

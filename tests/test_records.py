@@ -158,3 +158,25 @@ def test_avro_json_batches(spark):
     rows = envelopes.unpack(bodies, "avro", user).orderBy("position").collect()
     assert [json.loads(r.value) for r in rows] == [{"name": "testUser", "age": None},
                                                     {"name": "testUser", "age": 25}]
+
+
+def test_json_validation(spark):
+    from ledgerline.operators.validation import validate_json
+    v1 = A.AvroRecord("r", (A.AvroField("f1", "string"),))
+    v2 = A.AvroRecord("r", (A.AvroField("f1", "string"), A.AvroField("f2", "int", 0)))
+    values = ['{"f1": "value1"}', '{"f1": "value2"}', '{"f1": "value3"}', '{"f2": "value4"}',
+              '{"f1": 1}', "5", '{"f1": "evolution", "f2": 1}']
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    first = {r.i: r.reject_reason for r in validate_json(df, "v", v1).collect()}
+    assert [i for i, r in sorted(first.items()) if r is None] == [0, 1, 2, 6]
+    assert "missing" in first[3] and "type" in first[4] and "object" in first[5]
+    second = {r.i: (r.reject_reason, r.f2) for r in validate_json(df, "v", v2).collect()}
+    assert second[6] == (None, 1) and second[0] == (None, 0)
+
+
+def test_text_lines_keep_repeats(spark, tmp_path):
+    from ledgerline.sources.logs import read_text_lines
+    # Made-up lines of a demo file, with one line repeated.
+    (tmp_path / "demo.txt").write_text("hello\nworld\ntest\ntest\n")
+    rows = read_text_lines(spark, str(tmp_path)).collect()
+    assert [r.value for r in rows] == ["hello", "world", "test", "test"] and rows[0].key is None
