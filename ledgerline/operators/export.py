@@ -156,8 +156,17 @@ class SliceExporter:
         return f"{self.work_dir}/log/{table_name}"
 
     def _keys_of(self, slices: list) -> DataFrame:
-        return self.spark.createDataFrame([(r["table_name"], r["start_time"]) for r in slices],
-                                          "table_name string, start_time timestamp")
+        keys = self.spark.createDataFrame([(r["table_name"], r["start_us"]) for r in slices],
+                                          "table_name string, start_us long")
+        return keys.select("table_name", F.timestamp_micros("start_us").alias("start_time"))
+
+    def claimed_frame(self, slices: list) -> DataFrame:
+        """Claimed slices as rows of the ledger."""
+        rows = self.spark.createDataFrame(
+            [(r["table_name"], r["start_us"], r["end_us"], r["status"]) for r in slices],
+            "table_name string, start_us long, end_us long, status string")
+        return rows.select("table_name", F.timestamp_micros("start_us").alias("start_time"),
+                           F.timestamp_micros("end_us").alias("end_time"), "status")
 
     def claim(self, table_name: str, finished: list | None = None) -> list:
         """Claim the newest pending slices of a table and mark them SYNCING,
@@ -166,10 +175,14 @@ class SliceExporter:
         if finished:
             # The finished slices are a bounded claim: broadcasting them is safe.
             ledger = ledger.join(F.broadcast(self._keys_of(finished)), LEDGER_KEYS, "left_anti")
-        rows = [Row(table_name=r["table_name"], start_time=r["start_time"],
-                    end_time=r["end_time"], status=SYNCING)
+        # Instants cross the driver as epoch microseconds, never as local
+        # clock values, so no daylight-saving hour is read twice.
+        rows = [Row(table_name=r["table_name"], start_us=r["start_us"], end_us=r["end_us"],
+                    status=SYNCING)
                 for r in pending(ledger, table_name)
-                .orderBy(F.desc("end_time"), F.desc("start_time")).limit(self.claim_size).collect()]
+                .orderBy(F.desc("end_time"), F.desc("start_time")).limit(self.claim_size)
+                .select("table_name", F.unix_micros("start_time").alias("start_us"),
+                        F.unix_micros("end_time").alias("end_us")).collect()]
         if rows or finished:
             claimed = self._keys_of(rows).withColumn("_claimed", F.lit(True))
             marked = (ledger.join(F.broadcast(claimed), LEDGER_KEYS, "left")
@@ -181,14 +194,15 @@ class SliceExporter:
 
     def export_slices(self, target: ExportTarget, slices: list) -> None:
         """Write the key and value records of the rows inside ``slices``."""
-        schema = T.StructType([T.StructField("_slice_start", T.TimestampType()),
-                               T.StructField("_slice_end", T.TimestampType())])
-        bounds = self.spark.createDataFrame([(r["start_time"], r["end_time"]) for r in slices],
-                                            schema)
-        lo = min(r["start_time"] for r in slices)
-        hi = max(r["end_time"] for r in slices)
+        bounds = self.spark.createDataFrame([(r["start_us"], r["end_us"]) for r in slices],
+                                            "s long, e long").select(
+            F.timestamp_micros("s").alias("_slice_start"), F.timestamp_micros("e").alias("_slice_end"))
+        lo = min(r["start_us"] for r in slices)
+        hi = max(r["end_us"] for r in slices)
         t = F.col(target.time_col)
-        rows = target.source.where((t >= F.lit(lo)) & (t < F.lit(hi)))
+        # Literal bounds reach the Parquet scan as pushed filters.
+        rows = target.source.where((t >= F.timestamp_micros(F.lit(lo)))
+                                   & (t < F.timestamp_micros(F.lit(hi))))
         key, value = key_value_split(target.source, target.key_cols, target.time_unit)
         # The claim holds at most claim_size slices, so broadcasting it is bounded.
         tagged = rows.join(F.broadcast(bounds),
@@ -217,10 +231,14 @@ class SliceExporter:
 
     def write_archive(self, slices: list, began: dt.datetime, ended: dt.datetime) -> None:
         """Archive rows, one folder per slice, so archiving again replaces them."""
+        b_us, e_us = int(began.timestamp() * 1e6), int(ended.timestamp() * 1e6)
         archived = self.spark.createDataFrame(
-            [(r["table_name"], r["start_time"], r["end_time"], began, ended) for r in slices],
-            "table_name string, start_time timestamp, end_time timestamp, "
-            "producer_start_time timestamp, producer_end_time timestamp")
+            [(r["table_name"], r["start_us"], r["end_us"], b_us, e_us) for r in slices],
+            "table_name string, s long, e long, b long, f long").select(
+            "table_name", F.timestamp_micros("s").alias("start_time"),
+            F.timestamp_micros("e").alias("end_time"),
+            F.timestamp_micros("b").alias("producer_start_time"),
+            F.timestamp_micros("f").alias("producer_end_time"))
         archived = archived.withColumn(
             "total_time", F.unix_millis("producer_end_time") - F.unix_millis("producer_start_time"))
         (archived.withColumn("table", F.col("table_name"))

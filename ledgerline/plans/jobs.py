@@ -250,7 +250,8 @@ def approx_call_duration_quantiles(spark, d):
 def idempotent_hourly_upsert(spark, d):
     """Hourly call totals applied one UTC day per batch, each batch twice,
     into a keyed table partitioned by day."""
-    hourly = call_rollup_hour(spark, d).withColumn("day", F.to_date(F.col("period_start")))
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("period_start") / 86_400_000_000).cast("int"))
+    hourly = call_rollup_hour(spark, d).withColumn("day", utc_day)
     # Every daily batch reads the rollup: compute it once.
     hourly = hourly.checkpoint(eager=True)
     keys = ["period_start", *calls.CALL_DIMS]
@@ -333,8 +334,7 @@ def claim_pending_slices(spark, d):
     claimed = []
     for t in tables:
         claimed += exporter.claim(t)
-    schema = "table_name string, start_time timestamp, end_time timestamp, status string"
-    return spark.createDataFrame(claimed, schema)
+    return exporter.claimed_frame(claimed)
 
 
 def _cells(spark, d):
@@ -389,12 +389,13 @@ def table_range_scan(spark, d):
 # Traffic per cell and local day, run once in place of the slices.
 CELL_DAY_QUERY = """
 SELECT cell_id,
-       to_date(from_utc_timestamp(mts, 'Europe/Oslo')) AS local_day,
+       date_from_unix_date(floor(unix_micros(from_utc_timestamp(mts, 'Europe/Oslo')) / 86400000000))
+         AS local_day,
        count(*) AS reports,
        sum(dl_volume_kb) AS dl_volume_kb,
        sum(ul_volume_kb) AS ul_volume_kb
 FROM cell_counters
-GROUP BY cell_id, to_date(from_utc_timestamp(mts, 'Europe/Oslo'))
+GROUP BY 1, 2
 """
 
 

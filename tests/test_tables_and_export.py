@@ -72,7 +72,7 @@ def test_claim_export_resume(spark):
     exporter.load_ledger(ledger)
     first = exporter.claim("t")
     assert all(r.status == "SYNCING" for r in first)
-    assert len(first) == 2 and max(r.end_time for r in first) == max(r.end_time for r in days.collect())
+    assert len(first) == 2 and max(r.end_us for r in first) == days.selectExpr('max(unix_micros(end_time))').first()[0]
     target = export.ExportTarget("t", hours, "ts", ["ts"])
     assert exporter.run(target) == 5
     assert exporter.ledger.read().count() == 0
