@@ -11,12 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.timefn import local_day_start
+from ledgerline.functions.timefn import hour_start, local_day_start, parse_wall_clock
 from ledgerline.operators.calls import CALL_DIMS, UNKNOWN, unique_records, valid_records
-from ledgerline.operators.logs import table_name_for
 from ledgerline.operators.rollups import MONEY, fill
-from ledgerline.functions.timefn import hour_start, parse_wall_clock
-from ledgerline.operators.upsert import KeyedTable, dedupe_last
+from ledgerline.operators.upsert import KeyedTable
 
 CALL_HOUR_TOPIC = "call-record-hour"
 CALL_DAY_TOPIC = "call-record-day"
@@ -103,7 +101,3 @@ def route(topics: list[str], schema: str) -> dict[str, str]:
     """Topic to table name, as the sink routes it."""
     return {t: t for t in topics} if not schema else {
         t: schema + "." + t.upper().replace("-", "_") for t in topics}
-
-
-__all__ = ["call_changelog", "sparse_changelog", "topic_records", "sink_flush", "route",
-           "table_name_for", "dedupe_last"]

@@ -64,6 +64,8 @@ def _record(values: dict) -> str:
 
 
 def test_spool_lines(spark):
+    # Made-up spool lines, some deliberately corrupted: a text duration, an
+    # empty key, a line cut short and a decimal comma.
     good = _record({"internalreferenceid": "IR1", "starttime": "2019-03-18 10:15:00",
                     "recordtags": "ANNULLED", "cno": "NULL", "cost": "1.25"})
     lines = [("f1.dat", 1, "DOMAIN;VOICE"), ("f1.dat", 2, "TABLE;1"), ("f1.dat", 3, "TABLET;1"),
@@ -102,6 +104,7 @@ def test_avro_customers(spark):
           "automated_email": False}
     v2 = {"first_name": "Mark", "last_name": "Bark", "age": 60, "height": 182.5, "weight": 90.2,
           "phone_number": "123-456-7890", "email": "mark.bark@example.com"}
+    # Made-up customers; the later messages are deliberately corrupted copies.
     body1 = A.frame(1, A.encode(customers.CUSTOMER_V1, v1))
     body2 = A.frame(2, A.encode(customers.CUSTOMER_V2, v2))
     values = [body1, body2, None, b"\x01" + body2[1:], A.frame(7, b""), body2[:-3], body2 + b"\x00"]
@@ -162,6 +165,7 @@ def test_avro_json_batches(spark):
 
 def test_json_validation(spark):
     from ledgerline.operators.validation import validate_json
+    # Made-up records, some of the wrong shape on purpose.
     v1 = A.AvroRecord("r", (A.AvroField("f1", "string"),))
     v2 = A.AvroRecord("r", (A.AvroField("f1", "string"), A.AvroField("f2", "int", 0)))
     values = ['{"f1": "value1"}', '{"f1": "value2"}', '{"f1": "value3"}', '{"f2": "value4"}',
