@@ -231,16 +231,17 @@ class SliceExporter:
 
     def write_archive(self, slices: list, began: dt.datetime, ended: dt.datetime) -> None:
         """Archive rows, one folder per slice, so archiving again replaces them."""
-        b_us, e_us = int(began.timestamp() * 1e6), int(ended.timestamp() * 1e6)
+        # Producer times are kept to the millisecond, so total_time is exactly
+        # their difference.
+        b_ms, e_ms = int(began.timestamp() * 1000), int(ended.timestamp() * 1000)
         archived = self.spark.createDataFrame(
-            [(r["table_name"], r["start_us"], r["end_us"], b_us, e_us) for r in slices],
+            [(r["table_name"], r["start_us"], r["end_us"], b_ms, e_ms) for r in slices],
             "table_name string, s long, e long, b long, f long").select(
             "table_name", F.timestamp_micros("s").alias("start_time"),
             F.timestamp_micros("e").alias("end_time"),
-            F.timestamp_micros("b").alias("producer_start_time"),
-            F.timestamp_micros("f").alias("producer_end_time"))
-        archived = archived.withColumn(
-            "total_time", F.unix_millis("producer_end_time") - F.unix_millis("producer_start_time"))
+            F.timestamp_millis("b").alias("producer_start_time"),
+            F.timestamp_millis("f").alias("producer_end_time"),
+            (F.col("f") - F.col("b")).alias("total_time"))
         (archived.withColumn("table", F.col("table_name"))
          .withColumn("slice_id", F.unix_millis("start_time"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -20,7 +20,7 @@ def word_count(log: DataFrame) -> DataFrame:
             .groupBy(F.col("token").alias("word")).agg(F.count("*").alias("count")))
 
 
-def word_count_changelog(log: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def word_count_changelog(log: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     """For each token in arrival order, the word's running count after it.
 
     Arrival order is ``(timestamp, partition, offset)`` then position. The
