@@ -81,3 +81,9 @@ def test_claim_export_resume(spark):
                          & (F.col("ts") < days.agg(F.max("end_time")).first()[0]))
     assert sorted(r.v for r in out.collect()) == sorted(r.v for r in inside.collect())
     assert exporter.read_archive().count() == 5
+
+
+def test_command_line_lists_jobs():
+    from ledgerline.__main__ import job_names
+    names = job_names()
+    assert "call_rollup_hour" in names and "export_cell_counters" in names and len(names) >= 60
