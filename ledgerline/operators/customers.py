@@ -193,6 +193,9 @@ def write_avro_files(rows: DataFrame, path: str, avro_schema: str) -> None:
 
 
 def read_avro_files(spark, path: str, avro_schema: str | None = None) -> DataFrame:
+    """Avro container files read with their embedded schema, or resolved to
+    ``avro_schema``: fields the writer lacks take the reader's defaults and
+    fields the reader lacks are dropped."""
     reader = spark.read.format(AVRO_FORMAT)
     if avro_schema:
         reader = reader.option("avroSchema", avro_schema)

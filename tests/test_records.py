@@ -184,3 +184,18 @@ def test_text_lines_keep_repeats(spark, tmp_path):
     (tmp_path / "demo.txt").write_text("hello\nworld\ntest\ntest\n")
     rows = read_text_lines(spark, str(tmp_path)).collect()
     assert [r.value for r in rows] == ["hello", "world", "test", "test"] and rows[0].key is None
+
+
+def test_avro_files_resolve_versions(spark, tmp_path):
+    v1 = spark.createDataFrame([("John", "Doe", 26, 186.5, 80.2, False)],
+                               "first_name string, last_name string, age int, height float, "
+                               "weight float, automated_email boolean")
+    v2 = spark.createDataFrame([("Mark", "Bark", 60, 182.5, 90.2, "123", "mark@example.com")],
+                               "first_name string, last_name string, age int, height float, "
+                               "weight float, phone_number string, email string")
+    customers.write_avro_files(v1, str(tmp_path / "v1"), customers.CUSTOMER_V1.to_json())
+    customers.write_avro_files(v2, str(tmp_path / "v2"), customers.CUSTOMER_V2.to_json())
+    as_v2 = customers.read_avro_files(spark, str(tmp_path / "v1"), customers.CUSTOMER_V2.to_json()).first()
+    assert as_v2.phone_number is None and as_v2.email == ""
+    as_v1 = customers.read_avro_files(spark, str(tmp_path / "v2"), customers.CUSTOMER_V1.to_json()).first()
+    assert as_v1.automated_email is True and "email" not in as_v1.asDict()
