@@ -68,11 +68,3 @@ def iso_utc_millis(ts: Column) -> Column:
         two(F.floor(rem / 60_000_000) % 60), F.lit(":"),
         two(F.floor(rem / 1_000_000) % 60), F.lit("."),
         F.lpad((F.floor(rem / 1000) % 1000).cast("string"), 3, "0"), F.lit("Z"))
-
-
-def epoch_millis(ts: Column) -> Column:
-    return F.unix_millis(ts)
-
-
-def from_epoch_millis(ms: Column) -> Column:
-    return F.timestamp_millis(ms)

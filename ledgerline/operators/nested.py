@@ -59,9 +59,3 @@ def conform(customers: DataFrame, signup: str = "timestamp") -> DataFrame:
         "last_name", "age", "height", "weight", automated.alias("automated_email"),
         emails.alias("customer_emails"), address.alias("customer_address"),
         F.timestamp_millis(F.unix_millis(signup)).alias("signup_ts"))
-
-
-def check_address_types(df: DataFrame) -> DataFrame:
-    """Rows whose address type is not one of the enum symbols."""
-    return df.where(F.col("customer_address").isNotNull()
-                    & ~F.col("customer_address.type").isin(*ADDRESS_TYPES))

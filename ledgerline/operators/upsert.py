@@ -44,10 +44,12 @@ class KeyedTable:
 
     # -- commit log -------------------------------------------------------
     def _local_dir(self) -> str | None:
-        """The commit folder as a local path, or None on a cluster file system."""
+        """The commit folder as a driver-local path, when the table lives on
+        the local file system; None otherwise (commits are then Spark writes)."""
         if self.path.startswith("file:"):
-            return self.path.removeprefix("file:").replace("///", "/") + "/_commits"
-        if self.path.startswith("/"):
+            return "/" + self.path.removeprefix("file:").lstrip("/") + "/_commits"
+        local_master = self.spark.sparkContext.master.startswith("local")
+        if self.path.startswith("/") and local_master:
             return self.path + "/_commits"
         return None
 
@@ -259,11 +261,6 @@ def _sparse_merge(current: DataFrame, batch: DataFrame, keys: list[str]) -> Data
     return joined.select(*keys, *cols, *extra)
 
 
-def replace_rows(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """Upsert as a DataFrame: batch rows replace target rows with equal keys."""
-    return target.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-
-
 def sparse_rows(target: DataFrame, updates: DataFrame, keys: list[str], order: str) -> DataFrame:
     """Sparse upsert as a DataFrame: per column, the last non-null update wins
     over the stored value, across any number of updates per key."""

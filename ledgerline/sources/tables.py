@@ -9,13 +9,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def range_scan(table: DataFrame, time_col: str, start, end) -> DataFrame:
-    """Rows with ``start <= time_col < end``; the bounds are pushed to the scan."""
-    from pyspark.sql import functions as F
-    t = F.col(time_col)
-    return table.where((t >= F.lit(start)) & (t < F.lit(end)))
-
-
 def query_scan(spark: SparkSession, views: dict[str, DataFrame], sql: str) -> DataFrame:
     """Run one user SQL query over named DataFrames, once."""
     for name, df in views.items():
