@@ -13,6 +13,7 @@ export neither loses nor doubles records.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import time
 from dataclasses import dataclass
 
@@ -24,6 +25,8 @@ from ledgerline.functions.timefn import local_day_start, local_midnight, parse_w
 from ledgerline.operators.upsert import KeyedTable
 
 LEDGER_KEYS = ["table_name", "start_time"]
+# Avro file format class; the short name "avro" needs the external package.
+AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 SYNCING = "SYNCING"
 _EXPORTABLE = (T.StringType, T.BooleanType, T.DoubleType, T.IntegerType, T.LongType,
                T.TimestampType, T.FloatType)
@@ -100,14 +103,40 @@ def key_value_split(df: DataFrame, key_names: list[str],
     return F.struct(*keys), F.struct(*values)
 
 
-def record_schema(df: DataFrame, names: list[str]) -> T.StructType:
-    """The schema of key or value records of ``names`` (times as longs)."""
-    out = T.StructType()
-    for f in df.schema.fields:
-        if f.name in names:
-            t = T.LongType() if isinstance(f.dataType, T.TimestampType) else f.dataType
-            out.add(f.name, t)
-    return out
+_AVRO_TYPES = {T.StringType: "string", T.BooleanType: "boolean", T.DoubleType: "double",
+               T.IntegerType: "int", T.LongType: "long", T.FloatType: "float"}
+
+
+def avro_record_schema(schema: T.StructType, name: str, namespace: str = "ledgerline.export") -> dict:
+    """An Avro record schema for a flat struct, every field optional (a union
+    with null, default null), as derived from table metadata."""
+    fields = [{"name": f.name, "type": ["null", _AVRO_TYPES[type(f.dataType)]], "default": None}
+              for f in schema.fields]
+    return {"type": "record", "name": name, "namespace": namespace, "fields": fields}
+
+
+def export_avro_schema(key: T.StructType, value: T.StructType, table_name: str) -> str:
+    """The Avro schema of export log rows: a key record and a value record."""
+    base = "".join(p.capitalize() for p in table_name.replace(".", "_").split("_"))
+    return json.dumps({"type": "record", "name": f"{base}Record", "namespace": "ledgerline.export",
+                       "fields": [{"name": "key", "type": avro_record_schema(key, f"{base}Key")},
+                                  {"name": "value", "type": avro_record_schema(value, f"{base}Value")}]})
+
+
+def write_records(records: DataFrame, path: str, table_name: str,
+                  partition_by: str | None = None) -> None:
+    """Write ``key`` and ``value`` record columns as Avro files; with
+    ``partition_by`` only the partitions present are replaced."""
+    schema = export_avro_schema(records.schema["key"].dataType, records.schema["value"].dataType,
+                                table_name)
+    writer = records.write.format(AVRO_FORMAT).option("avroSchema", schema).mode("overwrite")
+    if partition_by:
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
+    writer.save(path)
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format(AVRO_FORMAT).load(path)
 
 
 # -- ledger -----------------------------------------------------------------
@@ -137,7 +166,8 @@ class ExportTarget:
 
 
 class SliceExporter:
-    """Exports pending slices, a claim of ``claim_size`` at a time."""
+    """Exports pending slices, a claim of ``claim_size`` at a time, as Avro
+    key and value records whose schemas follow the source table."""
 
     def __init__(self, spark: SparkSession, work_dir: str, claim_size: int = 25):
         self.spark = spark
@@ -208,9 +238,8 @@ class SliceExporter:
         tagged = rows.join(F.broadcast(bounds),
                            (t >= F.col("_slice_start")) & (t < F.col("_slice_end")))
         records = tagged.select(F.unix_millis("_slice_start").alias("slice_id"),
-                                F.to_json(key).alias("key"), F.to_json(value).alias("value"))
-        (records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("slice_id").parquet(self.log_dir(target.table_name)))
+                                key.alias("key"), value.alias("value"))
+        write_records(records, self.log_dir(target.table_name), target.table_name, "slice_id")
 
     def run(self, target: ExportTarget, clock=time.time) -> int:
         """Export every pending slice of ``target``; returns slices exported.
@@ -258,11 +287,9 @@ class SliceExporter:
         key_names = [f.name for f in src.schema.fields if f.name.lower() in
                      {k.lower() for k in target.key_cols}]
         value_names = [f.name for f in src.schema.fields if f.name not in key_names]
-        log = self.spark.read.parquet(self.log_dir(target.table_name))
-        k = F.from_json("key", record_schema(src, key_names))
-        v = F.from_json("value", record_schema(src, value_names))
+        log = read_records(self.spark, self.log_dir(target.table_name))
         flat = log.select(F.timestamp_millis("slice_id").alias("slice_start"),
-                          k.alias("k"), v.alias("v"))
+                          F.col("key").alias("k"), F.col("value").alias("v"))
         cols = []
         for f in src.schema.fields:
             c = F.col(f"k.`{f.name}`") if f.name in key_names else F.col(f"v.`{f.name}`")

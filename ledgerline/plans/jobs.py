@@ -407,12 +407,8 @@ def query_scan(spark, d):
     rows = rows.withColumn("local_day", F.col("local_day").cast("string"))
     key, value = export.key_value_split(rows, ["cell_id", "local_day"])
     out = new_work_dir(spark, "query-scan")
-    rows.select(F.to_json(key).alias("key"), F.to_json(value).alias("value")).write.parquet(out)
-    back = spark.read.parquet(out)
-    return back.select(
-        F.from_json("key", "cell_id bigint, local_day string").alias("k"),
-        F.from_json("value", "reports bigint, dl_volume_kb bigint, ul_volume_kb bigint").alias("v")
-    ).select("k.*", "v.*")
+    export.write_records(rows.select(key.alias("key"), value.alias("value")), out, "cell_day_traffic")
+    return export.read_records(spark, out).select("key.*", "value.*")
 
 
 # -- customers ------------------------------------------------------------
