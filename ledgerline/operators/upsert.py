@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 _ALL = "__all__"
+# Applied batch ids kept per commit: a replay concerns only recent batches.
+KEEP_BATCH_IDS = 1000
 
 
 @dataclass
@@ -183,7 +185,7 @@ class KeyedTable:
         partitions = dict(state.partitions)
         for p in touched:
             partitions[p] = version
-        batches = state.batches + ([batch_id] if batch_id is not None else [])
+        batches = _applied(state, batch_id)
         self._commit(_State(version, schema, partitions, batches))
         return True
 
@@ -196,7 +198,7 @@ class KeyedTable:
         version = state.version + 1
         content.write.mode("errorifexists").parquet(f"{self.path}/data/table_version={version}")
         schema = content.schema if state.schema is None else _merge_schema(state.schema, content.schema)
-        batches = state.batches + ([batch_id] if batch_id is not None else [])
+        batches = _applied(state, batch_id)
         self._commit(_State(version, schema, {_ALL: version}, batches))
 
     def delete(self, keys: DataFrame, batch_id: str | None = None) -> bool:
@@ -221,11 +223,16 @@ class KeyedTable:
         partitions = dict(state.partitions)
         for p in touched:
             partitions[p] = version
-        batches = state.batches + ([batch_id] if batch_id is not None else [])
+        batches = _applied(state, batch_id)
         self._commit(_State(version, state.schema, partitions, batches))
         return True
 
 
+def _applied(state: _State, batch_id: str | None) -> list[str]:
+    batches = state.batches + ([batch_id] if batch_id is not None else [])
+    return batches[-KEEP_BATCH_IDS:]
+
+
 def _merge_schema(old: StructType, new: StructType) -> StructType:
     out = StructType(list(old.fields))
     for f in new.fields:
