@@ -71,3 +71,77 @@ def test_stream_enrichment_equals_as_of_join(spark):
     start().awaitTermination()
     batch = enrich.enrich_left(spark.createDataFrame(p, SEQ_LOG), spark.createDataFrame(u, SEQ_LOG))
     assert sorted(table.read().collect()) == sorted(batch.collect())
+
+
+def _record(values: dict) -> str:
+    from ledgerline.sources.spool import CALL_RECORD_FIELDS
+    defaults = {"string": "x", "long": "1", "int": "2", "double": "1.5", "boolean": "true"}
+    return ";".join(values.get(n, defaults[k]) for n, k in CALL_RECORD_FIELDS)
+
+
+def test_spool_files_stream_into_hourly_totals(spark, tmp_path):
+    from ledgerline.operators import calls
+    spool = tmp_path / "spool"
+    spool.mkdir()
+    # Made-up spool files; the second repeats one record of the first and
+    # holds one corrupted line.
+    r1 = _record({"internalreferenceid": "IR1", "starttime": "2019-03-18 10:15:00", "cost": "1.25"})
+    r2 = _record({"internalreferenceid": "IR2", "starttime": "2019-03-18 10:45:00", "cost": "2.00"})
+    r3 = _record({"internalreferenceid": "IR3", "starttime": "2019-03-17 23:59:59", "duration": "7"})
+    files = {"a.dat": ["DOMAIN;VOICE", r1, r2, "RECORDCOUNT;2"],
+             "b.dat": ["DOMAIN;VOICE", r2, r3, "IR4;broken", "RECORDCOUNT;3"]}
+    table = KeyedTable(spark, str(tmp_path / "t"), ["period_start", "call_type", "termination_reason",
+                                                   "rate_plan_name"])
+
+    def start():
+        return S.start_call_rollup(spark, str(spool), str(tmp_path / "cp"), table, str(tmp_path / "rej"))
+    (spool / "a.dat").write_text("\n".join(files["a.dat"]) + "\n")
+    for q in start():
+        q.awaitTermination()
+    (spool / "b.dat").write_text("\n".join(files["b.dat"]) + "\n")
+    for q in start():
+        q.awaitTermination()
+    lines = spark.createDataFrame([(f, i + 1, line) for f, ls in files.items() for i, line in enumerate(ls)],
+                                  "file_name string, line_no long, line string")
+    assert sorted(table.read().collect()) == sorted(calls.call_rollup_hour(lines).collect())
+    rejects = spark.read.parquet(str(tmp_path / "rej")).collect()
+    assert [(r.file_name, r.line_no) for r in rejects] == [("b.dat", 4)]
+
+
+def test_post_index_keeps_latest_across_batches(spark, tmp_path):
+    from ledgerline.operators import posts
+    # Made-up posts: id 1 delivered three times, a later delivery edited.
+    docs = [('{"id_str": "1", "v": 1}', 0), ('{"id_str": "2"}', 1), ("broken", 2),
+            ('{"id_str": "1", "v": 2}', 3), ('{"id_str": "1", "v": 3}', 4), ('{"x": 1}', 5)]
+    rows = [(None, d, 0, o, T0 + dt.timedelta(minutes=o)) for d, o in docs]
+    parts = [spark.createDataFrame(rows[i:i + 2], LOG) for i in range(0, 6, 2)]
+    index = KeyedTable(spark, str(tmp_path / "index"), ["id"])
+    rejects = KeyedTable(spark, str(tmp_path / "rejects"), ["partition", "offset"])
+    schema = parts[0].schema
+    _run_in_two_parts(spark, parts, str(tmp_path / "in"),
+                      lambda: S.start_post_index(spark, str(tmp_path / "in"), schema, str(tmp_path / "cp"),
+                                                 index, rejects))
+    batch = posts.index_by_id(posts.with_post_id(posts.with_doc(spark.createDataFrame(rows, LOG))))
+    assert sorted(index.read().select("id", "doc").collect()) == sorted(batch.select("id", "doc").collect())
+    assert sorted(r.offset for r in rejects.read().collect()) == [2, 5]
+
+
+def test_repeated_record_ids_add_nothing(spark, tmp_path):
+    from ledgerline.operators import usage
+    cols = ("record_id long, subscription_num long, start_time timestamp, call_type int, "
+            "termination_reason int, rate_plan_name string, subscription_type_name string, "
+            "sgsn_address string, apn string, cost double, duration long, data_volume_sent long, "
+            "data_volume_received long, used_quota long, charged_quota long, quota_unit int")
+    # Made-up usage records; record 2 is delivered again in a later batch.
+    base = [(i, 1, T0 + dt.timedelta(minutes=20 * i), 1, None, "p", None, "gw", "apn", 0.5 * i,
+             10, 100, 200, 1, 1, 3) for i in range(1, 6)]
+    rows = base[:3] + [base[1]] + base[3:]
+    parts = [spark.createDataFrame(rows[i:i + 2], cols) for i in range(0, 6, 2)]
+    keys = ["period_start", "call_type", "termination_reason", "rate_plan_name",
+            "subscription_type_name", "sgsn_address", "apn"]
+    table = KeyedTable(spark, str(tmp_path / "t"), keys)
+    schema = parts[0].schema
+    _run_in_two_parts(spark, parts, str(tmp_path / "in"),
+                      lambda: S.start_data_usage(spark, str(tmp_path / "in"), schema, str(tmp_path / "cp"), table))
+    want = usage.data_usage_rollup_hour(spark.createDataFrame(rows, cols))
+    assert sorted(table.read().collect()) == sorted(want.collect())
