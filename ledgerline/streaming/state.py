@@ -12,12 +12,26 @@ from collections.abc import Iterator
 
 import pandas as pd
 
+WORD_STATE = "count long"
+WORD_OUTPUT = "partition int, offset long, position int, word string, count long"
 VOTE_STATE = "last_offset long, colour string"
 VOTE_OUTPUT = "colour string, delta long"
 USER_STATE = "last_seq long, profile string, known boolean"
 ENRICHED_OUTPUT = "seq long, key string, value string"
 
 
+def word_updates(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Each token of a word in arrival order with the word's count after it."""
+    (count,) = state.get if state.exists else (0,)
+    rows = pd.concat(list(batches)).sort_values(["timestamp", "partition", "offset", "position"])
+    counts = count + pd.RangeIndex(1, len(rows) + 1).to_numpy(dtype="int64")
+    state.update((int(counts[-1]) if len(rows) else count,))
+    yield pd.DataFrame({"partition": rows["partition"].to_numpy(dtype="int32"),
+                        "offset": rows["offset"].to_numpy(dtype="int64"),
+                        "position": rows["position"].to_numpy(dtype="int32"),
+                        "word": [key[0]] * len(rows), "count": counts})
+
+
 def colour_moves(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """For each new vote of a user: -1 for the old colour, +1 for the new."""
     last_offset, colour = state.get if state.exists else (-1, None)

@@ -145,3 +145,16 @@ def test_repeated_record_ids_add_nothing(spark, tmp_path):
                       lambda: S.start_data_usage(spark, str(tmp_path / "in"), schema, str(tmp_path / "cp"), table))
     want = usage.data_usage_rollup_hour(spark.createDataFrame(rows, cols))
     assert sorted(table.read().collect()) == sorted(want.collect())
+
+
+def test_stream_word_changelog_equals_batch(spark, tmp_path):
+    values = ["testing Kafka Streams", "testing Kafka again", "KAFKA kafka Kafka", "", "  ", "a  b "]
+    rows = [(None, v, 0, i, T0 + dt.timedelta(seconds=i)) for i, v in enumerate(values)]
+    parts = [spark.createDataFrame(rows[i:i + 2], LOG) for i in range(0, 6, 2)]
+    schema = parts[0].schema
+    out = str(tmp_path / "out")
+    _run_in_two_parts(spark, parts, str(tmp_path / "in"),
+                      lambda: S.start_word_count_changelog(spark, str(tmp_path / "in"), schema,
+                                                           str(tmp_path / "cp"), out))
+    batch = words.word_count_changelog(spark.createDataFrame(rows, LOG))
+    assert sorted(spark.read.parquet(out).collect()) == sorted(batch.collect())
