@@ -133,6 +133,16 @@ def rejects(decoded: DataFrame, log: DataFrame) -> DataFrame:
     return log.select("partition", "offset", "value").join(bad, ["partition", "offset"])
 
 
+def version_batches(decoded: DataFrame, registry: dict[int, A.AvroRecord] | None = None):
+    """Decoded messages per writer version, in version order, each with only
+    the fields its writer has."""
+    registry = registry or CUSTOMER_SCHEMAS
+    ok = decoded.where(F.col("reject_reason").isNull())
+    for sid in sorted(registry):
+        yield sid, ok.where(F.col("schema_id") == sid).select(
+            "partition", "offset", "schema_id", *registry[sid].field_names())
+
+
 def evolve_table(decoded: DataFrame, registry: dict[int, A.AvroRecord] | None = None) -> DataFrame:
     """One table loaded version by version; each version adds its new
     columns, and rows keep null for fields their writer lacked."""

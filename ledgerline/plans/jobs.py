@@ -416,10 +416,20 @@ def _decoded(spark, d):
     return customers.decode_messages(_t(spark, d, "customer_messages"))
 
 
-def decode_customer_messages(spark, d):
+def _as_v2(spark, d):
     return customers.resolve(_decoded(spark, d), customers.CUSTOMER_V2)
 
 
+def decode_customer_messages(spark, d):
+    """Messages of both versions read as v2; undecodable messages are written
+    to a rejects table with their reason."""
+    log = _t(spark, d, "customer_messages")
+    decoded = customers.decode_messages(log)
+    work = new_work_dir(spark, "customer-decode")
+    customers.rejects(decoded, log).write.parquet(f"{work}/rejects")
+    return customers.resolve(decoded, customers.CUSTOMER_V2)
+
+
 def customers_as_v1(spark, d):
     return customers.resolve(_decoded(spark, d), customers.CUSTOMER_V1)
 
@@ -429,17 +439,24 @@ def customer_message_rejects(spark, d):
 
 
 def customer_table_evolve(spark, d):
-    return customers.evolve_table(_decoded(spark, d)).select(
+    """A keyed table created from the v1 messages' fields, then loaded with the
+    v2 messages, gaining their new columns; no defaults are filled."""
+    decoded = _decoded(spark, d)
+    table = KeyedTable(spark, f"{new_work_dir(spark, 'customer-table')}/customers",
+                       ["partition", "offset"])
+    for sid, batch in customers.version_batches(decoded):
+        table.upsert(batch, batch_id=f"schema={sid}", unique=True)
+    return table.read().select(
         "partition", "offset", "schema_id", "first_name", "last_name", "age", "height", "weight",
         "automated_email", "phone_number", "email")
 
 
 def encode_customers_v2(spark, d):
-    return customers.encode_messages(decode_customer_messages(spark, d), 2)
+    return customers.encode_messages(_as_v2(spark, d), 2)
 
 
 def customer_avro_files(spark, d):
-    rows = decode_customer_messages(spark, d)
+    rows = _as_v2(spark, d)
     schema = customers.with_position_schema(customers.CUSTOMER_V2)
     path = new_work_dir(spark, "customer-avro") + "/files"
     customers.write_avro_files(rows, path, schema)
@@ -448,7 +465,7 @@ def customer_avro_files(spark, d):
 
 
 def customers_to_json(spark, d):
-    return customers.to_json_records(decode_customer_messages(spark, d),
+    return customers.to_json_records(_as_v2(spark, d),
                                      customers.CUSTOMER_V2.field_names())
 
 
@@ -463,7 +480,7 @@ def nested_record_conform(spark, d):
     message time), written to Avro files with that schema and read back."""
     log = _t(spark, d, "customer_messages").select("partition", "offset", "timestamp")
     v1 = customers_as_v1(spark, d).select("partition", "offset", "automated_email")
-    rows = decode_customer_messages(spark, d).join(v1, ["partition", "offset"]).join(
+    rows = _as_v2(spark, d).join(v1, ["partition", "offset"]).join(
         log, ["partition", "offset"])
     shaped = nested.conform(rows, "timestamp")
     path = new_work_dir(spark, "nested-customers") + "/files"

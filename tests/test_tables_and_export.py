@@ -87,3 +87,25 @@ def test_command_line_lists_jobs():
     from ledgerline.__main__ import job_names
     names = job_names()
     assert "call_rollup_hour" in names and "export_cell_counters" in names and len(names) >= 60
+
+
+def test_export_resumes_after_a_stop(spark):
+    zone = "Europe/Oslo"
+    days = export.time_slices(spark, "2020-03-27", "2020-03-31", zone)
+    ledger = days.select(F.lit("t").alias("table_name"), "start_time", "end_time",
+                         F.lit(None).cast("string").alias("status"))
+    hours = spark.range(0, 24 * 6).select(
+        F.timestamp_seconds(F.lit(1585263600) + F.col("id") * 3600).alias("ts"), F.col("id").alias("v"))
+    target = export.ExportTarget("t", hours, "ts", ["ts"])
+    work = _dir()
+    first = export.SliceExporter(spark, work, claim_size=2)
+    first.load_ledger(ledger)
+    claimed = first.claim("t")
+    first.export_slices(target, claimed)  # stops here: records written, nothing archived
+    again = export.SliceExporter(spark, work, claim_size=2)
+    again.load_ledger(ledger)
+    assert again.run(target) == 5
+    out = [r.v for r in again.read_log(target).collect()]
+    assert len(out) == len(set(out))
+    lo, hi = days.agg(F.min("start_time"), F.max("end_time")).first()
+    assert sorted(out) == sorted(r.v for r in hours.where((F.col("ts") >= lo) & (F.col("ts") < hi)).collect())
