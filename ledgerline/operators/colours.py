@@ -39,16 +39,23 @@ def favourite_colour_count(votes: DataFrame) -> DataFrame:
             .select("colour", F.coalesce("count", F.lit(0)).cast("long").alias("count")))
 
 
-def colour_count_changelog(votes: DataFrame, bucket_offsets: int = 1 << 20) -> DataFrame:
+def colour_count_changelog(votes: DataFrame, bucket_offsets: int = 1 << 20,
+                           prior_colours: DataFrame | None = None,
+                           prior_counts: DataFrame | None = None) -> DataFrame:
     """The count updates each vote causes: the old colour lowered (step 0),
     then the new colour raised (step 1).
 
     The previous colour of a user and the running counts per colour are
     both computed over offset buckets, so neither a hot user nor one of the
-    three colours ends up in a single task.
+    three colours ends up in a single task. ``prior_colours`` (user, colour)
+    and ``prior_counts`` (colour, count) carry state from votes before these.
     """
     bucket = F.floor(F.col("offset") / bucket_offsets)
     with_prev = previous_colour(votes, bucket)
+    if prior_colours is not None:
+        prior = prior_colours.select("user", F.col("colour").alias("_prior"))
+        with_prev = (with_prev.join(prior, "user", "left")
+                     .withColumn("previous", F.coalesce("previous", "_prior")).drop("_prior"))
     retract = (with_prev.where(F.col("previous").isNotNull())
                .select("offset", F.lit(0).alias("step"), F.col("previous").alias("colour"),
                        F.lit(-1).cast("long").alias("delta")))
@@ -56,6 +63,10 @@ def colour_count_changelog(votes: DataFrame, bucket_offsets: int = 1 << 20) -> D
                            F.lit(1).cast("long").alias("delta"))
     counted = running_sum(retract.unionByName(add), ["colour"], ["offset", "step"], bucket,
                           F.col("delta"))
+    if prior_counts is not None:
+        before = prior_counts.select("colour", F.col("count").alias("_before"))
+        counted = (counted.join(F.broadcast(before), "colour", "left")
+                   .withColumn("count", F.col("count") + F.coalesce("_before", F.lit(0))))
     return counted.select("offset", "step", "colour", "count")
 
 

@@ -158,3 +158,18 @@ def test_stream_word_changelog_equals_batch(spark, tmp_path):
                                                            str(tmp_path / "cp"), out))
     batch = words.word_count_changelog(spark.createDataFrame(rows, LOG))
     assert sorted(spark.read.parquet(out).collect()) == sorted(batch.collect())
+
+
+def test_stream_colour_changelog_equals_batch(spark, tmp_path):
+    votes = ["dana,blue", "john,green", "dana,red", "alice,red", "john,yellow", "alice,red",
+             "bob,blue", "dana,blue"]
+    rows = [(None, v, 0, i, T0) for i, v in enumerate(votes)]
+    parts = [spark.createDataFrame(rows[i:i + 2], LOG) for i in range(0, 8, 2)]
+    schema = parts[0].schema
+    changes = KeyedTable(spark, str(tmp_path / "changes"), ["offset", "step"])
+    state = KeyedTable(spark, str(tmp_path / "state"), ["kind", "name"])
+    _run_in_two_parts(spark, parts, str(tmp_path / "in"),
+                      lambda: S.start_colour_count_changelog(spark, str(tmp_path / "in"), schema,
+                                                             str(tmp_path / "cp"), changes, state))
+    batch = colours.colour_count_changelog(colours.valid_votes(spark.createDataFrame(rows, LOG)))
+    assert sorted(changes.read().collect()) == sorted(batch.collect())
