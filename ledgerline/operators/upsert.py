@@ -14,6 +14,7 @@ from __future__ import annotations
 import glob
 import json
 import os
+import shutil
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,8 @@ class KeyedTable:
         self.keys = list(keys)
         self.partition_by = partition_by
         self._state: _State | None = None
+        self._written: list[int] = []
+        self._recent: list[set[int]] = []
 
     # -- commit log -------------------------------------------------------
     def _local_dir(self) -> str | None:
@@ -98,6 +101,8 @@ class KeyedTable:
             (self.spark.createDataFrame([record]).coalesce(1).write.mode("errorifexists")
              .json(f"{self.path}/_commits/version={state.version:010d}"))
         self._state = state
+        self._written.append(state.version)
+        self._recent.append(set(state.partitions.values()))
 
     # -- reading ----------------------------------------------------------
     @property
@@ -201,6 +206,27 @@ class KeyedTable:
         batches = _applied(state, batch_id)
         self._commit(_State(version, schema, {_ALL: version}, batches))
 
+    def vacuum(self, keep: int = 2) -> list[int]:
+        """Delete data versions this object wrote in this run that none of the
+        last ``keep`` commits reads any more; returns the versions removed.
+        Older commits stay readable only while their versions are kept."""
+        live = set().union(*self._recent[-keep:]) if self._recent else set()
+        doomed = [v for v in self._written if v not in live]
+        for v in doomed:
+            self._remove(f"{self.path}/data/table_version={v}")
+        self._written = [v for v in self._written if v in live]
+        self._recent = self._recent[-keep:]
+        return doomed
+
+    def _remove(self, folder: str) -> None:
+        local = self._local_dir()
+        if local is not None:
+            shutil.rmtree(folder.removeprefix("file:"), ignore_errors=True)
+            return
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
     def delete(self, keys: DataFrame, batch_id: str | None = None) -> bool:
         """Remove the rows whose keys appear in ``keys``."""
         state = self._load()

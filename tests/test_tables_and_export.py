@@ -109,3 +109,21 @@ def test_export_resumes_after_a_stop(spark):
     assert len(out) == len(set(out))
     lo, hi = days.agg(F.min("start_time"), F.max("end_time")).first()
     assert sorted(out) == sorted(r.v for r in hours.where((F.col("ts") >= lo) & (F.col("ts") < hi)).collect())
+
+
+def test_vacuum_removes_only_superseded_own_versions(spark):
+    import os
+    path = _dir() + "/t"
+    table = KeyedTable(spark, path, ["k"])
+    for i in range(5):
+        table.upsert(spark.createDataFrame([(1, i)], "k long, v long"), batch_id=str(i))
+    removed = table.vacuum(keep=2)
+    assert removed == [1, 2, 3]
+    assert sorted(os.listdir(f"{path}/data")) == ["table_version=4", "table_version=5"]
+    assert [(r.k, r.v) for r in KeyedTable(spark, path, ["k"]).read().collect()] == [(1, 4)]
+    parted = KeyedTable(spark, _dir() + "/p", ["k"], partition_by="day")
+    parted.upsert(spark.createDataFrame([(1, "a", 0)], "k long, day string, v long"))
+    parted.upsert(spark.createDataFrame([(2, "b", 0)], "k long, day string, v long"))
+    parted.upsert(spark.createDataFrame([(2, "b", 1)], "k long, day string, v long"))
+    assert parted.vacuum(keep=1) == [2]
+    assert sorted((r.k, r.v) for r in parted.read().collect()) == [(1, 0), (2, 1)]
