@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 
 def record_counts(tagged: DataFrame) -> DataFrame:
-    """Records per (topic, partition), per topic and in total (a rollup)."""
-    return (tagged.rollup("topic", "partition").agg(F.count("*").alias("records"))
+    """Records per (topic, partition), per topic and in total.
+
+    Records are counted per (topic, partition) first; the rollup then runs
+    over those few rows rather than expanding every record.
+    """
+    per_partition = tagged.groupBy("topic", "partition").agg(F.count("*").alias("n"))
+    return (per_partition.rollup("topic", "partition").agg(F.sum("n").cast("long").alias("records"))
             .select("topic", "partition", "records"))
 
 
