@@ -127,3 +127,27 @@ def test_vacuum_removes_only_superseded_own_versions(spark):
     parted.upsert(spark.createDataFrame([(2, "b", 1)], "k long, day string, v long"))
     assert parted.vacuum(keep=1) == [2]
     assert sorted((r.k, r.v) for r in parted.read().collect()) == [(1, 0), (2, 1)]
+
+
+class _SparkCommits(KeyedTable):
+    """A keyed table that writes its commit records with Spark, as it does
+    on a cluster file system."""
+
+    def _local_dir(self):
+        return None
+
+
+def test_commits_through_spark(spark):
+    path = _dir() + "/t"
+    table = _SparkCommits(spark, path, ["k"], partition_by="day")
+    table.upsert(spark.createDataFrame([(1, "a", 0)], "k long, day string, v long"), batch_id="1")
+    table.upsert(spark.createDataFrame([(1, "a", 5), (2, "b", 1)], "k long, day string, v long"), batch_id="2")
+    again = _SparkCommits(spark, path, ["k"], partition_by="day")
+    assert again.version == 2 and again.applied("1") and again.applied("2")
+    assert not again.upsert(spark.createDataFrame([(1, "a", 9)], "k long, day string, v long"), batch_id="2")
+    assert sorted((r.k, r.v) for r in again.read().collect()) == [(1, 5), (2, 1)]
+    assert again.vacuum(keep=1) == []
+    import os
+    assert table.vacuum(keep=1) == [1]
+    assert sorted(os.listdir(f"{path}/data")) == ["table_version=2"]
+    assert sorted((r.k, r.v) for r in again.read().collect()) == [(1, 5), (2, 1)]
