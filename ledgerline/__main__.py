@@ -1,7 +1,8 @@
 """Run one batch job over a folder of tables and write its result.
 
-    spark-submit -m ledgerline JOB TABLES_DIR OUTPUT [--format parquet]
+    python -m ledgerline JOB TABLES_DIR OUTPUT [--format parquet]
     python -m ledgerline --list
+    spark-submit ledgerline/__main__.py JOB TABLES_DIR OUTPUT
 """
 
 from __future__ import annotations
