@@ -251,12 +251,14 @@ def idempotent_hourly_upsert(spark, d):
     """Hourly call totals applied one UTC day per batch, each batch twice,
     into a keyed table partitioned by day."""
     utc_day = F.date_from_unix_date(F.floor(F.unix_micros("period_start") / 86_400_000_000).cast("int"))
-    hourly = call_rollup_hour(spark, d).withColumn("day", utc_day)
-    # Every daily batch reads the rollup: compute it once.
-    hourly = hourly.checkpoint(eager=True)
+    work = new_work_dir(spark, "hourly-upsert")
+    # The batches are staged once, one folder per day, so each batch reads
+    # only its own day.
+    call_rollup_hour(spark, d).withColumn("day", utc_day).write.partitionBy("day").parquet(
+        f"{work}/batches")
+    hourly = spark.read.parquet(f"{work}/batches")
     keys = ["period_start", *calls.CALL_DIMS]
-    table = KeyedTable(spark, f"{new_work_dir(spark, 'hourly-upsert')}/calls", keys,
-                       partition_by="day")
+    table = KeyedTable(spark, f"{work}/calls", keys, partition_by="day")
     days = [r[0] for r in hourly.select("day").distinct().orderBy("day").collect()]
     for day in days:
         batch = hourly.where(F.col("day") == F.lit(day))
@@ -278,9 +280,10 @@ def _rollup_sink(spark, d, sparse: bool):
         keys, rollup_topics.CALL_MEASURES, "file_name")
     records = records.withColumn("file_name", F.col("order"))
     records = rollup_topics.flush_ids(records, files_per_flush=5).drop("file_name")
-    # The flush loop reads the records once per flush: cut the lineage once.
-    records = records.checkpoint(eager=True)
     work = new_work_dir(spark, "rollup-sink")
+    # Staged once, one folder per flush: each flush reads only its own records.
+    records.write.partitionBy("flush").parquet(f"{work}/records")
+    records = spark.read.parquet(f"{work}/records")
     names = rollup_topics.route([rollup_topics.CALL_HOUR_TOPIC, rollup_topics.CALL_DAY_TOPIC],
                                 "BILLING")
     tables = {t: KeyedTable(spark, f"{work}/{names[t]}", keys) for t in names}
