@@ -141,10 +141,11 @@ def read_spool_text(spark: SparkSession, folder: str, glob: str = "*.dat",
                     file_name: Column | None = None) -> DataFrame:
     """Spool files as ``file_name, line_no, line``, one row per text line.
 
-    Each file is read whole, so line numbers are exact; spool files are
-    bounded in size, and files are spread over tasks. ``file_name`` may
-    derive the spool file name from ``_metadata`` when files are stored
-    under another name.
+    Each file is read whole, so line numbers are exact; files are spread
+    over tasks, and one file must fit in a row (well under 2 GB), as spool
+    files do. Lines end with ``\n`` or ``\r\n``. ``file_name`` may derive
+    the spool file name from ``_metadata`` when files are stored under
+    another name.
     """
     reader = spark.readStream if streaming else spark.read
     if streaming and files_per_batch:
@@ -153,6 +154,6 @@ def read_spool_text(spark: SparkSession, folder: str, glob: str = "*.dat",
            .option("pathGlobFilter", glob).load(folder)
            .select((file_name if file_name is not None else F.col("_metadata.file_name"))
                    .alias("file_name"), "value"))
-    body = F.regexp_replace("value", r"\n$", "")
-    return raw.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")) \
+    body = F.regexp_replace("value", r"\r?\n$", "")
+    return raw.select("file_name", F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line")) \
         .select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
