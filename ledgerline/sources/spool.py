@@ -154,6 +154,6 @@ def read_spool_text(spark: SparkSession, folder: str, glob: str = "*.dat",
            .option("pathGlobFilter", glob).load(folder)
            .select((file_name if file_name is not None else F.col("_metadata.file_name"))
                    .alias("file_name"), "value"))
-    body = F.regexp_replace("value", r"\r?\n$", "")
+    body = F.regexp_replace("value", r"\r?\n\z", "")
     return raw.select("file_name", F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line")) \
         .select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")

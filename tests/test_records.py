@@ -199,3 +199,14 @@ def test_avro_files_resolve_versions(spark, tmp_path):
     assert as_v2.phone_number is None and as_v2.email == ""
     as_v1 = customers.read_avro_files(spark, str(tmp_path / "v2"), customers.CUSTOMER_V1.to_json()).first()
     assert as_v1.automated_email is True and "email" not in as_v1.asDict()
+
+
+def test_spool_text_lines(spark, tmp_path):
+    from ledgerline.sources.spool import read_spool_text
+    (tmp_path / "a.dat").write_text("x\n\n")
+    (tmp_path / "b.dat").write_bytes(b"p\r\nq\r\n")
+    (tmp_path / "c.dat").write_text("last-no-newline")
+    (tmp_path / "skip.txt").write_text("not a spool file\n")
+    rows = sorted((r.file_name, r.line_no, r.line) for r in read_spool_text(spark, str(tmp_path)).collect())
+    assert rows == [("a.dat", 1, "x"), ("a.dat", 2, ""), ("b.dat", 1, "p"), ("b.dat", 2, "q"),
+                    ("c.dat", 1, "last-no-newline")]
