@@ -42,11 +42,14 @@ def last_before(rows: DataFrame, key: str, order: str, bucket: Column,
     same key at or before it in ``order`` (null if none).
 
     Source rows carry a non-null ``carried`` struct; other rows are looked up.
-    Rows are bucketed along ``order`` so a hot key is spread over buckets.
+    On equal ``order`` a source row comes first. Rows are bucketed along
+    ``order`` so a hot key is spread over buckets; rows with a null key are
+    left out.
     """
     staged = (rows.withColumn("_bucket", bucket)
-              .withColumn("_carried", F.when(is_source, carried)))
-    inside = Window.partitionBy(key, "_bucket").orderBy(order).rowsBetween(
+              .withColumn("_carried", F.when(is_source, carried))
+              .withColumn("_tie", F.when(is_source, 0).otherwise(1)))
+    inside = Window.partitionBy(key, "_bucket").orderBy(order, "_tie").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     per_bucket = staged.groupBy(key, "_bucket").agg(
         F.max_by("_carried", F.when(F.col("_carried").isNotNull(), F.col(order))).alias("_last"))
@@ -57,4 +60,4 @@ def last_before(rows: DataFrame, key: str, order: str, bucket: Column,
     return (staged.join(carry_in, [key, "_bucket"])
             .withColumn(out, F.coalesce(F.last("_carried", ignorenulls=True).over(inside),
                                         F.col("_carry")))
-            .drop("_bucket", "_carried", "_carry"))
+            .drop("_bucket", "_carried", "_carry", "_tie"))

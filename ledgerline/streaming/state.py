@@ -60,11 +60,12 @@ def enrich_purchases(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iter
     """User changes update the key's profile (a null value deletes) and emit
     nothing; each purchase is emitted once with the profile current then."""
     last_seq, profile, known = state.get if state.exists else (-1, None, False)
-    rows = pd.concat(list(batches)).sort_values("seq")
+    # On equal seq a user change comes before the purchase.
+    rows = pd.concat(list(batches)).sort_values(["seq", "is_user"], ascending=[True, False])
     out_seq, out_value = [], []
     for is_user, seq, value in zip(rows["is_user"], rows["seq"], rows["value"]):
         if is_user:
-            if seq > last_seq:
+            if seq >= last_seq:
                 last_seq, profile, known = int(seq), (None if pd.isna(value) else value), True
         else:
             out_seq.append(int(seq))

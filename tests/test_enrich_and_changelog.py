@@ -63,3 +63,9 @@ def test_as_of_matches_dictionary_model(spark, steps, bucket):
     assert latest == {k: v for k, v in table.items() if v is not None}
     compacted = {r.key: r.value for r in changelog.compact(users).collect()}
     assert compacted == table
+
+
+def test_table_change_comes_first_on_equal_order(spark):
+    facts = spark.createDataFrame([("k", "buy", 0, 0, T0, 5)], SCHEMA)
+    dims = spark.createDataFrame([("k", "profile", 0, 0, T0, 5)], SCHEMA)
+    assert [r.dim_value for r in enrich.as_of_dimension(facts, dims).collect()] == ["profile"]
