@@ -22,6 +22,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 _ALL = "__all__"
+# How Spark names the folder of a null partition value, and the characters
+# it escapes in partition folder names.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPED = set('"#%\'*/:=?\\{[]^') | {chr(c) for c in range(0x20)} | {"\x7f"}
+
+
+def partition_folder(value) -> str:
+    """The folder name Spark gives a partition value."""
+    if value is None:
+        return NULL_PARTITION
+    return "".join(f"%{ord(c):02X}" if c in _ESCAPED else c for c in str(value))
 # Applied batch ids kept per commit: a replay concerns only recent batches.
 KEEP_BATCH_IDS = 1000
 
@@ -35,7 +46,8 @@ class _State:
 
 
 class KeyedTable:
-    """A Parquet table with key columns, optionally partitioned by one column."""
+    """A Parquet table with key columns, optionally partitioned by one column
+    (a string, date or integer column; its values name folders)."""
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str],
                  partition_by: str | None = None):
@@ -117,7 +129,8 @@ class KeyedTable:
             p: v for p, v in state.partitions.items() if p in only}
         if self.partition_by is None:
             return [f"{self.path}/data/table_version={v}" for v in parts.values()]
-        return [f"{self.path}/data/table_version={v}/{self.partition_by}={p}" for p, v in parts.items()]
+        return [f"{self.path}/data/table_version={v}/{self.partition_by}={partition_folder(p)}"
+                for p, v in parts.items()]
 
     def _read(self, state: _State, only: list[str] | None = None) -> DataFrame | None:
         paths = self._paths(state, only)
@@ -163,9 +176,10 @@ class KeyedTable:
         if self.partition_by is None:
             touched = [_ALL]
         elif partitions is not None:
-            touched = [str(p) for p in partitions]
+            touched = [_partition_key(p) for p in partitions]
         else:
-            touched = [str(r[0]) for r in batch.select(self.partition_by).distinct().collect()]
+            touched = [_partition_key(r[0]) for r in
+                       batch.select(self.partition_by).distinct().collect()]
         current = self._read(state, touched) if state.version else None
         if current is None:
             merged = batch
@@ -235,7 +249,8 @@ class KeyedTable:
         if self.partition_by is None:
             touched = [_ALL]
         else:
-            touched = [str(r[0]) for r in keys.select(self.partition_by).distinct().collect()]
+            touched = [_partition_key(r[0]) for r in
+                       keys.select(self.partition_by).distinct().collect()]
         current = self._read(state, touched)
         if current is None:
             return False
@@ -254,6 +269,10 @@ class KeyedTable:
         return True
 
 
+def _partition_key(value) -> str:
+    return NULL_PARTITION if value is None else str(value)
+
+
 def _applied(state: _State, batch_id: str | None) -> list[str]:
     batches = state.batches + ([batch_id] if batch_id is not None else [])
     return batches[-KEEP_BATCH_IDS:]

@@ -151,3 +151,13 @@ def test_commits_through_spark(spark):
     assert table.vacuum(keep=1) == [1]
     assert sorted(os.listdir(f"{path}/data")) == ["table_version=2"]
     assert sorted((r.k, r.v) for r in again.read().collect()) == [(1, 5), (2, 1)]
+
+
+def test_partition_values_needing_escapes_and_nulls(spark):
+    table = KeyedTable(spark, _dir() + "/t", ["k"], partition_by="part")
+    schema = "k long, part string, v long"
+    table.upsert(spark.createDataFrame([(1, "a:b/c", 0), (2, None, 0), (3, "50%", 0)], schema))
+    table.upsert(spark.createDataFrame([(2, None, 7), (4, "a:b/c", 1)], schema))
+    fresh = KeyedTable(spark, table.path, ["k"], partition_by="part")
+    assert sorted((r.k, r.part, r.v) for r in fresh.read().collect()) == [
+        (1, "a:b/c", 0), (2, None, 7), (3, "50%", 0), (4, "a:b/c", 1)]
