@@ -139,6 +139,17 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format(AVRO_FORMAT).load(path)
 
 
+def export_query(spark: SparkSession, views: dict[str, DataFrame], sql: str,
+                 key_cols: list[str], path: str, name: str = "query") -> DataFrame:
+    """Run one SQL query once, in place of the slices, and export its rows
+    as key and value records; returns the records read back, flattened."""
+    from ledgerline.sources.tables import query_scan
+    rows = query_scan(spark, views, sql)
+    key, value = key_value_split(rows, key_cols)
+    write_records(rows.select(key.alias("key"), value.alias("value")), path, name)
+    return read_records(spark, path).select("key.*", "value.*")
+
+
 # -- ledger -----------------------------------------------------------------
 def pending(ledger: DataFrame, table_name: str | None = None) -> DataFrame:
     """Slices not yet exported: status null, or SYNCING left by a stopped run."""

@@ -392,8 +392,8 @@ def table_range_scan(spark, d):
 # Traffic per cell and local day, run once in place of the slices.
 CELL_DAY_QUERY = """
 SELECT cell_id,
-       date_from_unix_date(floor(unix_micros(from_utc_timestamp(mts, 'Europe/Oslo')) / 86400000000))
-         AS local_day,
+       CAST(date_from_unix_date(floor(unix_micros(from_utc_timestamp(mts, 'Europe/Oslo'))
+                                      / 86400000000)) AS STRING) AS local_day,
        count(*) AS reports,
        sum(dl_volume_kb) AS dl_volume_kb,
        sum(ul_volume_kb) AS ul_volume_kb
@@ -405,13 +405,9 @@ GROUP BY 1, 2
 def query_scan(spark, d):
     """One SQL query run once instead of the slices; its rows exported as key
     (cell_id, local_day) and value records, then read back."""
-    from ledgerline.sources.tables import query_scan as run_query
-    rows = run_query(spark, {"cell_counters": _t(spark, d, "cell_counters")}, CELL_DAY_QUERY)
-    rows = rows.withColumn("local_day", F.col("local_day").cast("string"))
-    key, value = export.key_value_split(rows, ["cell_id", "local_day"])
-    out = new_work_dir(spark, "query-scan")
-    export.write_records(rows.select(key.alias("key"), value.alias("value")), out, "cell_day_traffic")
-    return export.read_records(spark, out).select("key.*", "value.*")
+    return export.export_query(spark, {"cell_counters": _t(spark, d, "cell_counters")},
+                               CELL_DAY_QUERY, ["cell_id", "local_day"],
+                               new_work_dir(spark, "query-scan"), "cell_day_traffic")
 
 
 # -- customers ------------------------------------------------------------
