@@ -176,6 +176,16 @@ class ExportTarget:
     time_unit: str = "millis"
 
 
+def slice_scan(source: DataFrame, time_col: str, slices: list) -> DataFrame:
+    """Rows between the earliest start and the latest end of the claimed
+    slices; the bounds are literals, so they reach the Parquet scan as pushed
+    filters."""
+    lo = min(r["start_us"] for r in slices)
+    hi = max(r["end_us"] for r in slices)
+    t = F.col(time_col)
+    return source.where((t >= F.timestamp_micros(F.lit(lo))) & (t < F.timestamp_micros(F.lit(hi))))
+
+
 class SliceExporter:
     """Exports pending slices, a claim of ``claim_size`` at a time, as Avro
     key and value records whose schemas follow the source table."""
@@ -238,12 +248,8 @@ class SliceExporter:
         bounds = self.spark.createDataFrame([(r["start_us"], r["end_us"]) for r in slices],
                                             "s long, e long").select(
             F.timestamp_micros("s").alias("_slice_start"), F.timestamp_micros("e").alias("_slice_end"))
-        lo = min(r["start_us"] for r in slices)
-        hi = max(r["end_us"] for r in slices)
+        rows = slice_scan(target.source, target.time_col, slices)
         t = F.col(target.time_col)
-        # Literal bounds reach the Parquet scan as pushed filters.
-        rows = target.source.where((t >= F.timestamp_micros(F.lit(lo)))
-                                   & (t < F.timestamp_micros(F.lit(hi))))
         key, value = key_value_split(target.source, target.key_cols, target.time_unit)
         # The claim holds at most claim_size slices, so broadcasting it is bounded.
         tagged = rows.join(F.broadcast(bounds),

@@ -34,3 +34,12 @@ def test_time_filter_pushed_to_scan(spark, sf001, name, column):
 def test_projection_pruned(spark, sf001):
     plan = _plan(jobs.data_usage_rollup_hour(spark, sf001))
     assert "subscription_num" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_export_slice_bounds_reach_the_scan(spark, sf001):
+    from ledgerline.sources.tables import read_table
+    from ledgerline.operators import export
+    cells = read_table(spark, sf001, "cell_counters")
+    slices = [{"start_us": 1561932000000000, "end_us": 1562018400000000}]
+    plan = _plan(export.slice_scan(cells, "mts", slices))
+    assert "GreaterThanOrEqual(mts" in plan and "LessThan(mts" in plan, plan
