@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.functions.timefn import local_day_start, local_midnight, parse_wall_clock
+from ledgerline.functions.timefn import (MICROS_PER_DAY, local_day_start, local_midnight,
+                                         parse_wall_clock)
 from ledgerline.operators.upsert import KeyedTable
 
 LEDGER_KEYS = ["table_name", "start_time"]
@@ -251,9 +252,17 @@ class SliceExporter:
         rows = slice_scan(target.source, target.time_col, slices)
         t = F.col(target.time_col)
         key, value = key_value_split(target.source, target.key_cols, target.time_unit)
-        # The claim holds at most claim_size slices, so broadcasting it is bounded.
-        tagged = rows.join(F.broadcast(bounds),
-                           (t >= F.col("_slice_start")) & (t < F.col("_slice_end")))
+        # Each slice is listed under every UTC day number it touches, so rows
+        # find their slice by an equi-join on the day number (a hash join) and
+        # the half-open range decides. The claim holds at most claim_size
+        # slices, so broadcasting it is bounded.
+        def day(us):
+            return F.floor(us / MICROS_PER_DAY)
+        by_day = bounds.withColumn("_day", F.explode(F.sequence(
+            day(F.unix_micros("_slice_start")), day(F.unix_micros("_slice_end") - 1))))
+        tagged = rows.join(F.broadcast(by_day),
+                           (day(F.unix_micros(t)) == F.col("_day"))
+                           & (t >= F.col("_slice_start")) & (t < F.col("_slice_end")))
         records = tagged.select(F.unix_millis("_slice_start").alias("slice_id"),
                                 key.alias("key"), value.alias("value"))
         write_records(records, self.log_dir(target.table_name), target.table_name, "slice_id")

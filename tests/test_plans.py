@@ -43,3 +43,23 @@ def test_export_slice_bounds_reach_the_scan(spark, sf001):
     slices = [{"start_us": 1561932000000000, "end_us": 1562018400000000}]
     plan = _plan(export.slice_scan(cells, "mts", slices))
     assert "GreaterThanOrEqual(mts" in plan and "LessThan(mts" in plan, plan
+
+
+def test_export_tags_rows_with_a_hash_join(spark, sf001, tmp_path):
+    from ledgerline.operators import export
+    from ledgerline.sources.tables import read_table
+    cells = read_table(spark, sf001, "cell_counters")
+    exporter = export.SliceExporter(spark, str(tmp_path))
+    captured = []
+    original = export.write_records
+
+    def capture(records, path, name, partition_by=None):
+        captured.append(_plan(records))
+        original(records, path, name, partition_by)
+    export.write_records = capture
+    try:
+        exporter.export_slices(export.ExportTarget("t", cells, "mts", ["mts", "neun", "cell_id"]),
+                               [{"start_us": 1561932000000000, "end_us": 1562018400000000}])
+    finally:
+        export.write_records = original
+    assert "BroadcastHashJoin" in captured[0] and "NestedLoopJoin" not in captured[0]
