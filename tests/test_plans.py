@@ -63,3 +63,14 @@ def test_export_tags_rows_with_a_hash_join(spark, sf001, tmp_path):
     finally:
         export.write_records = original
     assert "BroadcastHashJoin" in captured[0] and "NestedLoopJoin" not in captured[0]
+
+
+def test_every_batch_job_plan(spark, data_root):
+    import os
+    from ledgerline.__main__ import job_names
+    small = os.path.join(data_root, "sf0.001")
+    for name in job_names():
+        plan = _plan(getattr(jobs, name)(spark, small))
+        assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan, name
+        if name not in AVRO_JOBS:
+            assert not any(n in plan for n in PYTHON_NODES), name
