@@ -50,17 +50,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     Falls back to a new temporary folder only for a local master; a cluster
     session must name a shared folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-    root = tempfile.mkdtemp(prefix="ledgerline-")
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+        root = tempfile.mkdtemp(prefix="ledgerline-")
+    if not sc.getCheckpointDir():
+        # DataFrame.checkpoint() writes below the context's folder.
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
