@@ -75,3 +75,25 @@ def test_colour_changelog_retracts_then_adds(spark):
         assert [(r.offset, r.step, r.colour, r["count"]) for r in rows] == [
             (0, 1, "blue", 1), (1, 1, "green", 1), (2, 0, "blue", 0), (2, 1, "red", 1),
             (3, 1, "red", 2), (4, 0, "red", 1), (4, 1, "red", 2)]
+
+
+def test_hot_word_running_counts_match_brute_force(spark):
+    import random
+    rng = random.Random(7)
+    vocab = ["hot"] * 5 + [f"w{i}" for i in range(10)]
+    rows = []
+    for i in range(300):
+        text = " ".join(rng.choice(vocab) for _ in range(rng.randint(0, 6)))
+        # Some records arrive late: their timestamps are older than their offsets suggest.
+        ts = T0 + dt.timedelta(seconds=i - (50 if i % 37 == 0 else 0))
+        rows.append((None, text, i % 3, i, ts))
+    log = log_rows(spark, rows)
+    got = {(r.partition, r.offset, r.position): r["count"]
+           for r in words.word_count_changelog(log, bucket_seconds=7).collect()}
+    seen = {}
+    want = {}
+    for _, text, part, off, ts in sorted(rows, key=lambda r: (r[4], r[2], r[3])):
+        for pos, tok in enumerate(text.lower().rstrip(" ").split(" ") if text.strip(" ") or text == "" else []):
+            seen[tok] = seen.get(tok, 0) + 1
+            want[(part, off, pos)] = seen[tok]
+    assert got == want
