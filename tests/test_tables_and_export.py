@@ -161,3 +161,12 @@ def test_partition_values_needing_escapes_and_nulls(spark):
     fresh = KeyedTable(spark, table.path, ["k"], partition_by="part")
     assert sorted((r.k, r.part, r.v) for r in fresh.read().collect()) == [
         (1, "a:b/c", 0), (2, None, 7), (3, "50%", 0), (4, "a:b/c", 1)]
+
+
+def test_command_line_writes_a_job_result(spark, data_root, tmp_path):
+    import os
+    from ledgerline.__main__ import main
+    small = os.path.join(data_root, "sf0.001")
+    main(["data_usage_rollup_day", small, str(tmp_path / "out")])
+    from ledgerline.plans import jobs
+    assert spark.read.parquet(str(tmp_path / "out")).count() == jobs.data_usage_rollup_day(spark, small).count()
