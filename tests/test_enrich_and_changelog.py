@@ -69,3 +69,24 @@ def test_table_change_comes_first_on_equal_order(spark):
     facts = spark.createDataFrame([("k", "buy", 0, 0, T0, 5)], SCHEMA)
     dims = spark.createDataFrame([("k", "profile", 0, 0, T0, 5)], SCHEMA)
     assert [r.dim_value for r in enrich.as_of_dimension(facts, dims).collect()] == ["profile"]
+
+
+def test_hot_user_as_of_matches_model(spark):
+    import random
+    rng = random.Random(11)
+    users = ["hot"] * 4 + [f"u{i}" for i in range(8)]
+    events = []
+    for seq in range(1, 401):
+        kind = "user" if rng.random() < 0.3 else "purchase"
+        key = rng.choice(users)
+        value = (None if rng.random() < 0.2 else f"p{seq}") if kind == "user" else f"item{seq}"
+        events.append((seq, kind, key, value))
+    purchases, dims = _logs(spark, events)
+    table, expected = {}, {}
+    for seq, kind, key, value in events:
+        if kind == "user":
+            table[key] = value
+        else:
+            expected[seq] = table.get(key)
+    got = {r.seq: r.dim_value for r in enrich.as_of_dimension(purchases, dims, bucket_size=16).collect()}
+    assert got == expected
