@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import chat, contamination, packing, token_files, toxicity, warc
+from ledgerline.llm import chat, contamination, packing, personal_data, set_join, token_files, toxicity, warc
 from ledgerline.llm.tokens import tokenizer_file
 from ledgerline.sources.tables import read_table
 
@@ -33,6 +33,19 @@ def token_shards(spark: SparkSession, d: str) -> DataFrame:
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def personal_data_spans(spark: SparkSession, d: str) -> DataFrame:
+    """Finds email and IP addresses, payment cards and phone numbers in all documents."""
+    found = personal_data.find(read_table(spark, d, "documents"))
+    counts = [personal_data.count("base", kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(personal_data.as_text("base"), 256).alias("base_sha256"),
+                        personal_data.as_text("spans").alias("spans"))
+
+
+def similar_documents(spark: SparkSession, d: str) -> DataFrame:
+    """Links all documents whose sets of three-word shingles are at least 90 % alike."""
+    return set_join.components_of_similar(read_table(spark, d, "documents"), words=3, percent=90)
+
+
 def packed_sequences(spark: SparkSession, d: str) -> DataFrame:
     """Packs all documents into training sequences of 2048 tokens."""
     pieces = packing.pack(read_table(spark, d, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=1)
