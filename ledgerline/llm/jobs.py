@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import chat, contamination, packing, personal_data, set_join, token_files, toxicity, warc
+from ledgerline.llm import chat, contamination, near_vectors, packing, personal_data, set_join, token_files, toxicity, warc
 from ledgerline.llm.tokens import tokenizer_file
 from ledgerline.sources.tables import read_table
 
@@ -65,3 +65,8 @@ def formatted_conversations(spark: SparkSession, conversations: DataFrame) -> Da
     """Formats the conversations for training and summarises what is read back from the result."""
     tokenizer = tokenizer_file("byte_bpe_50k.json")
     return chat.summarise(chat.format_turns(conversations, tokenizer), tokenizer)
+
+
+def near_duplicate_vectors(spark: SparkSession, d: str) -> DataFrame:
+    """Finds embeddings of equal labels with a cosine of at least 0.98 and names one of each group to keep."""
+    return near_vectors.near_duplicates(read_table(spark, d, "embeddings"), threshold=0.98)
