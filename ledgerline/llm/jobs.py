@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import chat, contamination, near_vectors, packing, personal_data, set_join, token_files, toxicity, warc
+from ledgerline.llm import chat, contamination, language_model, near_vectors, packing, personal_data, set_join, token_files, toxicity, warc
+from ledgerline.llm.folds import fold
 from ledgerline.llm.tokens import tokenizer_file
 from ledgerline.sources.tables import read_table
 
@@ -19,12 +20,19 @@ def page_archives(spark: SparkSession, d: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, d: str) -> DataFrame:
     """Scores all documents for toxicity; a fifth of them is held out from training."""
-    docs, held_out = read_table(spark, d, "documents"), toxicity.fold("doc_id", 5) == 0
+    docs, held_out = read_table(spark, d, "documents"), fold("doc_id", 5) == 0
     classifier = toxicity.fit(docs, read_table(spark, d, "labels").where(~held_out))
     return toxicity.score(docs, classifier).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def language_model_scores(spark: SparkSession, d: str) -> DataFrame:
+    """Scores all documents with a language model; a tenth of them is held out from training."""
+    docs, held_out = read_table(spark, d, "documents"), fold("doc_id", 10) == 0
+    return language_model.score(docs, docs.where(~held_out)).withColumn("held_out", held_out).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def token_shards(spark: SparkSession, d: str) -> DataFrame:
     """Stores all documents' token ids as wavelet-matrix shards and reads each document's ids back."""
     docs = read_table(spark, d, "documents")

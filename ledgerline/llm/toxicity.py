@@ -38,11 +38,6 @@ _MARGIN = "\0" * (max(_ORDERS) - 1)  # keeps n-grams of neighbouring texts apart
 _PARTS = 8
 
 
-def fold(doc_id: str, folds: int):
-    """The document's fold: crc32 of its id as text, modulo the number of folds."""
-    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
-
-
 def ngrams(texts: pa.LargeStringArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each order, the hashed n-gram at each character of the texts, and the texts' first characters."""
     joined = _MARGIN.join(["", *texts.to_pylist(), ""])
