@@ -8,8 +8,9 @@ the last return documents with the columns they came with.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerline.llm import contamination, packing, toxicity
+from ledgerline.llm import contamination, packing, personal_data, set_join, toxicity
 from ledgerline.llm.files import stored
 from ledgerline.llm.tokens import tokenizer_file
 from ledgerline.sources.tables import read_table
@@ -20,11 +21,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return toxicity.without_toxic(docs, toxicity.fit(docs, read_table(spark, sf_dir, "labels")))
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of near duplicates: sets of five-word shingles that are 80 % alike."""
+    return set_join.one_of_each(docs, words=5, percent=80)
+
+
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
     return contamination.without_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
+def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents with personal data replaced by its kind; n_chars is the length of the new text."""
+    return personal_data.masked(docs).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' tokens as training sequences."""
     return packing.pack(docs, tokenizer_file("byte_bpe_50k.json"), end_id=1)
@@ -32,7 +43,9 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 STAGES = [
     ("toxicity", drop_toxic),
+    ("n-gram Jaccard join", drop_near_duplicates),
     ("benchmark decontamination", drop_contaminated),
+    ("personal data", mask_personal_data),
     ("packing", pack_sequences),
 ]
 

@@ -15,8 +15,7 @@ threshold. The join skips work by two relations between sets:
 
 Equal sets are one node throughout, so copies cost nothing. A 256-bit parity
 sketch gives a lower bound of the difference of two sets and rules most pairs
-out inside the join; the others are compared shingle by shingle. Hot lists
-are summed before the shuffle, and joins on them can be split. All links
+out inside the join; the others are compared shingle by shingle. All links
 between different sets count; none is left out.
 
 Shingles are compared by 64-bit hashes, and sets by a 64-bit hash of all of
@@ -26,11 +25,13 @@ with nothing. Rows with equal ids and texts are equal nodes.
 
 from __future__ import annotations
 
+import bisect
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.files import stored
@@ -63,41 +64,50 @@ class Classes:
     """Classes of set sizes, each with its number of blocks.
 
     A set of n shingles and a larger similar one differ in at most
-    n * (100 - percent) / percent shingles.
+    n * (100 - percent) / percent shingles, and the larger one's size is in
+    the same class or the next.
     """
 
     def __init__(self, percent: int):
         self.percent = percent
-        self.largest = []  # sizes with the same bound on differences end here
-        k = 0
+        self.largest: list[int] = []
+        self.blocks: list[tuple[int, int]] = []  # their number, and how many may be empty without being listed
+        k = smallest = 0
         while not self.largest or self.largest[-1] < 1 << 40:
             # The largest n with n * (100 - percent) // percent == k.
-            self.largest.append(((k + 1) * percent - 1) // (100 - percent))
-            k = max(k + 1, k * 5 // 4)
-        self.largest = np.array(self.largest)
-
-    def blocks(self, size: int) -> Iterator[tuple[int, int]]:
-        """The class of a size and the one below, if similar sets can be in it, with their numbers of blocks."""
-        own = int(np.searchsorted(self.largest, size))
-        for k in (own, own - 1):
-            if k >= 0 and (k == own or size * self.percent <= self.largest[k] * 100):
-                yield k, int(self.largest[k]) * (100 - self.percent) // self.percent + 1
+            largest = ((k + 1) * percent - 1) // (100 - percent)
+            if self.largest and largest * percent < self.largest[-1] * 100:
+                k += 1
+                continue
+            empty = k * math.exp(-smallest / (k + 1))
+            spare = int(empty + 3 * math.sqrt(empty) + 0.5)
+            self.largest.append(largest)
+            self.blocks.append((k + 1 + spare, spare))
+            smallest = largest + 1
+            k = max(k + 1, int(k * (100 / percent) ** 2))
+
+    def of(self, size: int) -> Iterator[int]:
+        """The class of a size and the one below, if similar sets can be in it."""
+        own = bisect.bisect_left(self.largest, size)
+        yield own
+        if own and size * self.percent <= self.largest[own - 1] * 100:
+            yield own - 1
 
 
 def signatures(shingles: np.ndarray, classes: Classes) -> np.ndarray:
     """The block contents under which a set is listed."""
     sums = np.append(np.uint64(0), np.cumsum(mix(shingles)))
     out = []
-    for k, blocks in classes.blocks(len(shingles)):
+    for k in classes.of(len(shingles)) if len(shingles) else ():
+        blocks, spare = classes.blocks[k]
         if blocks == 1:
             continue  # only equal sets are similar
         edges = np.searchsorted(shingles, np.arange(1, blocks, dtype=np.uint64) * np.uint64((1 << 64) // blocks))
         edges = np.concatenate([[0], edges, [len(shingles)]])
-        content = sums[edges[1:]] - sums[edges[:-1]]
-        signature = mix(content + mix(np.arange(blocks, dtype=np.uint64) + np.uint64(k << 32)))
+        signature = mix(sums[edges[1:]] - sums[edges[:-1]] + mix(np.arange(blocks, dtype=np.uint64) + np.uint64(k << 32)))
         filled = edges[1:] > edges[:-1]
-        # Two sets whose only common blocks are empty both have an empty block, so only such sets list them.
-        out.append(signature if not filled.all() else signature[filled])
+        # Similar sets share more than `spare` blocks. If all of those are empty, both sets list their empty blocks.
+        out.append(signature if blocks - filled.sum() > spare else signature[filled])
     return np.concatenate(out) if out else shingles[:0]
 
 
@@ -127,9 +137,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _links(docs: DataFrame, nodes: DataFrame, lists: DataFrame, words: int, percent: int) -> DataFrame:
     """Links between nodes that connect exactly those that all links connect."""
-    leaders = (lists.groupBy("signature").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-               .where("leader <> last").select("signature", "leader"))
-    shared = stored(lists.join(leaders, "signature").distinct(), "shared-lists")
+    same = Window.partitionBy("signature")
+    shared = stored(lists.withColumn("leader", F.min("node").over(same)).withColumn("last", F.max("node").over(same))
+                    .where("leader <> last").drop("last").distinct(), "shared-lists")
     facts = nodes.select("node", F.struct("n", *_SKETCH).alias("fact"))
 
     def with_facts(pairs: DataFrame) -> DataFrame:
@@ -141,9 +151,7 @@ def _links(docs: DataFrame, nodes: DataFrame, lists: DataFrame, words: int, perc
     first = stored(first, "pairs")
 
     def sets_of(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
-        texts = docs.withColumn("text_hash", F.xxhash64("text"))
-        match = texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (texts["text_hash"] == wanted["text_hash"])
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("key")
 
         def run(batches):
             for _, some in chunks(batches):
@@ -152,7 +160,7 @@ def _links(docs: DataFrame, nodes: DataFrame, lists: DataFrame, words: int, perc
                                        pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
                                       ["node", "shingles"])
 
-        chosen = texts.join(wanted, match, "left_semi").select("text")
+        chosen = docs.join(wanted, "key", "left_semi").select("text")
         return stored(chosen.mapInArrow(run, "node long, shingles array<long>"), "sets").dropDuplicates(["node"])
 
     links = stored(_verified(first, sets_of(first), percent), "links")
@@ -176,35 +184,53 @@ def _links(docs: DataFrame, nodes: DataFrame, lists: DataFrame, words: int, perc
     return links.unionByName(_verified(rest, sets_of(rest), percent))
 
 
-def components_of_similar(docs: DataFrame, words: int, percent: int, doc_id: str = "doc_id",
-                          text: str = "text") -> DataFrame:
-    """Per document: doc_id, n_shingles and component_id, the smallest doc_id that links lead to."""
-    docs = docs.select(docs[doc_id].alias("doc_id"), F.coalesce(docs[text], F.lit("")).alias("text"))
+def _membership(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Per row of docs (doc_id, text, key): doc_id, key, n_shingles, component_id and first (its component's first key)."""
     kind, classes = docs.schema["doc_id"].dataType.simpleString(), Classes(percent)
 
-    def run(batches):
+    def describe(batches):
         for rows, some in chunks(batches):
             sets = shingle_sets(some, words)
             nodes, sketches = zip(*map(_node, sets), strict=True)
-            lists = [signatures(s, classes).view(np.int64) for s in sets]
             sketch = np.frombuffer(b"".join(sketches), np.int64).reshape(-1, 4)
+            lists = [signatures(s, classes).view(np.int64) for s in sets]
             yield pa.record_batch(
-                [rows.column("doc_id"), rows.column("text_hash"), pa.array([len(s) for s in sets], pa.int64()),
+                [rows.column("doc_id"), rows.column("key"), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array(nodes, pa.int64()), *(pa.array(sketch[:, k]) for k in range(4)),
                  pa.array(lists, pa.list_(pa.int64()))],
-                ["doc_id", "text_hash", "n", "node", *_SKETCH, "signatures"])
+                ["doc_id", "key", "n", "node", *_SKETCH, "signatures"])
 
-    every = stored(docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
-        run, f"doc_id {kind}, text_hash long, n long, node long, {', '.join(f'{s} long' for s in _SKETCH)}, "
-             "signatures array<long>"), "shingled")
+    every = stored(docs.mapInArrow(
+        describe, f"doc_id {kind}, key long, n long, node long, {', '.join(f'{s} long' for s in _SKETCH)}, "
+                  "signatures array<long>"), "shingled")
     nodes = stored(every.where("n > 0").groupBy("node", "n", *_SKETCH).agg(
-        F.min(F.struct("doc_id", "text_hash")).alias("first")).select("node", "n", *_SKETCH, "first.*"), "nodes")
+        F.min("doc_id").alias("doc_id"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first"))
+        .withColumn("key", F.col("first.key")), "nodes")
     lists = every.select("node", F.explode("signatures").alias("signature"))
     known = components(_links(docs, nodes, lists, words, percent))
-    # A component's name: the smallest id among its nodes.
+    # A component goes by the smallest id among its nodes.
     named = nodes.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    ids = named.select("node", "component").join(smallest, "component").select("node", "component_id")
-    rows = every.select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("node")).alias("node"))
-    return rows.join(ids, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.min("first").alias("first"))
+    named = named.select("node", "component").join(smallest, "component").select("node", "component_id", "first.key")
+    rows = every.select("doc_id", "key", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("node")).alias("node"))
+    return rows.join(named.withColumnRenamed("key", "first"), "node", "left").select(
+        "doc_id", "key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce("first", "key").alias("first"))
+
+
+def components_of_similar(docs: DataFrame, words: int, percent: int, doc_id: str = "doc_id",
+                          text: str = "text") -> DataFrame:
+    """Per document: doc_id, n_shingles and component_id, the smallest doc_id that links lead to."""
+    text = F.coalesce(docs[text], F.lit(""))
+    keyed = docs.select(docs[doc_id].alias("doc_id"), text.alias("text"), F.xxhash64(docs[doc_id], text).alias("key"))
+    return _membership(keyed, words, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def one_of_each(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id",
+                text: str = "text") -> DataFrame:
+    """The documents, with all their columns, without those linked with one of a smaller id; repeated rows stay once."""
+    content = F.coalesce(docs[text], F.lit(""))
+    key = F.xxhash64(docs[doc_id], content)
+    found = _membership(docs.select(docs[doc_id].alias("doc_id"), content.alias("text"), key.alias("key")), words, percent)
+    kept = found.where("key = first").select(F.col("key").alias("_key"))
+    return docs.withColumn("_key", key).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
