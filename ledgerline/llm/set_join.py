@@ -8,8 +8,8 @@ threshold. The join skips work by two relations between sets:
   k shingles, so with k + 1 blocks they have one block in common. The index
   has one list per block content; a set looks up its own blocks and skips all
   others, whatever single shingles it shares with them.
-* Answers from a similar set. Each list has a leading set, and its members are
-  compared with that first. A member linked with the leader takes over the
+* Answers from a similar set. Each list has a leading set, the one that shares
+  most blocks with others, and its members are compared with that first. A member linked with the leader takes over the
   leader's answer: its component. Only members outside the leader's component
   are compared with the rest of the list.
 
@@ -139,7 +139,13 @@ def _links(docs: DataFrame, nodes: DataFrame, lists: DataFrame, words: int, perc
     """Links between nodes that connect exactly those that all links connect."""
     same = Window.partitionBy("signature")
     shared = stored(lists.withColumn("leader", F.min("node").over(same)).withColumn("last", F.max("node").over(same))
-                    .where("leader <> last").drop("last").distinct(), "shared-lists")
+                    .where("leader <> last").select("signature", "node").distinct(), "shared-lists")
+    # The set that most others share blocks with leads: in a group of edited copies, the one they were made from.
+    sizes = shared.groupBy("signature").agg(F.count("*").alias("size"))
+    known_to = shared.join(sizes, "signature").groupBy("node").agg(F.sum("size").alias("size"))
+    leaders = shared.join(known_to, "node").groupBy("signature").agg(
+        F.max(F.struct("size", "node")).alias("leader")).select("signature", "leader.node")
+    shared = stored(shared.join(leaders.withColumnRenamed("node", "leader"), "signature"), "led-lists")
     facts = nodes.select("node", F.struct("n", *_SKETCH).alias("fact"))
 
     def with_facts(pairs: DataFrame) -> DataFrame:
