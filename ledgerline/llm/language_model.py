@@ -43,7 +43,8 @@ _PAIRS = 1 << 13                           # weights' rows for two outcomes toge
 _CONTEXTS = 2 * CLASSES * MEMBERS + _PAIRS
 _INNER = 1 << 15                           # rows for a feature within a class
 _SMOOTH = 0.1
-_BATCH = 16_384
+_BATCH = 8192
+_ONES = np.ones(CLASSES, np.float32)
 _BLOCK_ROWS = 256
 #: The hash of the end token; no word is empty.
 END = int(hashes(pa.array([""])).view(np.int64)[0])
@@ -125,7 +126,7 @@ class Vocabulary:
         mass[outcomes[order]] = c[order]
         by_word = np.argsort(found)
         return cls(found[by_word], c[by_word], outcomes[by_word], total, distinct, np.log10(n),
-                   np.log(_by_class(mass)).astype(np.float32))
+                   np.log(_by_class(mass / mass.sum())).astype(np.float32))
 
     def look_up(self, distinct: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Counts (-1: not in the table) and outcomes of distinct tokens."""
@@ -151,11 +152,6 @@ def _features(outcomes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.stack([one, two + CLASSES * MEMBERS, both + 2 * CLASSES * MEMBERS])
 
 
-def _log_softmax(z: np.ndarray) -> np.ndarray:
-    z -= z.max(axis=1, keepdims=True)
-    return z - np.log(np.exp(z).sum(axis=1, keepdims=True))
-
-
 class Model:
     """Weights of the class level, then of the level within classes."""
 
@@ -169,7 +165,7 @@ class Model:
         group = outcomes % CLASSES
         yield features, self.class_bias, group
         inner = (mix((features << 5 | group).astype(np.uint64)) % np.uint64(_INNER)).astype(np.int64) + _CONTEXTS
-        yield inner, self.inner_bias[group], outcomes // CLASSES
+        yield inner, self.inner_bias.take(group, axis=0), outcomes // CLASSES
 
     def log_probability(self, features: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
         """Natural logarithms of the outcomes' probabilities."""
@@ -177,25 +173,35 @@ class Model:
         for at in range(0, len(outcomes), _BATCH):
             some = slice(at, at + _BATCH)
             for rows, bias, right in self._levels(features[:, some], outcomes[some]):
-                p = _log_softmax(self.weights[rows[0]] + self.weights[rows[1]] + self.weights[rows[2]] + bias)
-                out[some] += p[np.arange(len(right)), right]
+                z = self._logits(rows, bias)
+                out[some] += z[np.arange(len(right)), right]
+                out[some] -= np.log(np.exp(z, out=z) @ _ONES)
         return out
 
+    def _logits(self, rows: np.ndarray, bias: np.ndarray) -> np.ndarray:
+        """Summed weights; the bias is a logarithm of a share, so their exponentials stay in range."""
+        z = self.weights.take(rows[0], axis=0)
+        z += self.weights.take(rows[1], axis=0)
+        z += self.weights.take(rows[2], axis=0)
+        z += bias
+        return z
+
     def descend(self, features: np.ndarray, outcomes: np.ndarray, seen: np.ndarray) -> None:
         """One pass of gradient steps; seen counts the tokens of each row of weights."""
+        flat, columns = self.weights.reshape(-1), np.arange(CLASSES)
         for at in range(0, len(outcomes), _BATCH):
             some = slice(at, at + _BATCH)
             for rows, bias, right in self._levels(features[:, some], outcomes[some]):
-                step = -np.exp(_log_softmax(
-                    self.weights[rows[0]] + self.weights[rows[1]] + self.weights[rows[2]] + bias))
+                step = self._logits(rows, bias)
+                np.exp(step, out=step)
+                step *= (-1 / (step @ _ONES))[:, None]
                 step[np.arange(len(right)), right] += 1
                 for row in rows:
-                    order = np.argsort(row.astype(np.uint16), kind="stable")
-                    first = np.flatnonzero(np.append(True, np.diff(row[order]) != 0))
-                    touched, n = row[order][first], np.diff(np.append(first, len(row)))
+                    n = np.bincount(row, minlength=len(seen))
+                    seen += n
                     # The more tokens speak for a step, the larger it is.
-                    self.weights[touched] += np.add.reduceat(step[order], first) / (n + 30.0)[:, None].astype(np.float32)
-                    seen[touched] += n
+                    scaled = step * (1 / (n[row] + 30.0)).astype(np.float32)[:, None]
+                    np.add.at(flat, (row[:, None] * CLASSES + columns).ravel(), scaled.ravel())
 
 
 def train(docs: DataFrame, vocabulary: Vocabulary) -> Model:

@@ -78,7 +78,7 @@ class Packer:
         """Places one example; yields the sequences that are full."""
         while (n := self._fitting(piece, self.size)) == self.limits.tokens or n < len(piece.ids):
             whole, piece = piece.cut(n)
-            yield [whole]
+            yield from self._exact([whole])
             if not len(piece.ids):
                 return
         need = np.array([len(piece.ids), 1, piece.loss], float)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyarrow import fs
 
 from ledgerline.llm.files import file_folder, new_file, stored
-from ledgerline.llm.text import chunks
+from ledgerline.llm.text import CHUNK_BYTES, chunks
 from ledgerline.llm.tokens import encoder
 
 #: A task closes its shard at this many ids, so memory doesn't grow with the partition.
@@ -144,7 +144,7 @@ def _write(out, docs: list, ends: list[int], matrix: WaveletMatrix) -> None:
 def read_shard(address: str) -> tuple[list, np.ndarray, WaveletMatrix]:
     """The documents of a shard, the ends of their ids in it, and the ids."""
     system, path = fs.FileSystem.from_uri(address)
-    with system.open_input_stream(path) as file:
+    with system.open_input_stream(path, compression=None) as file:
         header = json.loads(zstandard.decompress(file.read(int.from_bytes(file.read(4), "little"))))
         blocks = -(-header["size"] // _BLOCK)
         planes = [(np.frombuffer(file.read(blocks * _BLOCK // 8), np.uint8),
@@ -168,12 +168,12 @@ def write_shards(docs: DataFrame, tokenizer: str, end_id: int, shard_tokens: int
 
         def close():
             address, system, path = new_file(folder, ".wavelet")
-            with system.open_output_stream(path) as out:
+            with system.open_output_stream(path, compression=None) as out:
                 _write(out, names, np.cumsum(sizes).tolist(), WaveletMatrix.build(np.concatenate(held)))
             return pa.record_batch([[address], [part], [shard], [len(names)], [sum(sizes)]],
                                    ["path", "part", "shard", "n_docs", "n_tokens"])
 
-        for batch, texts in chunks(batches):
+        for batch, texts in chunks(batches, max_bytes=min(CHUNK_BYTES, shard_tokens)):
             ids, counts = encode(texts)
             ends = np.cumsum(counts)
             held.append(np.insert(ids, ends, end_id).astype(np.uint32))

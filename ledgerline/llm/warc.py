@@ -109,7 +109,7 @@ def write_archives(pages: DataFrame, page_id: str = "page_id", url: str = "url",
                     for r in zip(*(c.to_pylist() for c in batch.slice(at, 256).columns), strict=True))
         while (one := next(pages_in, None)) is not None:
             address, system, path = new_file(folder, ".warc.zst")
-            with system.open_output_stream(path) as out:
+            with system.open_output_stream(path, compression=None) as out:
                 size = records = 0
                 if dictionary:
                     frame = zstandard.compress(dictionary)
@@ -172,7 +172,7 @@ def read_archives(archives: DataFrame, with_payload: bool = True, id_type: str =
 
     def rows(path: str) -> Iterator[tuple]:
         system, name = fs.FileSystem.from_uri(path)
-        with system.open_input_stream(name) as file:
+        with system.open_input_stream(name, compression=None) as file:
             for headers, content in read_records(file):
                 http, _, payload = content.partition(b"\r\n\r\n")
                 digest = headers["WARC-Payload-Digest"].removeprefix("sha1:")
