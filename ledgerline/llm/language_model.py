@@ -235,9 +235,9 @@ def train(docs: DataFrame, vocabulary: Vocabulary) -> Model:
     parts = docs.select("text").mapInArrow(run, kind)
     sums = parts.repartition("block", "salt").mapInArrow(add, kind).repartition("block").mapInArrow(add, kind)
     weights = np.zeros((_CONTEXTS + _INNER, CLASSES), np.float32)
-    for row in sums.toLocalIterator():
-        block = np.frombuffer(row.sums, np.float32).reshape(-1, CLASSES + 1)
-        weights[row.block:row.block + len(block)] = block[:, :-1] / np.maximum(block[:, -1:], 1)
+    for row in sums.toArrow().to_pylist():
+        block = np.frombuffer(row["sums"], np.float32).reshape(-1, CLASSES + 1)
+        weights[row["block"]:row["block"] + len(block)] = block[:, :-1] / np.maximum(block[:, -1:], 1)
     return Model(vocabulary.bias, weights)
 
 

@@ -30,8 +30,9 @@ from ledgerline.llm.text import chunks
 
 #: Labelled rows that the classifier is fitted on, at most (give or take the hash's evenness).
 TRAIN_ROWS = 12_000
-#: N-grams with a weight.
+#: N-grams with a weight, at most, and how many standard errors their log-count ratio must be from 0.
 FEATURES = 16_384
+LEAST_EVIDENCE = 3.0
 _BITS = 20
 _ORDERS = (3, 4, 5)
 _MARGIN = "\0" * (max(_ORDERS) - 1)  # keeps n-grams of neighbouring texts apart
@@ -75,17 +76,27 @@ class Classifier:
         return 1 / (1 + np.exp(-np.clip(z, -500, 500)))
 
 
-def _regression(rows: list[np.ndarray], y: np.ndarray, ratios: np.ndarray, bias: float) -> tuple[np.ndarray, float]:
-    """Weights and bias of L2-regularised logistic regression, by Adam on all rows at once."""
-    columns = np.concatenate(rows)
-    owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    scaled = ratios[columns]
+def _regression(columns: np.ndarray, ends: np.ndarray, y: np.ndarray, ratios: np.ndarray,
+                bias: float) -> tuple[np.ndarray, float]:
+    """Weights and bias of L2-regularised logistic regression, by Adam on all rows at once.
+
+    Row i has the features columns[ends[i]:ends[i + 1]]. Gradients are summed
+    over blocks of rows, so little more than the features is held.
+    """
     w, first, second, rate = np.zeros(len(ratios) + 1), 0.0, 0.0, 0.05
     w[-1] = bias
+    blocks = [(at, min(at + 500, len(y))) for at in range(0, len(y), 500)]
     for step in range(1, 151):
-        z = w[-1] + np.bincount(owner, scaled * w[columns], len(rows))
-        error = 1 / (1 + np.exp(-np.clip(z, -500, 500))) - y
-        gradient = np.append(np.bincount(columns, scaled * error[owner], len(ratios)), error.sum()) / len(rows)
+        gradient, scaled = np.zeros_like(w), ratios * w[:-1]
+        for a, b in blocks:
+            found = columns[ends[a]:ends[b]]
+            owner = np.repeat(np.arange(b - a), np.diff(ends[a:b + 1]))
+            z = w[-1] + np.bincount(owner, scaled[found], b - a)
+            error = 1 / (1 + np.exp(-np.clip(z, -500, 500))) - y[a:b]
+            gradient[:-1] += np.bincount(found, error[owner], len(ratios))
+            gradient[-1] += error.sum()
+        gradient[:-1] *= ratios
+        gradient /= len(y)
         gradient[:-1] += 1e-4 * w[:-1]
         first = 0.9 * first + 0.1 * gradient
         second = 0.99 * second + 0.01 * gradient ** 2
@@ -98,6 +109,8 @@ def fit(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS, featur
     """Fits the classifier on the documents that the labels name."""
     known = (labels.where(F.col(doc_id).isNotNull() & F.col(label).isNotNull())
              .groupBy(F.col(doc_id).alias("doc_id")).agg(F.max(F.col(label).cast("int")).alias("toxic")))
+    if train_rows > 50_000:
+        raise ValueError("at most 50,000 training rows: their counts are 16-bit numbers")
     share = train_rows / max(1, known.count())
     if share < 1:
         known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
@@ -106,44 +119,49 @@ def fit(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS, featur
                     .join(F.broadcast(known), "doc_id").select("text", "toxic").repartition(_PARTS), "labelled-texts")
 
     def count(batches):
-        counts, rows = np.zeros((2, 1 << _BITS), np.uint32), np.zeros(2, np.int64)
+        counts, rows = np.zeros((2, 1 << _BITS), np.uint16), np.zeros(2, np.int64)
         every = np.ones(1 << _BITS, bool)
         for batch, texts in chunks(batches, max_bytes=1_000_000):
             toxic = batch.column("toxic").to_numpy()
             owner, found = present(texts, every)
             for kind in (0, 1):
-                counts[kind] += np.bincount(found[toxic[owner] == kind], minlength=1 << _BITS).astype(np.uint32)
+                counts[kind] += np.bincount(found[toxic[owner] == kind], minlength=1 << _BITS).astype(np.uint16)
                 rows[kind] += (toxic == kind).sum()
-        yield pa.record_batch([pa.array([c.tobytes() for c in counts]), pa.array(rows)], ["counts", "rows"])
+        yield pa.record_batch([pa.array([0, 1], pa.int32()), pa.array([c.tobytes() for c in counts]), pa.array(rows)],
+                              ["toxic", "counts", "rows"])
 
     counts, rows = np.zeros((2, 1 << _BITS)), np.zeros(2)
-    for k, part in enumerate(sample.mapInArrow(count, "counts binary, rows long").toLocalIterator()):
-        counts[k % 2] += np.frombuffer(part.counts, np.uint32)
-        rows[k % 2] += part.rows
+    for part in sample.mapInArrow(count, "toxic int, counts binary, rows long").toArrow().to_batches():
+        for kind, some, n in zip(*part.columns, strict=True):
+            counts[kind.as_py()] += np.frombuffer(some.as_buffer(), np.uint16)  # a bounded sample has few rows
+            rows[kind.as_py()] += n.as_py()
     share = (rows[1] + 1) / (rows.sum() + 10)
     bias = float(np.log(share / (1 - share)))
     if not rows.all():
         return Classifier(np.zeros(1 << _BITS, np.float32), bias)
     ratios = np.log((counts[1] + 1) / (rows[1] + 2)) - np.log((counts[0] + 1) / (rows[0] + 2))
-    evidence = np.where(counts.sum(axis=0) >= 2, np.abs(ratios) * np.sqrt(counts.sum(axis=0)), 0)
+    # The ratio in standard errors tells n-grams that matter from chance.
+    evidence = np.abs(ratios) / np.sqrt(1 / (counts[0] + 1) + 1 / (counts[1] + 1))
     kept = np.sort(np.argsort(-evidence, kind="stable")[:features])
-    kept = kept[evidence[kept] > 0]
+    kept = kept[evidence[kept] >= LEAST_EVIDENCE]
     wanted = np.zeros(1 << _BITS, bool)
     wanted[kept] = True
 
     def extract(batches):
         for batch, texts in chunks(batches):
             owner, found = present(texts, wanted)
-            ends = np.searchsorted(owner, np.arange(len(texts) + 1))
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found, pa.int32()))
-            yield pa.record_batch([lists, batch.column("toxic")], ["found", "toxic"])
-
-    table = sample.mapInArrow(extract, "found array<int>, toxic int").toArrow()
-    lists = table["found"].combine_chunks()
-    ends = lists.offsets.to_numpy()
-    columns = np.searchsorted(kept, lists.values.to_numpy())
-    trained, bias = _regression([columns[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)],
-                                table["toxic"].to_numpy(), ratios[kept], bias)
+            yield pa.record_batch([[found.astype(np.int32).tobytes()],
+                                   [np.bincount(owner, minlength=len(texts)).tobytes()],
+                                   [batch.column("toxic").to_numpy().tobytes()]], ["found", "sizes", "toxic"])
+
+    columns, sizes, y = [], [], []
+    numbers = np.cumsum(wanted, dtype=np.int32) - 1  # of the kept n-grams
+    for row in sample.mapInArrow(extract, "found binary, sizes binary, toxic binary").toArrow().to_pylist():
+        columns.append(numbers[np.frombuffer(row["found"], np.int32)])
+        sizes.append(np.frombuffer(row["sizes"], np.int64))
+        y.append(np.frombuffer(row["toxic"], np.int32))
+    trained, bias = _regression(np.concatenate(columns), np.append(0, np.cumsum(np.concatenate(sizes))),
+                                np.concatenate(y), ratios[kept], bias)
     weights = np.zeros(1 << _BITS, np.float32)
     weights[kept] = trained
     return Classifier(weights, float(bias))
