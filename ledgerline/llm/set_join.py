@@ -38,6 +38,8 @@ from ledgerline.llm.files import stored
 from ledgerline.llm.graph import components
 from ledgerline.llm.text import chunks, codes, hashes, mix, words
 
+#: Rows of 8 bytes up to which a list of documents goes to every task instead of being joined by shuffle.
+BROADCAST_ROWS = 1_000_000
 _SKETCH = ["s0", "s1", "s2", "s3"]
 
 
@@ -199,20 +201,26 @@ def _membership(docs: DataFrame, words: int, percent: int) -> DataFrame:
             sets = shingle_sets(some, words)
             nodes, sketches = zip(*map(_node, sets), strict=True)
             sketch = np.frombuffer(b"".join(sketches), np.int64).reshape(-1, 4)
-            lists = [signatures(s, classes).view(np.int64) for s in sets]
             yield pa.record_batch(
                 [rows.column("doc_id"), rows.column("key"), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array(nodes, pa.int64()), *(pa.array(sketch[:, k]) for k in range(4)),
-                 pa.array(lists, pa.list_(pa.int64()))],
-                ["doc_id", "key", "n", "node", *_SKETCH, "signatures"])
+                 pa.array(nodes, pa.int64()), *(pa.array(sketch[:, k]) for k in range(4))],
+                ["doc_id", "key", "n", "node", *_SKETCH])
+
+    def index(batches):
+        for _, some in chunks(batches):
+            sets = shingle_sets(some, words)
+            lists = [signatures(s, classes).view(np.int64) for s in sets]
+            nodes = np.repeat(np.array([_node(s)[0] for s in sets], np.int64), [len(x) for x in lists])
+            yield pa.record_batch([pa.array(nodes), pa.array(np.concatenate(lists))], ["node", "signature"])
 
     every = stored(docs.mapInArrow(
-        describe, f"doc_id {kind}, key long, n long, node long, {', '.join(f'{s} long' for s in _SKETCH)}, "
-                  "signatures array<long>"), "shingled")
+        describe, f"doc_id {kind}, key long, n long, node long, {', '.join(f'{s} long' for s in _SKETCH)}"),
+        "shingled")
     nodes = stored(every.where("n > 0").groupBy("node", "n", *_SKETCH).agg(
         F.min("doc_id").alias("doc_id"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first"))
         .withColumn("key", F.col("first.key")), "nodes")
-    lists = every.select("node", F.explode("signatures").alias("signature"))
+    # The lists' entries outnumber the documents by far: they are made anew rather than stored and read.
+    lists = docs.select("text").mapInArrow(index, "node long, signature long")
     known = components(_links(docs, nodes, lists, words, percent))
     # A component goes by the smallest id among its nodes.
     named = nodes.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -238,5 +246,13 @@ def one_of_each(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str
     content = F.coalesce(docs[text], F.lit(""))
     key = F.xxhash64(docs[doc_id], content)
     found = _membership(docs.select(docs[doc_id].alias("doc_id"), content.alias("text"), key.alias("key")), words, percent)
-    kept = found.where("key = first").select(F.col("key").alias("_key"))
-    return docs.withColumn("_key", key).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+    # Most documents stay, so the join goes by the few that don't or that are repeated.
+    special = stored(found.groupBy(F.col("key").alias("_key"), "first").agg(F.count("*").alias("rows"))
+                     .where("_key <> first or rows > 1"), "not-single")
+    repeated = special.where("_key = first").select("_key")
+    special = special.select("_key")
+    if special.count() <= BROADCAST_ROWS:
+        special, repeated = F.broadcast(special), F.broadcast(repeated)
+    keyed = docs.withColumn("_key", key)
+    once = keyed.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])
+    return keyed.join(special, "_key", "left_anti").unionByName(once).drop("_key")
