@@ -9,6 +9,7 @@ from ledgerline.operators.rollups import daily_from_hourly, fill, hourly_rollup
 
 PADS_DIMS = ["call_type", "termination_reason", "rate_plan_name", "subscription_type_name",
              "sgsn_address", "apn"]
+SMS_DIMS = PADS_DIMS[:3]
 PADS_SUMS = ["duration", "data_volume_sent", "data_volume_received", "used_quota", "charged_quota"]
 UNKNOWN = "UNKNOWN"
 
@@ -32,3 +33,9 @@ def data_usage_rollup_hour(pads: DataFrame) -> DataFrame:
 def data_usage_rollup_day(hourly: DataFrame, zone: str = "Europe/Oslo") -> DataFrame:
     return daily_from_hourly(hourly, PADS_DIMS, "pads_count", ["cost"], PADS_SUMS,
                              ["quota_unit"], zone=zone)
+
+
+def sms_rollup_hour(sms: DataFrame) -> DataFrame:
+    """Hourly SMS totals; redelivered records count once."""
+    dims = {name: column for name, column in usage_dims().items() if name in SMS_DIMS}
+    return hourly_rollup(dedupe_records(sms), F.col("start_time"), dims, "sms_count", ["cost"], [])

@@ -326,6 +326,10 @@ def data_usage_rollup_day(spark, d):
     return usage.data_usage_rollup_day(data_usage_rollup_hour(spark, d), ZONE)
 
 
+def sms_rollup_hour(spark, d):
+    return usage.sms_rollup_hour(_t(spark, d, "sms_records"))
+
+
 # -- export ---------------------------------------------------------------
 def claim_pending_slices(spark, d):
     """Claim the 25 newest pending slices per table, marking them SYNCING in

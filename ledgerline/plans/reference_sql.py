@@ -477,6 +477,13 @@ SELECT timezone('Europe/Oslo', date_trunc('day', timezone('Europe/Oslo', period_
 FROM hourly GROUP BY ALL
 """
 
+SMS_HOURLY_TOTALS = """
+SELECT date_trunc('hour', start_time) AS period_start, coalesce(call_type, -1) AS call_type,
+       coalesce(termination_reason, -1) AS termination_reason, coalesce(rate_plan_name, 'UNKNOWN') AS rate_plan_name,
+       count(*) AS sms_count, sum(cost::DECIMAL(38, 10))::DOUBLE AS cost
+FROM (SELECT DISTINCT ON (record_id) * FROM sms_records) GROUP BY ALL
+"""
+
 # -- export ---------------------------------------------------------------
 _PENDING = "(status IS NULL OR status = 'SYNCING')"
 

@@ -29,7 +29,7 @@ CASES = {
     "export_cell_counters": sql.EXPORTED_CELL_ROWS, "export_pads_records": sql.EXPORTED_PADS_ROWS,
     "slice_rows": sql.CELL_ROWS_PER_SLICE, "wide_counter_slice": sql.COUNTERS_AT_INSTANT,
     "table_range_scan": sql.CELL_ROWS_IN_RANGE, "query_scan": sql.CELL_DAY_TRAFFIC,
-    "binary_to_hex": sql.MESSAGE_HEX,
+    "binary_to_hex": sql.MESSAGE_HEX, "sms_rollup_hour": sql.SMS_HOURLY_TOTALS,
 }
 FAST_ON_ODD = [n for n in CASES if n not in ("idempotent_hourly_upsert", "export_cell_counters",
                                             "rollup_sink_upsert", "sparse_upsert")]
