@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import chat, contamination, language_model, near_vectors, packing, personal_data, set_join, token_files, toxicity, warc
+from ledgerline.llm import (
+    chat,
+    contamination,
+    language_model,
+    near_vectors,
+    packing,
+    personal_data,
+    set_join,
+    token_files,
+    toxicity,
+    warc,
+)
 from ledgerline.llm.folds import fold
 from ledgerline.llm.tokens import tokenizer_file
 from ledgerline.sources.tables import read_table
