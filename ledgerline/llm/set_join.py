@@ -13,10 +13,11 @@ threshold. The join skips work by two relations between sets:
   leader's answer: its component. Only members outside the leader's component
   are compared with the rest of the list.
 
-Equal sets are one node throughout, so copies cost nothing. A 256-bit parity
-sketch gives a lower bound of the difference of two sets and rules most pairs
-out inside the join; the others are compared shingle by shingle. All links
-between different sets count; none is left out.
+Equal sets are one node throughout, so copies cost nothing. A parity sketch
+gives a lower bound of the difference of two sets. One of 256 bits rules out
+most pairs of small sets inside the join, and one with a bit or more for each
+shingle those of large sets; the others are compared shingle by shingle. All
+links between different sets count; none is left out.
 
 Shingles are compared by 64-bit hashes, and sets by a 64-bit hash of all of
 theirs. Defined results: a null or empty text has an empty set and is linked
@@ -113,11 +114,28 @@ def signatures(shingles: np.ndarray, classes: Classes) -> np.ndarray:
     return np.concatenate(out) if out else shingles[:0]
 
 
-def _node(shingles: np.ndarray) -> tuple[int, bytes]:
-    """A hash of the whole set and its parity sketch."""
-    bits = np.bincount((shingles & np.uint64(255)).astype(np.int64), minlength=256) & 1
+def _node(shingles: np.ndarray) -> int:
+    """A hash of the whole set."""
     whole = mix(np.sum(mix(shingles + np.uint64(1)), dtype=np.uint64, keepdims=True) + np.uint64(len(shingles)))
-    return int(whole.view(np.int64)[0]), np.packbits(bits.astype(bool)).tobytes()
+    return int(whole.view(np.int64)[0])
+
+
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Parities of the numbers of shingles by their last bits, packed: a power of two, 256 or more, and one a shingle."""
+    size = 1 << max(8, (len(shingles) - 1).bit_length())
+    counts = np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size)
+    return np.packbits((counts & 1).astype(bool))
+
+
+def folded(sketch: np.ndarray, size: int) -> np.ndarray:
+    """The same set's sketch of fewer bytes."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, size), axis=0)
+
+
+def least_difference(a: np.ndarray, b: np.ndarray) -> int:
+    """How many shingles at least are in one of two sketched sets only."""
+    size = min(len(a), len(b))
+    return int(np.bitwise_count((folded(a, size) ^ folded(b, size)).view(np.uint64)).sum())
 
 
 def _alike(a: str, b: str, percent: int) -> Column:
@@ -128,6 +146,20 @@ def _alike(a: str, b: str, percent: int) -> Column:
     return sizes & (apart * (100 + percent) <= total * (100 - percent))
 
 
+def _near(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sketches allow the sets to be similar."""
+    def run(batches):
+        for batch in batches:
+            total = (batch.column("na").to_numpy() + batch.column("nb").to_numpy()) * (100 - percent)
+            apart = [least_difference(np.frombuffer(x.as_buffer(), np.uint8), np.frombuffer(y.as_buffer(), np.uint8))
+                     for x, y in zip(batch.column("x"), batch.column("y"), strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(np.array(apart, np.int64) * (100 + percent) <= total))
+
+    return (pairs.join(nodes.select(F.col("node").alias("a"), F.col("n").alias("na"), F.col("sketch").alias("x")), "a")
+            .join(nodes.select(F.col("node").alias("b"), F.col("n").alias("nb"), F.col("sketch").alias("y")), "b")
+            .mapInArrow(run, "a long, b long"))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar."""
     common = F.size(F.array_intersect("x", "y"))
@@ -157,6 +189,7 @@ def _links(docs: DataFrame, nodes: DataFrame, lists: DataFrame, words: int, perc
     first = with_facts(shared.where("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b"))
                        .distinct()).where(_alike("fa", "fb", percent)).select("a", "b")
     first = stored(first, "pairs")
+    near = stored(_near(first, nodes, percent), "near-pairs")
 
     def sets_of(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("key")
@@ -164,14 +197,14 @@ def _links(docs: DataFrame, nodes: DataFrame, lists: DataFrame, words: int, perc
         def run(batches):
             for _, some in chunks(batches):
                 sets = shingle_sets(some, words)
-                yield pa.record_batch([pa.array([_node(s)[0] for s in sets], pa.int64()),
+                yield pa.record_batch([pa.array([_node(s) for s in sets], pa.int64()),
                                        pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
                                       ["node", "shingles"])
 
         chosen = docs.join(wanted, "key", "left_semi").select("text")
         return stored(chosen.mapInArrow(run, "node long, shingles array<long>"), "sets").dropDuplicates(["node"])
 
-    links = stored(_verified(first, sets_of(first), percent), "links")
+    links = stored(_verified(near, sets_of(near), percent), "links")
     known = components(links)
     members = (shared.join(known, "node", "left")
                .select("signature", "node", "leader", F.coalesce("component", "node").alias("component")))
@@ -185,8 +218,9 @@ def _links(docs: DataFrame, nodes: DataFrame, lists: DataFrame, words: int, perc
     rest = (left.join(right, "signature").where("ca <> cb and (not outside or a < b)")
             .where(_alike("fa", "fb", percent)).select("a", "b").distinct())
     # The leader's pairs have been compared already.
-    rest = stored(rest.join(first.unionByName(first.select(F.col("b").alias("a"), F.col("a").alias("b"))),
-                            ["a", "b"], "left_anti"), "pairs")
+    rest = rest.join(first.unionByName(first.select(F.col("b").alias("a"), F.col("a").alias("b"))), ["a", "b"],
+                     "left_anti")
+    rest = stored(_near(rest, nodes, percent), "pairs")
     if rest.isEmpty():
         return links
     return links.unionByName(_verified(rest, sets_of(rest), percent))
@@ -199,24 +233,26 @@ def _membership(docs: DataFrame, words: int, percent: int) -> DataFrame:
     def describe(batches):
         for rows, some in chunks(batches):
             sets = shingle_sets(some, words)
-            nodes, sketches = zip(*map(_node, sets), strict=True)
-            sketch = np.frombuffer(b"".join(sketches), np.int64).reshape(-1, 4)
+            sketches = [parity_sketch(s) for s in sets]
+            short = np.stack([folded(s, 32) for s in sketches]).view(np.int64)
             yield pa.record_batch(
                 [rows.column("doc_id"), rows.column("key"), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array(nodes, pa.int64()), *(pa.array(sketch[:, k]) for k in range(4))],
-                ["doc_id", "key", "n", "node", *_SKETCH])
+                 pa.array([_node(s) for s in sets], pa.int64()), *(pa.array(short[:, k]) for k in range(4)),
+                 pa.array([s.tobytes() for s in sketches], pa.binary())],
+                ["doc_id", "key", "n", "node", *_SKETCH, "sketch"])
 
     def index(batches):
         for _, some in chunks(batches):
             sets = shingle_sets(some, words)
             lists = [signatures(s, classes).view(np.int64) for s in sets]
-            nodes = np.repeat(np.array([_node(s)[0] for s in sets], np.int64), [len(x) for x in lists])
+            nodes = np.repeat(np.array([_node(s) for s in sets], np.int64), [len(x) for x in lists])
             yield pa.record_batch([pa.array(nodes), pa.array(np.concatenate(lists))], ["node", "signature"])
 
     every = stored(docs.mapInArrow(
-        describe, f"doc_id {kind}, key long, n long, node long, {', '.join(f'{s} long' for s in _SKETCH)}"),
+        describe, f"doc_id {kind}, key long, n long, node long, {', '.join(f'{s} long' for s in _SKETCH)}, "
+                  "sketch binary"),
         "shingled")
-    nodes = stored(every.where("n > 0").groupBy("node", "n", *_SKETCH).agg(
+    nodes = stored(every.where("n > 0").groupBy("node", "n", *_SKETCH, "sketch").agg(
         F.min("doc_id").alias("doc_id"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first"))
         .withColumn("key", F.col("first.key")), "nodes")
     # The lists' entries outnumber the documents by far: they are made anew rather than stored and read.

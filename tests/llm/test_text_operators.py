@@ -59,6 +59,16 @@ def test_similar_sets_match_all_pairs(spark, size, percent):
     assert len(set(want)) < len(texts) - 30
 
 
+def test_sketches_never_overstate_a_difference():
+    rng = np.random.default_rng(3)
+    for n, more in [(0, 5), (40, 3), (250, 20), (1000, 60), (5000, 2)]:
+        shared, own = (rng.integers(0, 1 << 63, k).astype(np.uint64) for k in (n, more))
+        a, b = set_join.parity_sketch(shared), set_join.parity_sketch(np.append(shared, own))
+        assert 0 < set_join.least_difference(a, b) <= more
+    other = set_join.parity_sketch(rng.integers(0, 1 << 63, 5000).astype(np.uint64))
+    assert set_join.least_difference(b, other) > 3000  # of about 10,000
+
+
 def test_one_of_each_keeps_columns_and_clean_rows(spark):
     r = rng(2)
     base = random_text(r, 200)
