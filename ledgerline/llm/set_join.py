@@ -41,6 +41,8 @@ from ledgerline.llm.text import chunks, codes, hashes, mix, words
 
 #: Rows of 8 bytes up to which a list of documents goes to every task instead of being joined by shuffle.
 BROADCAST_ROWS = 1_000_000
+#: Text that a task takes apart at a time; several times as much memory is in use meanwhile.
+CHUNK_BYTES = 1_000_000
 _SKETCH = ["s0", "s1", "s2", "s3"]
 
 
@@ -195,7 +197,7 @@ def _links(docs: DataFrame, nodes: DataFrame, lists: DataFrame, words: int, perc
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("key")
 
         def run(batches):
-            for _, some in chunks(batches):
+            for _, some in chunks(batches, max_bytes=CHUNK_BYTES):
                 sets = shingle_sets(some, words)
                 yield pa.record_batch([pa.array([_node(s) for s in sets], pa.int64()),
                                        pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
@@ -231,7 +233,7 @@ def _membership(docs: DataFrame, words: int, percent: int) -> DataFrame:
     kind, classes = docs.schema["doc_id"].dataType.simpleString(), Classes(percent)
 
     def describe(batches):
-        for rows, some in chunks(batches):
+        for rows, some in chunks(batches, max_bytes=CHUNK_BYTES):
             sets = shingle_sets(some, words)
             sketches = [parity_sketch(s) for s in sets]
             short = np.stack([folded(s, 32) for s in sketches]).view(np.int64)
@@ -242,7 +244,7 @@ def _membership(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 ["doc_id", "key", "n", "node", *_SKETCH, "sketch"])
 
     def index(batches):
-        for _, some in chunks(batches):
+        for _, some in chunks(batches, max_bytes=CHUNK_BYTES):
             sets = shingle_sets(some, words)
             lists = [signatures(s, classes).view(np.int64) for s in sets]
             nodes = np.repeat(np.array([_node(s) for s in sets], np.int64), [len(x) for x in lists])

@@ -41,13 +41,14 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
     for batch in batches:
         if not batch.num_rows:
             continue
-        texts = pc.fill_null(batch.column(column).cast(pa.large_string()), "")
-        ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0)
+        ends = np.cumsum(sizes.to_numpy(zero_copy_only=False), dtype=np.int64)
         at = 0
         while at < len(ends):
             before = ends[at - 1] if at else 0
             to = max(at + 1, int(np.searchsorted(ends, before + max_bytes, "right")))
-            yield batch.slice(at, to - at), texts.slice(at, to - at)
+            rows = batch.slice(at, to - at)
+            yield rows, pc.fill_null(rows.column(column).cast(pa.large_string()), "")
             at = to
 
 
