@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import (calls, changelog, colours, customers, enrich, envelopes,
+from ledgerline.operators import (calls, cells, changelog, colours, customers, enrich, envelopes,
                                   export, logs, nested, posts, rollup_topics, transactions,
                                   usage, words)
 from ledgerline.operators.upsert import KeyedTable
@@ -330,6 +330,10 @@ def sms_rollup_hour(spark, d):
     return usage.sms_rollup_hour(_t(spark, d, "sms_records"))
 
 
+def cell_kpi_day(spark, d):
+    return cells.cell_quality_day(_t(spark, d, "cell_counters"), ZONE)
+
+
 # -- export ---------------------------------------------------------------
 def claim_pending_slices(spark, d):
     """Claim the 25 newest pending slices per table, marking them SYNCING in

@@ -484,6 +484,23 @@ SELECT date_trunc('hour', start_time) AS period_start, coalesce(call_type, -1) A
 FROM (SELECT DISTINCT ON (record_id) * FROM sms_records) GROUP BY ALL
 """
 
+CELL_DAILY_QUALITY = """
+WITH hours AS (
+  SELECT cell_id, mts, max(rrc_conn_attempts) AS ra, max(rrc_conn_success) AS rs, max(erab_setup_attempts) AS ea,
+         max(erab_setup_success) AS es, max(erab_drops_abnormal) AS da, max(erab_drops_normal) AS dn,
+         max(ho_out_attempts) AS ha, max(ho_out_success) AS hs, max(dl_volume_kb) AS dl
+  FROM cell_counters WHERE mts IS NOT NULL GROUP BY ALL)
+SELECT timezone('Europe/Oslo', date_trunc('day', timezone('Europe/Oslo', mts))) AS day_start, cell_id,
+       count(*)::BIGINT AS hours,
+       sum(rs) FILTER (ra IS NOT NULL) / nullif(sum(ra) FILTER (rs IS NOT NULL), 0)::DOUBLE AS rrc_success_rate,
+       sum(es) FILTER (ea IS NOT NULL) / nullif(sum(ea) FILTER (es IS NOT NULL), 0)::DOUBLE AS erab_success_rate,
+       sum(da) FILTER (dn IS NOT NULL) / nullif(sum(da + dn), 0)::DOUBLE AS erab_drop_rate,
+       sum(hs) FILTER (ha IS NOT NULL) / nullif(sum(ha) FILTER (hs IS NOT NULL), 0)::DOUBLE AS handover_success_rate,
+       sum(dl)::BIGINT AS dl_volume_kb,
+       first(mts ORDER BY dl DESC, mts) FILTER (dl IS NOT NULL) AS busy_hour
+FROM hours GROUP BY ALL
+"""
+
 # -- export ---------------------------------------------------------------
 _PENDING = "(status IS NULL OR status = 'SYNCING')"
 
