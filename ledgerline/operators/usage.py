@@ -39,3 +39,7 @@ def sms_rollup_hour(sms: DataFrame) -> DataFrame:
     """Hourly SMS totals; redelivered records count once."""
     dims = {name: column for name, column in usage_dims().items() if name in SMS_DIMS}
     return hourly_rollup(dedupe_records(sms), F.col("start_time"), dims, "sms_count", ["cost"], [])
+
+
+def sms_rollup_day(hourly: DataFrame, zone: str = "Europe/Oslo") -> DataFrame:
+    return daily_from_hourly(hourly, SMS_DIMS, "sms_count", ["cost"], [], zone=zone)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import (calls, cells, changelog, colours, customers, enrich, envelopes,
                                   export, logs, nested, posts, rollup_topics, transactions,
-                                  usage, words)
+                                  usage, usage_tables, words)
 from ledgerline.operators.upsert import KeyedTable
 from ledgerline.session import new_work_dir
 from ledgerline.sources import logs as log_sources
@@ -330,6 +330,17 @@ def sms_rollup_hour(spark, d):
     return usage.sms_rollup_hour(_t(spark, d, "sms_records"))
 
 
+def refresh_usage_tables(spark, d):
+    """The six hourly and daily usage tables, filled from all raw records."""
+    return usage_tables.all_rows(usage_tables.refresh(
+        spark, new_work_dir(spark, "usage-tables"), _lines(spark, d), _t(spark, d, "sms_records"),
+        _t(spark, d, "pads_records"), ZONE))
+
+
+def subscriber_usage_month(spark, d):
+    return usage_tables.subscriber_month(_lines(spark, d), _t(spark, d, "sms_records"), _t(spark, d, "pads_records"), ZONE)
+
+
 def cell_kpi_day(spark, d):
     return cells.cell_quality_day(_t(spark, d, "cell_counters"), ZONE)
 

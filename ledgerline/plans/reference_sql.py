@@ -484,6 +484,53 @@ SELECT date_trunc('hour', start_time) AS period_start, coalesce(call_type, -1) A
 FROM (SELECT DISTINCT ON (record_id) * FROM sms_records) GROUP BY ALL
 """
 
+_SMS_DAILY_TOTALS = f"""
+SELECT timezone('Europe/Oslo', date_trunc('day', timezone('Europe/Oslo', period_start))) AS period_start,
+       call_type, termination_reason, rate_plan_name, sum(sms_count)::BIGINT AS sms_count,
+       sum(cost::DECIMAL(38, 10))::DOUBLE AS cost
+FROM ({SMS_HOURLY_TOTALS}) GROUP BY ALL
+"""
+
+
+def _usage_table(name: str, count: str, rows: str) -> str:
+    return f"""SELECT 'BILLING.{name}' AS table_name, {count} AS record_count,
+      * EXCLUDE ({count}) REPLACE (call_type::VARCHAR AS call_type, termination_reason::VARCHAR AS termination_reason)
+    FROM ({rows})"""
+
+
+USAGE_TABLES = f"""
+SELECT table_name, period_start, call_type, termination_reason, rate_plan_name, subscription_type_name, sgsn_address,
+       apn, record_count, cost, duration, data_volume_sent, data_volume_received, used_quota, charged_quota, quota_unit
+FROM ({" UNION ALL BY NAME ".join([
+    _usage_table("CALL_RECORD_HOUR", "call_count", CALL_HOURLY_TOTALS),
+    _usage_table("CALL_RECORD_DAY", "call_count", CALL_DAILY_TOTALS),
+    _usage_table("SMS_RECORD_HOUR", "sms_count", SMS_HOURLY_TOTALS),
+    _usage_table("SMS_RECORD_DAY", "sms_count", _SMS_DAILY_TOTALS),
+    _usage_table("PADS_RECORD_HOUR", "pads_count", DATA_USAGE_HOURLY_TOTALS),
+    _usage_table("PADS_RECORD_DAY", "pads_count", DATA_USAGE_DAILY_TOTALS)])})
+"""
+
+SUBSCRIBER_MONTHS = f"""
+WITH {_HOURLY}, used AS (
+  SELECT subscriptionnum AS subscription_num, timezone('UTC', start_naive) AS start_time, cost::DECIMAL(38, 10) AS cost,
+         1 AS call, cost::DECIMAL(38, 10) AS call_cost, duration AS seconds
+  FROM started WHERE start_naive IS NOT NULL AND subscriptionnum IS NOT NULL
+  UNION ALL BY NAME
+  SELECT subscription_num, start_time, cost::DECIMAL(38, 10) AS cost, 1 AS sms, cost::DECIMAL(38, 10) AS sms_cost
+  FROM (SELECT DISTINCT ON (record_id) * FROM sms_records)
+  UNION ALL BY NAME
+  SELECT subscription_num, start_time, cost::DECIMAL(38, 10) AS cost, 1 AS session, cost::DECIMAL(38, 10) AS data_cost,
+         coalesce(data_volume_sent, 0) + coalesce(data_volume_received, 0) AS bytes
+  FROM (SELECT DISTINCT ON (record_id) * FROM pads_records))
+SELECT subscription_num, date_trunc('month', timezone('Europe/Oslo', start_time))::DATE AS month,
+       count(call) AS calls, coalesce(sum(seconds), 0)::BIGINT AS call_seconds,
+       coalesce(sum(call_cost), 0)::DOUBLE AS call_cost, count(sms) AS sms_count,
+       coalesce(sum(sms_cost), 0)::DOUBLE AS sms_cost, count(session) AS data_sessions,
+       coalesce(sum(bytes), 0)::BIGINT AS data_bytes, coalesce(sum(data_cost), 0)::DOUBLE AS data_cost,
+       coalesce(sum(cost), 0)::DOUBLE AS total_cost
+FROM used GROUP BY ALL
+"""
+
 CELL_DAILY_QUALITY = """
 WITH hours AS (
   SELECT cell_id, mts, max(rrc_conn_attempts) AS ra, max(rrc_conn_success) AS rs, max(erab_setup_attempts) AS ea,

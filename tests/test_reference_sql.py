@@ -30,7 +30,8 @@ CASES = {
     "slice_rows": sql.CELL_ROWS_PER_SLICE, "wide_counter_slice": sql.COUNTERS_AT_INSTANT,
     "table_range_scan": sql.CELL_ROWS_IN_RANGE, "query_scan": sql.CELL_DAY_TRAFFIC,
     "binary_to_hex": sql.MESSAGE_HEX, "sms_rollup_hour": sql.SMS_HOURLY_TOTALS,
-    "cell_kpi_day": sql.CELL_DAILY_QUALITY,
+    "cell_kpi_day": sql.CELL_DAILY_QUALITY, "refresh_usage_tables": sql.USAGE_TABLES,
+    "subscriber_usage_month": sql.SUBSCRIBER_MONTHS,
 }
 FAST_ON_ODD = [n for n in CASES if n not in ("idempotent_hourly_upsert", "export_cell_counters",
                                             "rollup_sink_upsert", "sparse_upsert")]
