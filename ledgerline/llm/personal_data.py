@@ -36,8 +36,12 @@ PATTERNS = {
 }
 _OCTET = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
-#: Words with a digit or an at sign, joined with following ones that have a digit.
-_IDENTIFIER = r"(?:(?<!\S)|\G)[^\s0-9@]*+[0-9@]\S*+(?:\x20[^\s0-9]*+[0-9]\S*+)*+"
+#: Words with a digit or an at sign, joined with following ones that start with a digit, up to a mark that ends a clause.
+_IDENTIFIER = r"(?:(?<!\S)|\G)[^\s0-9@]*+[0-9@]\S*+(?:(?<![.,;:!?])\x20[^\s0-9\p{L}]*+[0-9]\S*+)*+"
+#: Such words in two parts: marks and prefixes like "tel:", then the identifier, without what follows it.
+_PARTS = (r"(?s)^((?:[^\p{L}\p{N}@]*+(?:\p{L}++(?:\.?[:=#]++|\.(?=[+(]?[0-9][^@]*+$)))++)?+[^\p{L}\p{N}@]*?)"
+          r"(?=[\p{L}\p{N}@]|\+\(?[0-9]|\(\+?[0-9]++\).*[0-9])"
+          r"(.*[0-9@][\p{L}\p{N}._%+-]*(?<=[\p{L}\p{N}@]))")
 #: What an identifier found by its context must look like.
 _LOOKS_LIKE = {
     "email": r"^\S+@\S+$",
@@ -102,8 +106,12 @@ def base_spans(text: Column) -> Column:
 
 def _identifiers(text: Column) -> Column:
     """Identifiers with the words around them."""
+    def part(s: Column, number: int) -> Column:
+        return F.regexp_extract(s.value, _PARTS, number)
+
     found = F.transform(_matches(text, _IDENTIFIER), lambda s: F.struct(
-        s.start.alias("start"), s.end.alias("end"), s.value.alias("value"),
+        (s.start + F.length(part(s, 1))).alias("start"),
+        (s.start + F.length(part(s, 1)) + F.length(part(s, 2))).alias("end"), part(s, 2).alias("value"),
         F.lower(F.regexp_extract(F.substring(s.before, -200, 200), r"((?:\S+\s+)?\S+)\s*$", 1)).alias("before"),
         F.lower(F.regexp_extract(F.substring(s.after, 1, 200), r"^\s*(\S+)", 1)).alias("after")))
     return F.when(text.rlike("[0-9@]"), found)

@@ -151,6 +151,24 @@ def test_contexts_reveal_identifiers_and_masks_cover_them(spark):
     assert personal_data.find(docs.limit(0)).count() == 0
 
 
+def test_marks_and_prefixes_do_not_hide_identifiers(spark):
+    # Made-up numbers and addresses; the context is taught by numbers with a country code.
+    taught = [f"w{i} please call me at +1 212 555 {1000 + i} w{i}" for i in range(12)]
+    taught += [f"w{i} the host is 10.0.0.{i} w{i}" for i in range(12)]
+    cases = {"call me at 555 123 4567, thanks": "call me at [PHONE], thanks",
+             "call me at (tel:555-123-4568)": "call me at (tel:[PHONE])",
+             "call me at Tel.:555-123-4569!": "call me at Tel.:[PHONE]!",
+             "call me at (555) 123-4570.": "call me at [PHONE].",
+             "call me at \"555 123 4571\"; 20 of us": "call me at \"[PHONE]\"; 20 of us",
+             "call me at 555-123-4572,thanks": "call me at [PHONE],thanks",
+             "call me at 555 123 4573. 12 came": "call me at [PHONE]. 12 came",
+             "the host is 10-0-0-77, ok": "the host is [IP], ok",
+             "call me at sku5551234574, ok": "call me at sku5551234574, ok",
+             "version 555 123 4575, ok": "version 555 123 4575, ok", "call me at @, (@) +": "call me at @, (@) +"}
+    masked = {x.doc_id: x.text for x in personal_data.masked(documents(spark, taught + list(cases))).collect()}
+    assert [masked[len(taught) + i] for i in range(len(cases))] == list(cases.values())
+
+
 def test_toxicity_on_held_out_texts(spark):
     r = rng(4)
     rude = ["blockhead", "nitwit", "dunderhead"]  # stand-ins for insults
