@@ -4,9 +4,10 @@ A neighbour graph starts from vectors that are close in the order of random
 projections. Each round then compares the neighbours of each vector with each
 other, as neighbours of neighbours are likely neighbours, and keeps each
 vector's best. A list full of links (pairs at or above the threshold) is
-saturated and may double each round. An audit compares a fixed number of
-vectors with all others; while too few of their true links lie within one
-component, more rounds follow with new projections.
+saturated and may double each round. An audit compares vectors with all others
+until it has seen enough that have links. Each of them counts alike, however
+many links it has; while too large a share of their true links is missing, more
+rounds follow with new projections.
 
 Links are then counted within each component in blocks of bounded size, and
 only counts leave the tasks. Equal vectors are one node throughout, so copies
@@ -34,7 +35,9 @@ NEIGHBOURS = 10
 PROJECTIONS = 6
 ROUNDS = 2       # before each audit
 MOST_AUDITS = 5
-AUDITED = 256    # vectors, picked by a hash of their ids
+AUDITED = 1024   # vectors in an audit's first draw, picked by a hash; each further draw triples all before it
+MOST_AUDITED = 16_384
+LINKED = 200     # vectors with links that an audit must see, unless it has drawn all vectors
 LEAST_RECALL = 0.98
 _NEAR = 8        # places in a projection's order that are compared
 _BLOCK = 512     # vectors of a component that are compared with as many others at once
@@ -131,29 +134,63 @@ def _joined(lists: DataFrame, vectors: DataFrame) -> DataFrame:
     return rows.mapInArrow(compare, "node long, other long, cosine double")
 
 
-def _recall(vectors: DataFrame, known: DataFrame, threshold: float) -> float:
-    """The share of the audited vectors' true links that lie within a component."""
-    placed = vectors.join(known, "node", "left").select(
-        "node", "label", "size", "vector", F.coalesce("component", "node").alias("component"))
-    asked = placed.orderBy(F.xxhash64("node"), "node").limit(AUDITED).toArrow()
-    groups = [(key, rows["node"].to_numpy(), rows["component"].to_numpy(), _unit(rows["vector"].combine_chunks()))
-              for key in set(zip(asked["label"].to_pylist(), asked["size"].to_pylist(), strict=True))
-              for rows in [asked.filter(pa.array([k == key for k in zip(
-                  asked["label"].to_pylist(), asked["size"].to_pylist(), strict=True)]))]]
+def _rows_by_kind(table: pa.RecordBatch | pa.Table) -> dict[tuple, np.ndarray]:
+    """The places of the rows of each label and length."""
+    places: dict[tuple, list[int]] = {}
+    for i, key in enumerate(zip(table["label"].to_pylist(), table["size"].to_pylist(), strict=True)):
+        places.setdefault(key, []).append(i)
+    return {key: np.array(rows) for key, rows in places.items()}
+
+
+def _shares(placed: DataFrame, asked: pa.Table, threshold: float) -> list[float]:
+    """For each asked vector that has links, the share of them within its component."""
+    groups = {key: (rows, asked["node"].to_numpy()[rows], asked["component"].to_numpy()[rows],
+                    _unit(asked["vector"].take(rows).combine_chunks()))
+              for key, rows in _rows_by_kind(asked).items()}
+    count = len(asked)
 
     def compare(batches):
+        links, found = np.zeros(count, np.int64), np.zeros(count, np.int64)
         for batch in batches:
-            keys = list(zip(batch.column("label").to_pylist(), batch.column("size").to_pylist(), strict=True))
-            for key, nodes, own, x in groups:
-                rows = batch.filter(pa.array([k == key for k in keys]))
-                if rows.num_rows:
-                    link = x @ _unit(rows.column("vector")).T >= threshold
-                    link &= nodes[:, None] != rows.column("node").to_numpy()
-                    found = link & (own[:, None] == rows.column("component").to_numpy())
-                    yield pa.record_batch([[int(link.sum())], [int(found.sum())]], ["links", "found"])
-
-    sums = placed.mapInArrow(compare, "links long, found long").agg(F.sum("links"), F.sum("found")).first()
-    return sums[1] / sums[0] if sums[0] else 1.0
+            for key, rows in _rows_by_kind(batch).items():
+                if key not in groups:
+                    continue
+                at, nodes, own, x = groups[key]
+                some = batch.take(pa.array(rows))
+                y, others, theirs = _unit(some["vector"]), some["node"].to_numpy(), some["component"].to_numpy()
+                for k in range(0, len(at), _BLOCK):
+                    part = slice(k, k + _BLOCK)
+                    a, b = np.nonzero(x[part] @ y.T >= threshold)
+                    other = nodes[part][a] != others[b]
+                    a, b = a[other], b[other]
+                    links[at[part]] += np.bincount(a, minlength=len(at[part]))
+                    found[at[part]] += np.bincount(a[own[part][a] == theirs[b]], minlength=len(at[part]))
+        seen = np.flatnonzero(links)
+        yield pa.record_batch([pa.array(seen), pa.array(links[seen]), pa.array(found[seen])], ["at", "links", "found"])
+
+    sums = placed.mapInArrow(compare, "at long, links long, found long").groupBy("at").agg(
+        F.sum("links").alias("links"), F.sum("found").alias("found"))
+    return [row["found"] / row["links"] for row in sums.collect()]
+
+
+def _recall(vectors: DataFrame, known: DataFrame, threshold: float) -> float:
+    """The share of a vector's true links that lie within its component, averaged over audited vectors with links.
+
+    It is 0 if too few of them were seen to tell.
+    """
+    placed = vectors.join(known, "node", "left").select(
+        "node", "label", "size", "vector", F.coalesce("component", "node").alias("component"))
+    shares: list[float] = []
+    drawn, wanted = 0, AUDITED
+    while drawn < MOST_AUDITED:
+        asked = placed.orderBy(F.xxhash64("node"), "node").offset(drawn).limit(wanted).toArrow()
+        if len(asked):
+            shares += _shares(placed, asked, threshold)
+        if len(shares) >= LINKED or len(asked) < wanted:
+            return float(np.mean(shares)) if shares else 1.0
+        drawn += wanted
+        wanted = 3 * drawn
+    return 0.0
 
 
 def _counted(members: DataFrame, threshold: float) -> DataFrame:

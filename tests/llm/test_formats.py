@@ -168,3 +168,17 @@ def test_near_vectors_match_brute_force(spark):
     right = sum((got[i].n_links, got[i].component_id) == (len(links[i]), find(i)) for i in range(len(rows)))
     assert len(got) == len(rows) and right >= 0.97 * len(rows)
     assert near_vectors.near_duplicates(table.limit(0)).count() == 0
+
+
+def test_a_large_group_does_not_hide_lost_pairs(spark):
+    r = np.random.default_rng(5)
+    x = r.standard_normal((2400, 32))
+    x[:300] = x[0] + 0.01 * r.standard_normal((300, 32))
+    x[300:400] = x[400:500] + 0.01 * r.standard_normal((100, 32))
+    vectors = spark.createDataFrame([(i, 0, 32, row.tolist()) for i, row in enumerate(x)],
+                                    "node long, label int, size int, vector array<double>")
+    group = spark.createDataFrame([(i, 0) for i in range(300)], "node long, component long")
+    assert near_vectors._recall(vectors, group, 0.98) == pytest.approx(0.6, abs=0.1)
+    # Only pairs are left, none of them within a component.
+    few = spark.createDataFrame([(300, 300)], "node long, component long")
+    assert near_vectors._recall(vectors.where("node >= 300"), few, 0.98) == 0
