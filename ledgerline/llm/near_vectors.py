@@ -1,13 +1,14 @@
 """Near-duplicate embeddings by NN-descent, as DataFrame jobs.
 
 A neighbour graph starts from vectors that are close in the order of random
-projections. Each round then compares the neighbours of each vector with each
+projections, within cells whose number grows with the vectors. Each round then compares the neighbours of each vector with each
 other, as neighbours of neighbours are likely neighbours, and keeps each
 vector's best. A list full of links (pairs at or above the threshold) is
 saturated and may double each round. An audit compares vectors with all others
 until it has seen enough that have links. Each of them counts alike, however
 many links it has; while too large a share of their true links is missing, more
-rounds follow with new projections.
+rounds follow with new projections. If no audit passes, all vectors of a label
+are compared in blocks, which takes time with the square of their number.
 
 Links are then counted within each component in blocks of bounded size, and
 only counts leave the tasks. Equal vectors are one node throughout, so copies
@@ -25,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.files import stored
@@ -39,8 +40,10 @@ AUDITED = 1024   # vectors in an audit's first draw, picked by a hash; each furt
 MOST_AUDITED = 16_384
 LINKED = 200     # vectors with links that an audit must see, unless it has drawn all vectors
 LEAST_RECALL = 0.98
+_CELL = 64       # vectors of a label in a cell of a projection, on average at most
 _NEAR = 8        # places in a projection's order that are compared
 _BLOCK = 512     # vectors of a component that are compared with as many others at once
+_WIDE = 2048     # the same for vectors of a label
 
 
 def _unit(column: pa.Array) -> np.ndarray:
@@ -76,16 +79,25 @@ def _pairs(a: np.ndarray, b: np.ndarray, cosine: np.ndarray) -> pa.RecordBatch:
                             pa.array(np.concatenate([cosine, cosine]))], ["node", "other", "cosine"])
 
 
+def _per_kind(vectors: DataFrame, name: str, number: Column) -> DataFrame:
+    """The vectors with a number made from the count n of vectors of their label and length; 0 for up to _CELL."""
+    counts = vectors.groupBy("label", "size").agg(F.count("*").alias("n")).where(F.col("n") > _CELL)
+    return vectors.join(F.broadcast(counts.select("label", "size", number.cast("int").alias(name))),
+                        ["label", "size"], "left").withColumn(name, F.coalesce(name, F.lit(0)))
+
+
 def _projected(vectors: DataFrame, seed: int) -> DataFrame:
     """Pairs of vectors that are close in the order of random projections."""
     def project(batches):
         for batch in batches:
             for size in set(batch.column("size").to_pylist()):
                 rows = batch.filter(pa.array(batch.column("size").to_numpy() == size))
-                x, rng = _unit(rows.column("vector")), np.random.default_rng([seed, size])
+                x, bits = _unit(rows.column("vector")), rows.column("bits").to_numpy().astype(np.int64)
+                rows, most = rows.select(["node", "label", "size", "vector"]), int(bits.max())
                 for turn in range(PROJECTIONS):
-                    y = x @ rng.standard_normal((size, 9))
-                    code = (y[:, 1:] > 0) @ (1 << np.arange(8))
+                    # Row by row, so that the first directions are the same for any number of them.
+                    y = x @ np.random.default_rng([seed, size, turn]).standard_normal((1 + most, size)).T
+                    code = (y[:, 1:] > 0) @ (1 << np.arange(most)) & ((1 << bits) - 1)
                     yield pa.record_batch([*rows.columns, pa.array(np.full(len(x), turn)), pa.array(code),
                                            pa.array(y[:, 0])], [*rows.schema.names, "turn", "code", "place"])
 
@@ -99,7 +111,8 @@ def _projected(vectors: DataFrame, seed: int) -> DataFrame:
     kind = vectors.schema["vector"].dataType.simpleString()
     label = vectors.schema["label"].dataType.simpleString()
     order = ["label", "size", "turn", "code", "place"]
-    placed = stored(vectors.select("node", "label", "size", "vector").mapInArrow(
+    celled = _per_kind(vectors, "bits", F.ceil(F.log2(F.col("n") / _CELL)))
+    placed = stored(celled.select("node", "label", "size", "vector", "bits").mapInArrow(
         project, f"node long, label {label}, size int, vector {kind}, turn long, code long, place double"), "projected")
     return placed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
         compare, "node long, other long, cosine double")
@@ -193,6 +206,29 @@ def _recall(vectors: DataFrame, known: DataFrame, threshold: float) -> float:
     return 0.0
 
 
+def _missed(vectors: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
+    """All pairs of components (a, b) with a link between them, by comparing all vectors of a label."""
+    placed = _per_kind(vectors, "last", F.floor((F.col("n") - 1) / _WIDE)).join(known, "node", "left")
+    own = F.pmod(F.xxhash64("node"), F.col("last") + 1).cast("int")
+    spread = (placed.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("last"))))
+              .select("label", "size", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "own",
+                      F.coalesce("component", "node").alias("component"), "vector")
+              .repartition("label", "size", "a", "b").sortWithinPartitions("label", "size", "a", "b"))
+
+    def compare(batches):
+        for rows in _groups(batches, ["label", "size", "a", "b"]):
+            x, own = _unit(rows["vector"].combine_chunks()), rows["own"].to_numpy()
+            component = rows["component"].to_numpy()
+            left, right = np.flatnonzero(own == rows["a"][0].as_py()), np.flatnonzero(own == rows["b"][0].as_py())
+            for k in range(0, len(left), _BLOCK):
+                some = left[k:k + _BLOCK]
+                i, j = np.nonzero((x[some] @ x[right].T >= threshold) & (component[some][:, None] != component[right]))
+                pairs = np.unique(np.stack([component[some[i]], component[right[j]]]), axis=1)
+                yield pa.record_batch([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+
+    return spread.mapInArrow(compare, "a long, b long").distinct()
+
+
 def _counted(members: DataFrame, threshold: float) -> DataFrame:
     """Each node's links within its component: node and n, which counts equal vectors of others."""
     sizes = members.groupBy("component").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"))
@@ -245,6 +281,8 @@ def near_duplicates(rows: DataFrame, threshold: float = 0.98, vec_id: str = "vec
         known = components(links)
         if _recall(vectors, known, threshold) >= LEAST_RECALL:
             break
+    else:
+        known = components(links.unionByName(_missed(vectors, known, threshold)))
     members = stored(vectors.join(known, "node"), "members")
     facts = (vectors.select("node", "first", "copies").join(known, "node", "left")
              .join(_counted(members, threshold), "node", "left")

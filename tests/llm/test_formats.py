@@ -7,6 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 
 from ledgerline.llm import chat, near_vectors, packing, token_files, warc
 from tests.llm.helpers import ODD_TEXTS, documents, random_text, rng, tokenizer
@@ -182,3 +183,24 @@ def test_a_large_group_does_not_hide_lost_pairs(spark):
     # Only pairs are left, none of them within a component.
     few = spark.createDataFrame([(300, 300)], "node long, component long")
     assert near_vectors._recall(vectors.where("node >= 300"), few, 0.98) == 0
+
+
+def test_links_that_the_search_cannot_find_are_found_in_blocks(spark, monkeypatch):
+    for name, value in {"PROJECTIONS": 1, "_NEAR": 1, "MOST_AUDITS": 1, "_WIDE": 500}.items():
+        monkeypatch.setattr(near_vectors, name, value)
+    r = np.random.default_rng(6)
+    x = r.standard_normal((1500, 32))
+    x[:150] = x[0] + 0.01 * r.standard_normal((150, 32))
+    x[200:400] = x[400:600] + 0.1 * r.standard_normal((200, 32))
+    table = spark.createDataFrame([(i, row.tolist(), 0) for i, row in enumerate(x)],
+                                  "vec_id long, embedding array<double>, label int")
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    got = {row.vec_id: row.n_links for row in near_vectors.near_duplicates(table).collect()}
+    assert [got[i] for i in range(len(x))] == want.tolist()
+
+
+def test_cells_grow_in_number_with_the_vectors_of_a_label(spark):
+    labels = spark.range(9000).selectExpr("id", "if(id < 50, 1, if(id < 1000, 2, 3)) label", "4 size")
+    bits = near_vectors._per_kind(labels, "bits", F.ceil(F.log2(F.col("n") / near_vectors._CELL)))
+    assert {(x.label, x.bits) for x in bits.collect()} == {(1, 0), (2, 4), (3, 7)}
