@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from ledgerline.llm import (
     chat,
     contamination,
+    fill_middle,
     language_model,
     near_vectors,
     packing,
     personal_data,
+    quality,
+    repair,
     set_join,
     token_files,
     toxicity,
@@ -89,3 +92,22 @@ def formatted_conversations(spark: SparkSession, conversations: DataFrame) -> Da
 def near_duplicate_vectors(spark: SparkSession, d: str) -> DataFrame:
     """Finds embeddings of equal labels with a cosine of at least 0.98 and names one of each group to keep."""
     return near_vectors.near_duplicates(read_table(spark, d, "embeddings"), threshold=0.98)
+
+
+def fill_in_middle_texts(spark: SparkSession, d: str) -> DataFrame:
+    """Rewrites all documents for learning to fill in a middle, and restores them from the result."""
+    new = fill_middle.rearrange(read_table(spark, d, "documents"))
+    return new.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("text", 256).alias("output_sha256"),
+                      F.sha2(fill_middle.restored(F.col("form"), F.col("text")), 256).alias("restored_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, d: str) -> DataFrame:
+    """Judges all documents by their repetition and by the lines that their source repeats."""
+    judged = quality.judge(read_table(spark, d, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         F.col("failed").alias("base_failed"), "kept", "n_removed")
+
+
+def repaired_conversations(conversations: DataFrame) -> DataFrame:
+    """Repairs the conversations and sums up what was wrong and what was done."""
+    return repair.summarise(repair.repair(conversations))
