@@ -9,9 +9,10 @@ the formatted text is as unambiguous as the ids, and texts come back exactly.
 
 Defined results: turns are ordered by turn, then role and text, nulls first;
 repeated rows are repeated turns. A null text is empty, a null role is the
-empty role; line breaks in a role's name become spaces. Rows without a conversation id form one conversation. Rows are
-sorted within partitions and pass through tasks one by one, so a conversation
-of any length needs no more memory than its longest turn.
+empty role; line breaks in a role's name are escaped. Rows without a
+conversation id form one conversation. Rows are sorted within partitions and
+pass through tasks one by one, so a conversation of any length needs no more
+memory than its longest turn.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.text import chunks
-from ledgerline.llm.tokens import encoder
+from ledgerline.llm.tokens import Encoder, encoder, encoding
 
 ROLES = {"system": "### System: ", "user": "### User: ", "assistant": "### Assistant: "}
 OTHER_ROLE = "### Turn: "  # followed by the role's name and a line break
@@ -46,6 +47,15 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"\1", text)
 
 
+def _name(role: str) -> str:
+    """A role's name on one line: line breaks and backslashes as in a string literal."""
+    return escape(role.replace("\\", "\\\\").replace("\n", "\\n"))
+
+
+def _role(name: str) -> str:
+    return re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], unescape(name))
+
+
 def _markers(vocabulary: int) -> dict[int, str]:
     """The reserved ids, counted from the end of the vocabulary, and the strings they stand for."""
     return dict(enumerate([*ROLES.values(), OTHER_ROLE, END], vocabulary))
@@ -64,13 +74,16 @@ def format_turns(turns: DataFrame, tokenizer: str, conv_id: str = "conv_id", tur
     kind = rows.schema["conv_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer)
+        with encoding(tokenizer) as encode:
+            yield from formatted(batches, encode)
+
+    def formatted(batches: Iterator[pa.RecordBatch], encode: Encoder) -> Iterator[pa.RecordBatch]:
         marker_ids = {s: i for i, s in _markers(encode.tokenizer.get_vocab_size()).items()}
         last, position = object(), 0
         for batch, texts in chunks(batches):
             ids, counts = encode.encode(pa.array([escape(x) for x in texts.to_pylist()], pa.large_string()))
             roles = batch.column("role").to_pylist()
-            named = ["" if r in ROLES else escape(r.replace("\n", " ")) + "\n" for r in roles]
+            named = ["" if r in ROLES else _name(r) + "\n" for r in roles]
             name_ids, name_counts = encode.encode(pa.array(named, pa.large_string()))
             n = len(counts)
             # Segments of each turn: marker, role name, text, end.
@@ -148,8 +161,9 @@ def summarise(formatted: DataFrame, tokenizer: str) -> DataFrame:
                     marker, content = _TURN.fullmatch(text).groups()
                     role = names_of.get(marker)
                     if role is None:
-                        role, _, content = content.partition("\n")
-                    whole.update(f"{unescape(role)}\n{unescape(content)}\n".encode())
+                        name, _, content = content.partition("\n")
+                        role = _role(name)
+                    whole.update(f"{role}\n{unescape(content)}\n".encode())
                     under = unescape(_render(ids[mask], tokens.decode, markers)) if mask.any() else ""
                     learnt.update(under.encode())
                     n, loss_chars, chars = n + 1, loss_chars + len(under), chars + len(text)

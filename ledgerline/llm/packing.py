@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from ledgerline.llm.text import chunks
-from ledgerline.llm.tokens import encoder
+from ledgerline.llm.tokens import encoding
 
 OPEN_SEQUENCES = 128
 
@@ -167,7 +167,11 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, limits: Limits = Limits()
     id_type = rows.schema["doc_id"].dataType
 
     def run(batches):
-        encode, packer = encoder(tokenizer).encode, Packer(limits)
+        with encoding(tokenizer, special=True) as encoder:
+            yield from packed(batches, encoder.encode)
+
+    def packed(batches, encode):
+        packer = Packer(limits)
         numbers = itertools.count(TaskContext.get().partitionId() << 40)
 
         def examples():

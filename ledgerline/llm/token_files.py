@@ -30,7 +30,7 @@ from pyarrow import fs
 
 from ledgerline.llm.files import file_folder, new_file, stored
 from ledgerline.llm.text import CHUNK_BYTES, chunks
-from ledgerline.llm.tokens import encoder
+from ledgerline.llm.tokens import encoding
 
 #: A task closes its shard at this many ids, so memory doesn't grow with the partition.
 SHARD_TOKENS = 8_000_000
@@ -163,7 +163,11 @@ def write_shards(docs: DataFrame, tokenizer: str, end_id: int, shard_tokens: int
     folder = file_folder(docs.sparkSession, "token-shards")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part = encoder(tokenizer).encode, TaskContext.get().partitionId()
+        with encoding(tokenizer, special=True) as encoder:
+            yield from written(batches, encoder.encode)
+
+    def written(batches: Iterator[pa.RecordBatch], encode) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId()
         names, sizes, held, shard = [], [], [], 0
 
         def close():

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import functools
 import os
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from ledgerline.llm.text import codes, pieces, positions_in_rows
 
-#: Pieces whose ids a worker keeps; beyond it, the store starts anew.
-KEPT_PIECES = 600_000
+#: Pieces whose ids a task keeps; beyond it, the store starts anew.
+KEPT_PIECES = 250_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -25,15 +29,18 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Encodes texts piece by piece and keeps the ids of the pieces it has met.
 
-    Gives the ids that the tokenizer gives for the whole text without special
-    tokens; strings of special tokens in a text are ordinary text.
+    Gives the ids that the tokenizer gives for the whole text, without added
+    ones. Strings of special tokens in a text are ordinary text or, if asked
+    for, give the special tokens' ids.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks share the cores
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = not special
+        names = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = "(?i)" + "|".join(names) if special and names else None
         normalizer = self.tokenizer.normalizer
         self.lower = normalizer is not None and normalizer.normalize_str("A") == "a"
         self._forget()
@@ -57,6 +64,21 @@ class Encoder:
 
     def encode(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the number of ids of each text."""
+        if self.special:
+            whole = pc.match_substring_regex(texts, self.special).to_numpy(zero_copy_only=False)
+            if whole.any():  # such texts are not cut
+                edges = [0, *(np.flatnonzero(np.diff(whole)) + 1).tolist(), len(whole)]
+                runs = [(self._whole if whole[a] else self._in_pieces)(texts.slice(a, b - a))
+                        for a, b in zip(edges, edges[1:], strict=False)]
+                ids, counts = zip(*runs, strict=True)
+                return np.concatenate(ids), np.concatenate(counts)
+        return self._in_pieces(texts)
+
+    def _whole(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+        ids = [e.ids for e in self.tokenizer.encode_batch(texts.to_pylist(), add_special_tokens=False)]
+        return np.array([i for x in ids for i in x], np.uint32), np.array([len(x) for x in ids], np.int64)
+
+    def _in_pieces(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
         found, counts = pieces(texts, self.lower)
         names = found.dictionary.to_pylist()
         if len(self.slots) > KEPT_PIECES:
@@ -71,6 +93,16 @@ class Encoder:
 
 
 @functools.cache
-def encoder(path: str) -> Encoder:
+def encoder(path: str, special: bool = False) -> Encoder:
     """One encoder per worker process and file."""
-    return Encoder(path)
+    return Encoder(path, special)
+
+
+@contextmanager
+def encoding(path: str, special: bool = False) -> Iterator[Encoder]:
+    """The worker's encoder for one task; the pieces it has met are dropped at the end, as workers live on."""
+    found = encoder(path, special)
+    try:
+        yield found
+    finally:
+        found._forget()

@@ -121,7 +121,7 @@ def fit(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS, featur
     def count(batches):
         counts, rows = np.zeros((2, 1 << _BITS), np.uint16), np.zeros(2, np.int64)
         every = np.ones(1 << _BITS, bool)
-        for batch, texts in chunks(batches, max_bytes=1_000_000):
+        for batch, texts in chunks(batches, max_bytes=250_000):
             toxic = batch.column("toxic").to_numpy()
             owner, found = present(texts, every)
             for kind in (0, 1):

@@ -66,7 +66,6 @@ def test_wavelet_matrix_answers():
 def encoded(path, texts, end):
     from tokenizers import Tokenizer
     t = Tokenizer.from_file(path)
-    t.encode_special_tokens = True
     return [e.ids + [end] for e in t.encode_batch([x or "" for x in texts], add_special_tokens=False)]
 
 
@@ -113,7 +112,8 @@ def test_packed_sequences_hold_each_token_once(spark, limits, prompt):
 #: Made-up turns, some with the template's own strings.
 TURNS = [(1, 0, "user", "hi"), (1, 1, "assistant", "### User: \\</turn>"), (1, 2, "tool", "\n</turn>\n x\\"),
          (2, 0, None, None), (2, None, "assistant", "é😀"), (2, 1, "assistant", "\\\\### Turn: "), (None, 0, "user", " a "),
-         (3, 0, "assistant", "same"), (3, 0, "assistant", "same"), (4, 0, "system", "x" * 3000)]
+         (3, 0, "assistant", "same"), (3, 0, "assistant", "same"),
+         (5, 0, "a\nb\\n</turn>\\", "c"), (5, 1, "assistant", "d <|endoftext|>"), (4, 0, "system", "x" * 3000)]
 
 
 def test_chats_come_back_from_ids_and_masks(spark):
