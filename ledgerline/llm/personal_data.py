@@ -19,7 +19,7 @@ spans. Base spans always stay; found ones never overlap them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.files import stored
@@ -54,7 +54,34 @@ ROUNDS = 3
 #: Score from which a context's identifiers are taken, and the weight of doubt: a context needs four seeds to reach it.
 CONFIDENCE = 0.8
 
-_SPANS = "array<struct<start:int,end:int,value:string,before:string,after:string>>"
+_BLOCK = 128
+
+
+def _once(value: Column, use) -> Column:
+    """use(value), with the value worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _before(numbers: Column, merge) -> Column:
+    """For each number, all those before it merged, say summed up; 0 for the first.
+
+    Folds copy what they have gathered at each step, so they run over blocks,
+    which keeps the time of long arrays in proportion.
+    """
+    def running(block: Column, first: Column) -> Column:
+        start = F.struct(first.alias("now"), F.array().cast("array<int>").alias("all"))
+        return F.aggregate(block, start, lambda s, x: F.struct(
+            merge(s.now, x).alias("now"), F.concat(s.all, F.array(s.now)).alias("all")), lambda s: s.all)
+
+    def cut(all_numbers: Column) -> Column:
+        count = F.floor(F.size(all_numbers) / _BLOCK).cast("int")
+        return F.transform(F.sequence(F.lit(0), count), lambda k: F.slice(all_numbers, k * _BLOCK + 1, _BLOCK))
+
+    def joined(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), merge))
+        return F.flatten(F.zip_with(blocks, running(totals, F.lit(0)), running))
+
+    return _once(_once(numbers, cut), joined)
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -64,15 +91,16 @@ def _matches(text: Column, pattern: str) -> Column:
     found = F.zip_with(found, F.slice(between, 2, F.size(values)),
                        lambda x, a: F.struct(x.v.alias("v"), x.b.alias("b"), a.alias("a")))
 
-    def add(state: Column, x: Column) -> Column:
-        start = state.at + F.length(x.b)
-        end = start + F.length(x.v)
-        span = F.struct(start.alias("start"), end.alias("end"), x.v.alias("value"), x.b.alias("before"),
-                        x.a.alias("after"))
-        return F.struct(end.alias("at"), F.concat(state.spans, F.array(span)).alias("spans"))
+    def place(x: Column, before: Column) -> Column:
+        start = before + F.length(x.b)
+        return F.struct(start.alias("start"), (start + F.length(x.v)).alias("end"), x.v.alias("value"),
+                        x.b.alias("before"), x.a.alias("after"))
+
+    def placed(matches: Column) -> Column:
+        sizes = F.transform(matches, lambda x: F.length(x.b) + F.length(x.v))
+        return F.zip_with(matches, _before(sizes, lambda a, b: a + b), place)
 
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
-    return F.aggregate(found, empty, add, lambda s: s.spans)
+    return _once(found, placed)
 
 
 def _digits(value: Column) -> Column:
@@ -105,15 +133,16 @@ def base_spans(text: Column) -> Column:
 
 
 def _identifiers(text: Column) -> Column:
-    """Identifiers with the words around them."""
+    """Identifiers with the two words before them and the one after."""
     def part(s: Column, number: int) -> Column:
         return F.regexp_extract(s.value, _PARTS, number)
 
     found = F.transform(_matches(text, _IDENTIFIER), lambda s: F.struct(
         (s.start + F.length(part(s, 1))).alias("start"),
         (s.start + F.length(part(s, 1)) + F.length(part(s, 2))).alias("end"), part(s, 2).alias("value"),
-        F.lower(F.regexp_extract(F.substring(s.before, -200, 200), r"((?:\S+\s+)?\S+)\s*$", 1)).alias("before"),
-        F.lower(F.regexp_extract(F.substring(s.after, 1, 200), r"^\s*(\S+)", 1)).alias("after")))
+        # Reversed, the last words are the first, which are found without a search.
+        F.lower(F.reverse(F.regexp_extract(F.reverse(s.before), r"^\s*+(\S++(?:\s++\S++)?)", 1))).alias("before"),
+        F.lower(F.regexp_extract(s.after, r"^\s*+(\S++)", 1)).alias("after")))
     return F.when(text.rlike("[0-9@]"), found)
 
 
@@ -121,15 +150,32 @@ def _key(doc_id: Column, text: Column) -> Column:
     return F.xxhash64(doc_id, text)
 
 
+def _with_known(found: DataFrame) -> DataFrame:
+    """Each identifier with the kinds of the base spans that it overlaps.
+
+    Spans of a kind don't overlap each other, so of those that start before an
+    identifier's end, the last one also ends last.
+    """
+    identifiers = found.select("key", F.explode("identifiers").alias("i")).select(
+        "key", F.col("i.end").alias("place"), F.lit(-1).alias("kind"), F.lit(None).cast("int").alias("to"), "i")
+    spans = found.select("key", F.explode("base").alias("s")).select(
+        "key", F.col("s.start").alias("place"), "s.kind", F.col("s.end").alias("to"),
+        F.lit(None).cast(identifiers.schema["i"].dataType).alias("i"))
+    so_far = Window.partitionBy("key").orderBy("place", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    ends = [F.max(F.when(F.col("kind") == rank, F.col("to"))).over(so_far).alias(kind)
+            for rank, kind in enumerate(KINDS)]
+    known = F.array_compact(F.array(*(F.when(F.col(kind) > F.col("i.start"), rank)
+                                      for rank, kind in enumerate(KINDS))))
+    return (identifiers.unionByName(spans).select("*", *ends).where(F.col("i").isNotNull())
+            .select("key", "i.*", known.alias("known")))
+
+
 def discover(found: DataFrame, confidence: float = CONFIDENCE, rounds: int = ROUNDS) -> DataFrame:
     """Identifiers that contexts reveal: key and spans, one row per text that has some.
 
     found has key, base (spans) and identifiers of each text.
     """
-    single = found.select("key", "base", F.explode("identifiers").alias("i")).select(
-        "key", "i.*", F.array_distinct(F.transform(
-            F.filter("base", lambda s: (s.start < F.col("i.end")) & (s.end > F.col("i.start"))),
-            lambda s: s.kind)).alias("known"))
+    single = _with_known(found)
     contexts = F.array(F.concat(F.lit("before "), F.col("before")),
                        F.concat_ws(" ", F.lit("around"), F.element_at(F.split("before", r"\s+"), -1), F.col("after")))
     single = stored(single.withColumn("contexts", contexts).drop("before", "after"), "identifiers")
@@ -195,12 +241,15 @@ def masked(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataF
     spans = spans.where(F.size("_spans") > 0)
     names = F.array(*(F.lit(f"[{k.upper()}]") for k in KINDS))
 
-    def replace(state: Column, s: Column) -> Column:
-        kept = F.substring(F.col(text), state.at + 1, F.greatest(s.start - state.at, F.lit(0)))
-        return F.when(s.end <= state.at, state).otherwise(F.struct(
-            s.end.alias("at"), F.concat(state.out, kept, F.element_at(names, s.kind + 1)).alias("out")))
+    def clean(chars: Column) -> Column:
+        def replace(s: Column, at: Column) -> Column:
+            kept = F.array_join(F.slice(chars, at + 1, F.greatest(s.start - at, F.lit(0))), "")
+            return F.when(s.end <= at, F.lit("")).otherwise(F.concat(kept, F.element_at(names, s.kind + 1)))
+
+        ends = F.transform("_spans", lambda s: s.end)
+        return F.concat(F.array_join(F.zip_with("_spans", _before(ends, lambda a, b: F.greatest(a, b)), replace), ""),
+                        F.array_join(F.slice(chars, F.array_max(ends) + 1, F.size(chars)), ""))
 
-    clean = F.aggregate("_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), replace,
-                        lambda s: F.concat(s.out, F.substring(F.col(text), s.at + 1, F.length(F.col(text)))))
     joined = docs.withColumn("_key", _key(docs[doc_id], texts)).join(spans, "_key", "left")
-    return joined.withColumn(text, F.when(F.col("_spans").isNull(), F.col(text)).otherwise(clean)).select(*docs.columns)
+    return joined.withColumn(text, F.when(F.col("_spans").isNull(), F.col(text)).otherwise(
+        _once(F.split(text, ""), clean))).select(*docs.columns)

@@ -2,6 +2,7 @@
 
 import math
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -151,6 +152,17 @@ def test_contexts_reveal_identifiers_and_masks_cover_them(spark):
     assert personal_data.find(docs.limit(0)).count() == 0
 
 
+def test_a_text_with_many_numbers_takes_seconds(spark):
+    # Made-up numbers, every tenth with a country code.
+    numbers = [f"+1 212 555 {i:04}" if i % 10 == 0 else f"n{i}" for i in range(60_000)]
+    text = "é, ".join(numbers)
+    docs = documents(spark, [text])
+    began = time.monotonic()
+    assert personal_data.find(docs).select(personal_data.as_text("base")).first()[0] == ",".join(plain_spans(text))
+    assert personal_data.masked(docs).first().text == re.sub(r"\+1 212 555 \d+", "[PHONE]", text)
+    assert time.monotonic() - began < 60
+
+
 def test_marks_and_prefixes_do_not_hide_identifiers(spark):
     # Made-up numbers and addresses; the context is taught by numbers with a country code.
     taught = [f"w{i} please call me at +1 212 555 {1000 + i} w{i}" for i in range(12)]
