@@ -1,21 +1,33 @@
 """JSON columns, through Spark's variant type.
 
-``try_parse_json`` parses once; paths are then read with their JSON type
-checked, so a number in a string field or a string in a number field does
-not pass as a value of the wrong type.
+A text is parsed once; paths are then read with their JSON type checked, so
+a number in a string field or a string in a number field does not pass as a
+value of the wrong type.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
+# Follows each text that is parsed.
+_END = "end of the text"
+
+
 def parse(value: Column) -> Column:
-    """Variant of a JSON text; null for broken JSON."""
-    return F.try_parse_json(value)
+    """Variant of a text that is one JSON value; null for any other text.
+
+    The parser stops after the first value it meets, so the text is parsed as
+    the first item of a list: what follows the value must be the list's next
+    item. Of a repeated member name the last value counts, which is a setting
+    of the session and is made here.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    items = F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{_END}"]')))
+    return F.when(F.try_variant_get(items, "$[1]", "string") == _END, F.try_variant_get(items, "$[0]", "variant"))
 
 
 def kind(doc: Column, path: str | None = None) -> Column:
@@ -35,10 +47,8 @@ def string_at(doc: Column, path: str) -> Column:
 
 
 def integer_at(doc: Column, path: str) -> Column:
-    """The JSON integer at a path as a long, or null otherwise."""
-    k = kind(doc, path)
-    is_int = k.isin(*INTEGER_TYPES) | k.rlike(r"^DECIMAL\(\d+,0\)$")
-    return F.when(is_int, F.try_variant_get(doc, path, "long"))
+    """The JSON integer at a path as a long, or null otherwise; 1.0 and 1e0 are none."""
+    return F.when(kind(doc, path).isin(*INTEGER_TYPES), F.try_variant_get(doc, path, "long"))
 
 
 def number_at(doc: Column, path: str) -> Column:

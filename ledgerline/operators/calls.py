@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.timefn import WALL_CLOCK, parse_wall_clock
+from ledgerline.functions.timefn import WALL_CLOCK, local_day_start, parse_wall_clock
+from ledgerline.operators.ordered import running_sum
 from ledgerline.operators.rollups import daily_from_hourly, fill, hourly_rollup
 from ledgerline.sources.spool import KEY_FIELD, blank_null_substrings, is_control_line, parse_call_records
 
@@ -109,3 +110,35 @@ def duration_quantiles(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
             .agg(q.alias("_q"))
             .select("call_type", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                     F.col("_q")[2].alias("p99")))
+
+
+def peak_concurrent_calls(lines: DataFrame, zone: str) -> DataFrame:
+    """Per local day with a started call: the most calls in progress at once, and when that was first reached.
+
+    Starts and ends are summed per instant first. The calls in progress are a
+    running total of those sums, carried from day to day, so a task sorts at
+    most the seconds of one day.
+    """
+    recs = unique_records(valid_records(lines), ["starttime", "duration"])
+    start = F.unix_seconds(parse_wall_clock(F.col("starttime"), "UTC"))
+    calls = recs.select(start.alias("start"), (start + F.col("duration")).alias("end")).where(
+        F.col("start").isNotNull() & (F.col("end") > F.col("start")))
+
+    def day(seconds):
+        return local_day_start(F.timestamp_seconds(seconds), zone)
+
+    changes = calls.select(F.explode(F.array(
+        F.struct(F.col("start").alias("at"), F.lit(1).alias("change"), F.lit(1).alias("starts")),
+        F.struct(F.col("end").alias("at"), F.lit(-1).alias("change"), F.lit(0).alias("starts")))).alias("c")).select("c.*")
+    sums = changes.groupBy("at").agg(F.sum("change").alias("change"), F.sum("starts").alias("starts")) \
+        .withColumn("day_start", day(F.col("at")))
+    # Each day's midnight counts as an instant, for calls that are in progress then.
+    midnights = sums.where("starts > 0").select(F.unix_seconds("day_start").alias("at")).distinct().select(
+        "at", F.lit(0).cast("long").alias("change"), F.lit(0).cast("long").alias("starts"), day(F.col("at")).alias("day_start"))
+    instants = sums.unionByName(midnights).groupBy("at", "day_start").agg(
+        F.sum("change").alias("change"), F.sum("starts").alias("starts"))
+    busy = running_sum(instants, [], ["at"], F.col("day_start"), F.col("change"), out="calls")
+    return (busy.groupBy("day_start").agg(
+        F.max(F.struct("calls", (-F.col("at")).alias("earliest"))).alias("peak"), F.sum("starts").alias("starts"))
+        .where("starts > 0").select("day_start", F.col("peak.calls").alias("peak_calls"),
+                                    F.timestamp_seconds(-F.col("peak.earliest")).alias("peak_at")))

@@ -7,11 +7,12 @@ without exceptions and without Python.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import json as J
 from ledgerline.functions.text import mentions_any
+from ledgerline.operators.validation import violations
 
 # Whitelisted fields of the relational post table and their types.
 POST_TABLE_FIELDS = [("id", "long"), ("created_at", "string"), ("text", "string"),
@@ -93,3 +94,50 @@ def post_rows(posts: DataFrame, topic: str = "posts",
     cols = [readers[kind](F.col("doc"), f"$.{name}").alias(name)
             for name, kind in (fields or POST_TABLE_FIELDS)]
     return posts.where(F.col("is_doc")).select(F.lit(topic).alias("topic"), "partition", "offset", *cols)
+
+
+# The members that a post must have.
+POST_MEMBERS = {"created_at": "string", "id_str": "string", "text": "string", "lang": "string", "id": "integer",
+                "is_retweet": "boolean",
+                "user": {"screen_name": "string", "id": "integer", "followers_count": "integer",
+                         "friends_count": "integer"}}
+
+
+def with_errors(posts: DataFrame) -> DataFrame:
+    """Adds ``errors``: all departures from the members that a post must have."""
+    no_object = F.array(F.struct(F.lit("").alias("path"), F.lit("type").alias("problem")))
+    return posts.withColumn("errors", F.when(F.col("is_doc"), violations(F.col("doc"), POST_MEMBERS))
+                            .otherwise(no_object))
+
+
+# Names of days and months in a post's time of creation.
+_DAYS, _MONTHS = "Mon|Tue|Wed|Thu|Fri|Sat|Sun", "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
+_CREATED = rf"^(?:{_DAYS}) ({_MONTHS}) (\d\d) (\d\d):(\d\d):(\d\d) \+0000 (\d{{4}})$"
+
+
+def created_day(text: Column) -> Column:
+    """The UTC date of a time such as ``Mon Mar 18 09:30:00 +0000 2019``; null for any other text."""
+    def part(group: int) -> Column:
+        return F.regexp_extract(text, _CREATED, group)
+
+    month = F.array_position(F.split(F.lit(_MONTHS), r"\|"), part(1)).cast("int")
+    day, hour, minute, second, year = (part(g).cast("int") for g in range(2, 7))
+    made = F.try_make_timestamp(year, month, day, hour, minute, second.cast("decimal(8,6)"), F.lit("UTC"))
+    in_utc = F.date_from_unix_date(F.floor(F.unix_micros(made) / 86_400_000_000).cast("int"))
+    return F.when(text.rlike(_CREATED), in_utc)
+
+
+def term_trends(documents: DataFrame, terms: list[str]) -> DataFrame:
+    """Per day and term: documents that mention it, their authors, and retweets among them.
+
+    ``documents`` has one row per document, its text in ``value``.
+    """
+    doc = F.col("doc")
+    mentioned = F.filter(F.array(*[F.when(mentions_any(J.string_at(doc, "$.text"), [t]), F.lit(t)) for t in terms]),
+                         lambda t: t.isNotNull())
+    found = with_doc(documents).select(
+        created_day(J.string_at(doc, "$.created_at")).alias("day"), F.explode(mentioned).alias("term"),
+        J.integer_at(doc, "$.user.id").alias("author"), J.boolean_at(doc, "$.is_retweet").alias("retweet"))
+    return found.where(F.col("day").isNotNull()).groupBy("day", "term").agg(
+        F.count("*").alias("posts"), F.count_distinct("author").alias("authors"),
+        F.count_if("retweet").alias("retweets"))

@@ -45,3 +45,48 @@ def validate_json(records: DataFrame, column: str, schema: A.AvroRecord) -> Data
                      .cast(_CAST[f.base]).alias(f.name))
     reason = F.coalesce(*checks)
     return staged.select(*records.columns, *typed, reason.alias("reject_reason"))
+
+
+def violations(doc: Column, members: dict, prefix: str = "") -> Column:
+    """All places where a parsed JSON object departs from its declared members.
+
+    ``members`` maps names to a JSON type (``string``, ``integer``, ``boolean``
+    or ``number``), a list with the type of all its items, a tuple of types of
+    which one must fit, or a dict for a nested object. All members are
+    required; others are free. Gives an array of ``path`` and ``problem``
+    (``missing`` or ``type``). A member that should be an object but isn't is
+    reported itself, without its own members.
+    """
+    found = []
+    for name, want in members.items():
+        path = f"{prefix}{name}"
+        node = F.try_variant_get(doc, f"$.{path}", "variant")
+        problem = F.when(J.kind(node).isNull(), "missing").when(~_fits(node, want), "type")
+        inner = violations(doc, want, path + ".") if isinstance(want, dict) else F.array().cast(_VIOLATIONS)
+        found.append(F.when(problem.isNull(), inner).otherwise(
+            F.array(F.struct(F.lit(path).alias("path"), problem.alias("problem")))))
+    return F.concat(*found)
+
+
+_VIOLATIONS = "array<struct<path:string,problem:string>>"
+_KINDS = {"string": ["STRING"], "boolean": ["BOOLEAN"], "integer": list(J.INTEGER_TYPES)}
+
+
+def _fits(node: Column, want) -> Column:
+    if isinstance(want, dict):
+        return J.is_object(node)
+    if isinstance(want, tuple):
+        fits = [_fits(node, w) for w in want]
+        return F.array_contains(F.array(*fits), True)
+    if isinstance(want, list):
+        items = F.try_variant_get(node, "$", "array<variant>")
+        return F.coalesce(F.forall(items, lambda item: _whole_fits(item, want[0])), F.lit(False))
+    if want == "number":
+        return J.number_at(node, "$").isNotNull()
+    return F.coalesce(J.kind(node).isin(*_KINDS[want]), F.lit(False))
+
+
+def _whole_fits(item: Column, want) -> Column:
+    """Whether a list's item fits with all that is inside it."""
+    fits = _fits(item, want)
+    return fits & (F.size(violations(item, want)) == 0) if isinstance(want, dict) else fits

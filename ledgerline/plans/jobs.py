@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import (calls, cells, changelog, colours, customers, enrich, envelopes,
-                                  export, logs, nested, posts, rollup_topics, transactions,
+                                  export, logs, nested, posts, requests, rollup_topics, transactions,
                                   usage, usage_tables, words)
 from ledgerline.operators.upsert import KeyedTable
 from ledgerline.session import new_work_dir
@@ -206,6 +206,34 @@ def post_table_sink(spark, d):
                                "lang", "is_retweet")
 
 
+def post_schema_errors(spark, d):
+    """All departures of posts from their schema; sound posts are loaded into
+    a table of their own, the others kept unchanged."""
+    checked = posts.with_errors(_posts(spark, d))
+    work, log = new_work_dir(spark, "post-schema"), ["key", "value", "partition", "offset", "timestamp"]
+    checked.where(F.size("errors") == 0).select(*log).write.parquet(f"{work}/posts")
+    checked.where(F.size("errors") > 0).select(*log, "errors").write.parquet(f"{work}/rejects")
+    return spark.read.parquet(f"{work}/rejects").select("partition", "offset", F.inline("errors"))
+
+
+def track_term_trends_day(spark, d):
+    """Mentions of the tracked terms per day, each post counted as last delivered."""
+    latest = posts.index_by_id(posts.with_post_id(_posts(spark, d)))
+    return posts.term_trends(latest.select(F.col("doc").alias("value")), TRACK_TERMS)
+
+
+# -- posted requests ------------------------------------------------------
+def append_record_batches(spark, d):
+    """Records of posted requests appended to one log per topic; requests
+    that break the rules are kept aside with a reason."""
+    work = new_work_dir(spark, "posted-records")
+    checked = requests.checked(_t(spark, d, "record_batches"))
+    checked.where(F.col("reason").isNotNull()).drop("records").write.parquet(f"{work}/refused")
+    accepted = requests.log_records(checked.where(F.col("reason").isNull()))
+    accepted.write.partitionBy("topic").parquet(f"{work}/logs")
+    return spark.read.schema(accepted.schema).parquet(f"{work}/logs").select(*accepted.columns)
+
+
 # -- call records ---------------------------------------------------------
 def _lines(spark, d):
     return _t(spark, d, "cdr_lines")
@@ -247,6 +275,10 @@ def approx_call_duration_quantiles(spark, d):
     return calls.duration_quantiles(_lines(spark, d))
 
 
+def peak_concurrent_calls_day(spark, d):
+    return calls.peak_concurrent_calls(_lines(spark, d), ZONE)
+
+
 def idempotent_hourly_upsert(spark, d):
     """Hourly call totals applied one UTC day per batch, each batch twice,
     into a keyed table partitioned by day."""
@@ -364,9 +396,7 @@ def _cells(spark, d):
 
 
 def _pads(spark, d):
-    # Packet-data times carry microseconds; the records keep them whole.
-    return export.ExportTarget(PADS_TABLE, _t(spark, d, "pads_records"), "start_time", PADS_KEYS,
-                               time_unit="micros")
+    return export.ExportTarget(PADS_TABLE, _t(spark, d, "pads_records"), "start_time", PADS_KEYS)
 
 
 def export_cell_counters(spark, d):
@@ -506,6 +536,18 @@ def nested_record_conform(spark, d):
     return customers.read_avro_files(spark, path, nested.NESTED_CUSTOMER_SCHEMA)
 
 
+def customer_profiles(spark, d):
+    """Customers of both versions with their addresses as nested records in
+    Avro files, read back; customers that don't fit are kept with a reason."""
+    work = new_work_dir(spark, "customer-profiles")
+    decoded = _decoded(spark, d).where(F.col("reject_reason").isNull()).drop("reject_reason")
+    found = nested.with_address(decoded, _t(spark, d, "customer_addresses"))
+    found.where(F.col("reject_reason").isNotNull()).write.parquet(f"{work}/rejects")
+    rows = nested.nested_rows(found.where(F.col("reject_reason").isNull()))
+    customers.write_avro_files(rows, f"{work}/files", nested.NESTED_CUSTOMER_SCHEMA)
+    return nested.flat_rows(customers.read_avro_files(spark, f"{work}/files", nested.NESTED_CUSTOMER_SCHEMA))
+
+
 def json_envelope(spark, d):
     """Valid transactions wrapped as schema-and-payload envelopes and
     unwrapped again: partition, offset, envelope and the unwrapped fields."""

@@ -565,7 +565,8 @@ FROM cell_counters c JOIN export_ledger l
 """
 
 EXPORTED_PADS_ROWS = f"""
-SELECT l.start_time AS slice_start, p.*
+SELECT l.start_time AS slice_start,
+       p.* REPLACE (date_trunc('millisecond', p.start_time) AS start_time)
 FROM pads_records p JOIN export_ledger l
   ON l.table_name = 'billing.pads_records' AND {_PENDING.replace('status', 'l.status')}
  AND p.start_time >= l.start_time AND p.start_time < l.end_time

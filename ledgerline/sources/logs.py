@@ -8,7 +8,7 @@ from Parquet with :func:`ledgerline.sources.tables.read_table`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 ARRIVAL_ORDER = ("timestamp", "partition", "offset")
@@ -52,6 +52,25 @@ def read_text_lines(spark: SparkSession, path: str, streaming: bool = False) ->
                                     F.col("value"), F.col("_metadata.file_name").alias("file_name"))
 
 
+def number_lines(spark: SparkSession, path: str, work_dir: str) -> DataFrame:
+    """``offset`` and ``value`` of each line of one text file of any size, in file order.
+
+    A line ends at a line feed, a carriage return, or both together. Tasks
+    read the file in blocks and note each line's block and place. The lines of
+    all earlier blocks, a number per block, then give the offsets, so the
+    numbers don't depend on how the file was cut. The lines are written
+    to ``work_dir`` first: another reading could cut the file elsewhere.
+    """
+    lines = spark.read.text(path).select(F.col("_metadata.file_block_start").alias("block"),
+                                         F.monotonically_increasing_id().alias("place"), "value")
+    lines.write.parquet(work_dir)
+    lines = spark.read.schema("block long, place long, value string").parquet(work_dir)
+    blocks = lines.groupBy("block").agg(F.count("*").alias("lines"), F.min("place").alias("first"))
+    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select("block", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
+    return lines.join(starts, "block").select((F.col("place") + F.col("shift")).alias("offset"), "value")
+
+
 def write_kafka(df: DataFrame, servers: str, topic: str) -> None:
     """Write ``key``/``value`` (and optional ``partition``) records to a topic."""
     (df.selectExpr("CAST(key AS STRING) AS key", "CAST(value AS STRING) AS value",

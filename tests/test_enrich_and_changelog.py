@@ -7,20 +7,19 @@ from ledgerline.operators import changelog, enrich
 
 T0 = dt.datetime(2019, 3, 18, tzinfo=dt.timezone.utc)
 SCHEMA = "key string, value string, partition int, offset long, timestamp timestamp, seq long"
-# Made-up profiles and purchases of the five join scenarios.
+# Made-up changes and orders of one evening, for this test alone.
 EVENTS = [
-    (1, "user", "john", "First=John,Last=Doe,Email=john.doe@example.com"),
-    (2, "purchase", "john", "Apples and Bananas (2)"),
-    (3, "purchase", "bob", "Streams Course (2)"),
-    (4, "user", "john", "First=Johnny,Last=Doe,Email=johnny.doe@example.com"),
-    (5, "purchase", "john", "Oranges (3)"),
-    (6, "purchase", "sam", "Computer (4)"),
-    (7, "user", "sam", "First=Sam,Last=Lee,Email=sam.lee@example.com"),
-    (8, "purchase", "sam", "Books (4)"),
-    (9, "user", "sam", None),
-    (10, "user", "alice", "First=Alice"),
-    (11, "user", "alice", None),
-    (12, "purchase", "alice", "Apache Kafka Series (5)"),
+    (1, "purchase", "nils", "Kettle (1)"),                 # before anything is known of nils
+    (2, "user", "nils", "Town=Voss"),
+    (3, "user", "ada", "Town=Ghent"),
+    (4, "purchase", "ada", "Bicycle lamp (1)"),
+    (5, "user", "nils", None),
+    (6, "purchase", "nils", "Tea towel (6)"),              # while nils is deleted
+    (7, "user", "nils", "Town=Odda"),
+    (8, "user", "ada", "Town=Namur"),
+    (9, "purchase", "nils", "Sugar bowl (1)"),
+    (10, "purchase", "guest", "Postcard (12)"),            # never a user
+    (11, "user", "ada", None),
 ]
 
 
@@ -33,13 +32,13 @@ def _logs(spark, events):
 def test_join_scenarios(spark):
     purchases, users = _logs(spark, EVENTS)
     inner = {r.seq: r.value for r in enrich.enrich_inner(purchases, users, bucket_size=4).collect()}
-    assert sorted(inner) == [2, 5, 8]
-    assert inner[5] == "Purchase=Oranges (3) ,UserInfo=[First=Johnny,Last=Doe,Email=johnny.doe@example.com]"
+    assert inner == {4: "Purchase=Bicycle lamp (1) ,UserInfo=[Town=Ghent]",
+                     9: "Purchase=Sugar bowl (1) ,UserInfo=[Town=Odda]"}
     left = {r.seq: r.value for r in enrich.enrich_left(purchases, users, bucket_size=4).collect()}
-    assert sorted(left) == [2, 3, 5, 6, 8, 12]
-    assert left[6] == "Purchase=Computer (4) ,UserInfo=null"
+    assert left == inner | {1: "Purchase=Kettle (1) ,UserInfo=null", 6: "Purchase=Tea towel (6) ,UserInfo=null",
+                            10: "Purchase=Postcard (12) ,UserInfo=null"}
     snap = {r.seq: r.matched for r in enrich.enrich_snapshot(purchases, users).collect()}
-    assert [s for s, m in sorted(snap.items()) if m] == [2, 5]
+    assert snap == {1: True, 4: False, 6: True, 9: True, 10: False}
 
 
 @settings(max_examples=15, deadline=None)
