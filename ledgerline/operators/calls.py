@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.timefn import WALL_CLOCK, local_day_start, parse_wall_clock
@@ -59,12 +59,15 @@ def _rollup_input(lines: DataFrame) -> DataFrame:
     return recs.withColumn("start", parse_wall_clock(F.col("starttime"), "UTC"))
 
 
-def call_rollup_hour(lines: DataFrame) -> DataFrame:
-    recs = _rollup_input(lines)
-    dims = {"call_type": fill(F.col("calltype").cast("string"), UNKNOWN),
+def call_dims() -> dict[str, Column]:
+    """The dimensions of call totals, from the fields of a record."""
+    return {"call_type": fill(F.col("calltype").cast("string"), UNKNOWN),
             "termination_reason": fill(F.col("terminationreason").cast("string"), UNKNOWN),
             "rate_plan_name": fill(F.col("rateplanname"), UNKNOWN)}
-    return hourly_rollup(recs, F.col("start"), dims, "call_count", ["cost"], ["duration"])
+
+
+def call_rollup_hour(lines: DataFrame) -> DataFrame:
+    return hourly_rollup(_rollup_input(lines), F.col("start"), call_dims(), "call_count", ["cost"], ["duration"])
 
 
 def call_rollup_day(hourly: DataFrame, zone: str = "Europe/Oslo") -> DataFrame:

@@ -8,6 +8,7 @@ twice.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -16,7 +17,9 @@ WORD_STATE = "count long"
 WORD_OUTPUT = "partition int, offset long, position int, word string, count long"
 VOTE_STATE = "last_offset long, colour string"
 VOTE_OUTPUT = "colour string, delta long"
-USER_STATE = "last_seq long, profile string, known boolean"
+USER_STATE = "profile string, waiting string"
+CALL_STATE = "file_name string, line_no long, entry string"
+CALL_OUTPUT = "entry string, sign int"
 ENRICHED_OUTPUT = "seq long, key string, value string"
 
 
@@ -57,19 +60,56 @@ def _joined(purchase: str, profile: str | None) -> str:
 
 
 def enrich_purchases(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """User changes update the key's profile (a null value deletes) and emit
-    nothing; each purchase is emitted once with the profile current then."""
-    last_seq, profile, known = state.get if state.exists else (-1, None, False)
-    # On equal seq a user change comes before the purchase.
-    rows = pd.concat(list(batches)).sort_values(["seq", "is_user"], ascending=[True, False])
-    out_seq, out_value = [], []
-    for is_user, seq, value in zip(rows["is_user"], rows["seq"], rows["value"]):
-        if is_user:
-            if seq >= last_seq:
-                last_seq, profile, known = int(seq), (None if pd.isna(value) else value), True
+    """Each purchase once, with the profile current at its seq (a null value
+    deletes a profile); user changes emit nothing.
+
+    Rows wait in state until both logs have passed their seq, which the
+    watermark tells: only then are all earlier changes of the user known.
+    Rows without a key belong to no user; they only move the watermark.
+    """
+    if key[0] is None:
+        for _ in batches:
+            pass
+        return
+    profile, waiting = state.get if state.exists else (None, "[]")
+    waiting = json.loads(waiting)
+    if not state.hasTimedOut:
+        for rows in batches:
+            values = rows["value"].astype(object).where(rows["value"].notna(), None)
+            waiting += zip(rows["seq"].tolist(), (~rows["is_user"]).tolist(), values, strict=True)
+    passed, out = state.getCurrentWatermarkMs(), []
+    waiting.sort(key=lambda row: tuple(row[:2]))  # on equal seq a user change comes first
+    ready = sum(seq <= passed for seq, _, _ in waiting)
+    for seq, is_purchase, value in waiting[:ready]:
+        if is_purchase:
+            out.append((seq, key[0], _joined(value, profile)))
         else:
-            out_seq.append(int(seq))
-            out_value.append(_joined(value, profile if known else None))
-    state.update((last_seq, profile, known))
-    yield pd.DataFrame({"seq": pd.Series(out_seq, dtype="int64"),
-                        "key": [key[0]] * len(out_seq), "value": out_value})
+            profile = value
+    waiting = waiting[ready:]
+    state.update((profile, json.dumps(waiting)))
+    purchases = [seq for seq, is_purchase, _ in waiting if is_purchase]
+    if purchases:
+        state.setTimeoutTimestamp(purchases[0])
+    if out:
+        yield pd.DataFrame(out, columns=["seq", "key", "value"])
+
+
+def latest_copy(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """What a record's newest copy changes: its entry with sign 1 and, if an
+    earlier copy was counted, that one's entry with sign -1. Copies are ordered
+    by file name and line. Rejected lines pass through with sign 0."""
+    counted = state.get if state.exists else ("", -1, None)
+    newest, out = counted, []
+    for rows in batches:
+        for file, line, entry, rejected in zip(rows["file_name"], rows["line_no"], rows["entry"], rows["rejected"],
+                                               strict=True):
+            if rejected:
+                out.append((entry, 0))
+            elif (file, line) > newest[:2]:
+                newest = (file, int(line), entry)
+    if newest != counted:
+        state.update(newest)
+        if newest[2] != counted[2]:
+            out += [(counted[2], -1)] * (counted[2] is not None) + [(newest[2], 1)]
+    if out:
+        yield pd.DataFrame(out, columns=["entry", "sign"])

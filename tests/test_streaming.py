@@ -1,7 +1,9 @@
 import datetime as dt
 import tempfile
 
-from ledgerline.operators import colours, enrich, words
+import pytest
+
+from ledgerline.operators import calls, colours, enrich, words
 from ledgerline.operators.upsert import KeyedTable
 from ledgerline.streaming import jobs as S
 
@@ -45,31 +47,36 @@ def test_colour_counts_retract(spark):
     assert sorted(table.read().collect()) == sorted(batch.collect())
 
 
-def test_stream_enrichment_equals_as_of_join(spark):
+@pytest.mark.parametrize("ahead", ["users", "purchases"])
+def test_stream_enrichment_waits_for_the_log_behind(spark, ahead):
     work = tempfile.mkdtemp(prefix="run-")
-    # Made-up users and purchases in one seq order.
-    users = [("john", "U1", 1), ("john", "U2", 4), ("sam", "U3", 7), ("sam", None, 9)]
+    # Made-up users and purchases in one seq order; records without a key end the logs.
+    users = [("john", "U1", 1), ("john", "U2", 4), ("sam", "U3", 7), ("sam", None, 9), (None, None, 20)]
     buys = [("john", "Apples", 2), ("bob", "Course", 3), ("john", "Oranges", 5),
-            ("sam", "Computer", 6), ("sam", "Books", 8), ("sam", "Pen", 10)]
-    u = [(k, v, 0, i, T0, s) for i, (k, v, s) in enumerate(users)]
-    p = [(k, v, 0, i, T0, s) for i, (k, v, s) in enumerate(buys)]
-    cuts = [(0, 3), (3, 6), (6, 9), (9, 11)]
-    up = [spark.createDataFrame([r for r in u if lo <= r[5] < hi], SEQ_LOG) for lo, hi in cuts]
-    pp = [spark.createDataFrame([r for r in p if lo <= r[5] < hi], SEQ_LOG) for lo, hi in cuts]
-    table = KeyedTable(spark, f"{work}/t", ["seq"])
-    schema = up[0].schema
-
-    def start():
-        return S.start_enrichment(spark, f"{work}/p", f"{work}/u", schema, schema, f"{work}/cp", table)
-    for a, b in zip(up[:2], pp[:2]):
-        a.coalesce(1).write.mode("append").parquet(f"{work}/u")
-        b.coalesce(1).write.mode("append").parquet(f"{work}/p")
-    start().awaitTermination()
-    for a, b in zip(up[2:], pp[2:]):
-        a.coalesce(1).write.mode("append").parquet(f"{work}/u")
-        b.coalesce(1).write.mode("append").parquet(f"{work}/p")
-    start().awaitTermination()
-    batch = enrich.enrich_left(spark.createDataFrame(p, SEQ_LOG), spark.createDataFrame(u, SEQ_LOG))
+            ("sam", "Computer", 6), ("sam", "Books", 8), ("sam", "Pen", 10), (None, None, 20)]
+    logs = {name: [(k, v, 0, i, T0, s) for i, (k, v, s) in enumerate(rows)]
+            for name, rows in (("users", users), ("purchases", buys))}
+    table, schema = KeyedTable(spark, f"{work}/t", ["seq"]), spark.createDataFrame(logs["users"], SEQ_LOG).schema
+
+    reached = {"users": 0, "purchases": 0}
+
+    def run(name, first, last):
+        for at in range(first, last, 2):
+            spark.createDataFrame(logs[name][at:min(at + 2, last)], SEQ_LOG).coalesce(1).write.mode("append").parquet(
+                f"{work}/{name}")
+        reached[name] = logs[name][last - 1][5]
+        for log, seq in reached.items():  # each log tells how far it has come
+            spark.createDataFrame([(None, None, 0, 0, T0, seq)], SEQ_LOG).coalesce(1).write.mode("append").parquet(
+                f"{work}/{log}")
+        S.start_enrichment(spark, f"{work}/purchases", f"{work}/users", schema, schema, f"{work}/cp",
+                           table).awaitTermination()
+    behind = "users" if ahead == "purchases" else "purchases"
+    run(ahead, 0, len(logs[ahead]))
+    run(behind, 0, 3)
+    assert table.version  # some purchases need not wait
+    run(behind, 3, len(logs[behind]))
+    batch = enrich.enrich_left(spark.createDataFrame(logs["purchases"], SEQ_LOG).where("key IS NOT NULL"),
+                               spark.createDataFrame(logs["users"], SEQ_LOG).where("key IS NOT NULL"))
     assert sorted(table.read().collect()) == sorted(batch.collect())
 
 
@@ -79,33 +86,34 @@ def _record(values: dict) -> str:
     return ";".join(values.get(n, defaults[k]) for n, k in CALL_RECORD_FIELDS)
 
 
-def test_spool_files_stream_into_hourly_totals(spark, tmp_path):
-    from ledgerline.operators import calls
+@pytest.mark.parametrize("order", ["ab", "ba"])
+def test_spool_files_stream_into_hourly_totals(spark, tmp_path, monkeypatch, order):
     spool = tmp_path / "spool"
     spool.mkdir()
-    # Made-up spool files; the second repeats one record of the first and
-    # holds one corrupted line.
-    r1 = _record({"internalreferenceid": "IR1", "starttime": "2019-03-18 10:15:00", "cost": "1.25"})
-    r2 = _record({"internalreferenceid": "IR2", "starttime": "2019-03-18 10:45:00", "cost": "2.00"})
-    r3 = _record({"internalreferenceid": "IR3", "starttime": "2019-03-17 23:59:59", "duration": "7"})
-    files = {"a.dat": ["DOMAIN;VOICE", r1, r2, "RECORDCOUNT;2"],
-             "b.dat": ["DOMAIN;VOICE", r2, r3, "IR4;broken", "RECORDCOUNT;3"]}
-    table = KeyedTable(spark, str(tmp_path / "t"), ["period_start", "call_type", "termination_reason",
-                                                   "rate_plan_name"])
-
-    def start():
-        return S.start_call_rollup(spark, str(spool), str(tmp_path / "cp"), table, str(tmp_path / "rej"))
-    (spool / "a.dat").write_text("\n".join(files["a.dat"]) + "\n")
-    for q in start():
-        q.awaitTermination()
-    (spool / "b.dat").write_text("\n".join(files["b.dat"]) + "\n")
-    for q in start():
-        q.awaitTermination()
+
+    def record(key, start, cost):
+        return _record({"internalreferenceid": key, "starttime": f"2019-03-{start}:00", "cost": cost})
+    # Made-up spool files; the second corrects a record's hour, clears another's cost and repeats a third.
+    files = {"a.dat": ["DOMAIN;VOICE", record("IR1", "18 10:15", "1.25"), record("IR2", "18 10:45", "2.10"),
+                       record("IR3", "18 12:00", "0.10"), record("IR5", "18 14:00", "0.30"), "IR9;short"],
+             "b.dat": ["DOMAIN;VOICE", record("IR2", "18 10:45", "2.10"), record("IR3", "17 23:59", "0.20"),
+                       "IR4;broken", record("IR5", "18 14:00", ""), "RECORDCOUNT;4"]}
+    table = KeyedTable(spark, str(tmp_path / "t"), S.CALL_KEYS)
+    rejects = KeyedTable(spark, str(tmp_path / "rejects"), ["file_name", "line_no"], partition_by="file_name")
+
+    def run():
+        S.start_call_rollup(spark, str(spool), str(tmp_path / "cp"), table, rejects).awaitTermination()
+    for name in (f"{x}.dat" for x in order):
+        (spool / name).write_text("\n".join(files[name]) + "\n")
+        with monkeypatch.context() as stopped:  # between the two writes
+            stopped.setattr(S, "_add_calls", None)
+            with pytest.raises(Exception, match="NoneType"):
+                run()
+        run()
     lines = spark.createDataFrame([(f, i + 1, line) for f, ls in files.items() for i, line in enumerate(ls)],
                                   "file_name string, line_no long, line string")
-    assert sorted(table.read().collect()) == sorted(calls.call_rollup_hour(lines).collect())
-    rejects = spark.read.parquet(str(tmp_path / "rej")).collect()
-    assert [(r.file_name, r.line_no) for r in rejects] == [("b.dat", 4)]
+    assert sorted(S.call_totals(table).collect()) == sorted(calls.call_rollup_hour(lines).collect())
+    assert sorted((r.file_name, r.line_no) for r in rejects.read().collect()) == [("a.dat", 6), ("b.dat", 4)]
 
 
 def test_post_index_keeps_latest_across_batches(spark, tmp_path):
