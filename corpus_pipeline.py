@@ -16,28 +16,41 @@ from ledgerline.llm.tokens import tokenizer_file
 from ledgerline.sources.tables import read_table
 
 
+#: Documents that pass to a Python worker at once. Texts are long, so Spark's default would hold ten times the memory.
+BATCH_ROWS = 1000
+
+
+def _small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity classifier, trained on the labelled ones, doesn't reject."""
+    _small_batches(spark)
     return toxicity.without_toxic(docs, toxicity.fit(docs, read_table(spark, sf_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: sets of five-word shingles that are 80 % alike."""
+    _small_batches(spark)
     return set_join.one_of_each(docs, words=5, percent=80)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
+    _small_batches(spark)
     return contamination.without_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with personal data replaced by its kind; n_chars is the length of the new text."""
+    _small_batches(spark)
     return personal_data.masked(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' tokens as training sequences."""
+    _small_batches(spark)
     return packing.pack(docs, tokenizer_file("byte_bpe_50k.json"), end_id=1)
 
 
