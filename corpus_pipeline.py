@@ -51,7 +51,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' tokens as training sequences."""
     _small_batches(spark)
-    return packing.pack(docs, tokenizer_file("byte_bpe_50k.json"), end_id=1)
+    return packing.pack(docs, tokenizer_file("byte_bpe_50k.json"), end_id=1, lasting=False)
 
 
 STAGES = [

@@ -148,7 +148,7 @@ class Packer:
 
 
 def pack(docs: DataFrame, tokenizer: str, end_id: int, limits: Limits = Limits(), doc_id: str = "doc_id",
-         text: str = "text", prompt: str | None = None) -> DataFrame:
+         text: str = "text", prompt: str | None = None, lasting: bool = True) -> DataFrame:
     """Encodes and packs the documents; one row per piece.
 
     prompt names a column whose text precedes the document's and bears no loss;
@@ -167,7 +167,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, limits: Limits = Limits()
     id_type = rows.schema["doc_id"].dataType
 
     def run(batches):
-        with encoding(tokenizer, special=True) as encoder:
+        with encoding(tokenizer, special=True, lasting=lasting) as encoder:
             yield from packed(batches, encoder.encode)
 
     def packed(batches, encode):

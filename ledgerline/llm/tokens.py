@@ -14,8 +14,10 @@ import pyarrow.compute as pc
 
 from ledgerline.llm.text import codes, pieces, positions_in_rows
 
-#: Pieces whose ids a task keeps; beyond it, the store starts anew.
-KEPT_PIECES = 250_000
+#: Pieces whose ids a worker keeps; beyond it, the store starts anew.
+KEPT_PIECES = 600_000
+#: The same for a task that leaves nothing behind.
+PASSING_PIECES = 250_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -43,6 +45,7 @@ class Encoder:
         self.special = "(?i)" + "|".join(names) if special and names else None
         normalizer = self.tokenizer.normalizer
         self.lower = normalizer is not None and normalizer.normalize_str("A") == "a"
+        self.most = KEPT_PIECES
         self._forget()
 
     def _forget(self) -> None:
@@ -81,7 +84,7 @@ class Encoder:
     def _in_pieces(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
         found, counts = pieces(texts, self.lower)
         names = found.dictionary.to_pylist()
-        if len(self.slots) > KEPT_PIECES:
+        if len(self.slots) > self.most:
             self._forget()
         if new := [x for x in names if x not in self.slots]:
             self._learn(new)
@@ -99,10 +102,13 @@ def encoder(path: str, special: bool = False) -> Encoder:
 
 
 @contextmanager
-def encoding(path: str, special: bool = False) -> Iterator[Encoder]:
-    """The worker's encoder for one task; the pieces it has met are dropped at the end, as workers live on."""
+def encoding(path: str, special: bool = False, lasting: bool = True) -> Iterator[Encoder]:
+    """The worker's encoder for one task. Later tasks are faster for the pieces it has met; unless
+    lasting, these are dropped at the end, which leaves memory to jobs of other kinds."""
     found = encoder(path, special)
+    found.most = KEPT_PIECES if lasting else PASSING_PIECES
     try:
         yield found
     finally:
-        found._forget()
+        if not lasting:
+            found._forget()
