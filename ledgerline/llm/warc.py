@@ -27,7 +27,7 @@ from urllib.parse import quote
 import pyarrow as pa
 import zstandard
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.files import file_folder, new_file, stored
@@ -38,6 +38,8 @@ DICTIONARY_FRAME = 0x184D2A5D
 SAMPLE_RECORDS = 1000
 SAMPLE_BYTES = 16_384  # of each of them, at most
 DICTIONARY_BYTES = 112_640
+#: Payloads, by their number of pages, whose first page every task knows.
+FREQUENT = 1000
 #: A file is closed at this many compressed bytes.
 FILE_BYTES = 1_000_000_000
 
@@ -50,10 +52,14 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(page: object, url: str | None, payload: bytes, digest: str, refers_to: object, date: str) -> bytes:
-    """One WARC record: a response, or a revisit if refers_to names the page that has the payload."""
+def record(page: object, url: str | None, payload: bytes | None, size: int, digest: str, refers_to: object,
+           date: str) -> bytes:
+    """One WARC record: a response, or a revisit if refers_to names the page that has the payload.
+
+    size is the payload's; a revisit doesn't need the payload itself.
+    """
     revisit = refers_to is not None
-    block = _HTTP.format(len(payload)).encode() + (b"" if revisit else payload)
+    block = _HTTP.format(size).encode() + (b"" if revisit else payload)
     head = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}",
             f"WARC-Record-ID: <{_PAGE}{'' if page is None else page}>", f"WARC-Date: {date}",
             f"WARC-Payload-Digest: sha1:{digest}", "Content-Type: application/http;msgtype=response",
@@ -77,13 +83,37 @@ def build_dictionary(samples: list[bytes]) -> bytes:
     return b""
 
 
+def _with_first_pages(rows: DataFrame) -> DataFrame:
+    """The pages with their payload's size and digest, and with the page that a revisit refers to."""
+    rows = rows.withColumn("size", F.length("payload")).withColumn("digest", F.sha1("payload"))
+    shared = stored(rows.groupBy("digest").agg(F.min("page_id").alias("first_page"), F.count("*").alias("n"))
+                    .where("n > 1"), "shared-payloads")
+    frequent = shared.orderBy(F.desc("n"), "digest").limit(FREQUENT).select(
+        "digest", F.col("first_page").alias("known_page"), F.lit(True).alias("known"))
+
+    def other(page: str) -> Column:
+        return F.when(~F.col("page_id").eqNullSafe(F.col(page)), F.col(page))
+
+    rows = (rows.join(F.broadcast(frequent), "digest", "left").withColumn("known_page", other("known_page"))
+            .withColumn("payload", F.when(F.col("known_page").isNull(), F.col("payload")))
+            # Pages with a known answer find no partner below; their keys only spread them.
+            .withColumn("key", F.when(F.col("known"), F.xxhash64("page_id", "url").cast("string"))
+                        .otherwise(F.col("digest"))))
+    rest = shared.select(F.col("digest").alias("key"), "first_page")
+    return rows.join(rest, "key", "left").select(
+        "page_id", "url", "payload", "size", "digest", F.coalesce("known_page", other("first_page")).alias("refers_to"))
+
+
 def write_archives(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html",
                    date: dt.datetime | None = None, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Writes a record for each page; returns the list of files: path, records, bytes.
 
-    The only shuffle brings the pages to the smallest page of their payload's
-    digest. The dictionary's sample is bounded: SAMPLE_RECORDS records, taken
-    evenly by a hash of the page id, of SAMPLE_BYTES each.
+    The smallest page of each payload comes from a count by digest. For the
+    FREQUENT payloads that most pages share, every task knows that page, so
+    their revisits lose the payload before the shuffle and spread over all
+    tasks; each other payload has less than one in FREQUENT of all pages. The
+    dictionary's sample is bounded: SAMPLE_RECORDS records, taken evenly by a
+    hash of the page id, of SAMPLE_BYTES each.
     """
     date = (date or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     folder = file_folder(pages.sparkSession, "archives")
@@ -91,13 +121,9 @@ def write_archives(pages: DataFrame, page_id: str = "page_id", url: str = "url",
                         F.coalesce(F.encode(pages[html], "UTF-8"), F.lit(b"")).alias("payload"))
     sample = (rows.withColumn("payload", F.substring("payload", 1, SAMPLE_BYTES))
               .orderBy(F.xxhash64("page_id")).limit(SAMPLE_RECORDS).toArrow().to_pylist())
-    dictionary = build_dictionary([record(r["page_id"], r["url"], r["payload"], payload_digest(r["payload"]), None,
-                                          date) for r in sample])
-    first = (rows.groupBy(F.sha1("payload").alias("digest"))
-             .agg(F.min("page_id").alias("first_page"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    linked = (rows.withColumn("digest", F.sha1("payload")).join(first, "digest", "left")
-              .select("page_id", "url", "payload", "digest",
-                      F.when(~F.col("page_id").eqNullSafe(F.col("first_page")), F.col("first_page")).alias("refers_to")))
+    dictionary = build_dictionary([record(r["page_id"], r["url"], r["payload"], len(r["payload"]),
+                                          payload_digest(r["payload"]), None, date) for r in sample])
+    linked = _with_first_pages(rows)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trained = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
@@ -115,9 +141,9 @@ def write_archives(pages: DataFrame, page_id: str = "page_id", url: str = "url",
                     frame = zstandard.compress(dictionary)
                     out.write(struct.pack("<II", DICTIONARY_FRAME, len(frame)) + frame)
                     size = 8 + len(frame)
-                for page, address_of, payload, digest, refers_to in itertools.chain([one], pages_in):
+                for page, address_of, payload, length, digest, refers_to in itertools.chain([one], pages_in):
                     digest = base64.b32encode(bytes.fromhex(digest)).decode()
-                    frame = compress.compress(record(page, address_of, payload, digest, refers_to, date))
+                    frame = compress.compress(record(page, address_of, payload, length, digest, refers_to, date))
                     out.write(frame)
                     size, records = size + len(frame), records + 1
                     if size >= file_bytes:

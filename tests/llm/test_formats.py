@@ -35,6 +35,18 @@ def test_archives_round_trip(spark):
     assert warc.read_archives(warc.write_archives(pages.limit(0))).count() == 0
 
 
+def test_revisits_of_a_frequent_payload_travel_without_it(spark, monkeypatch):
+    monkeypatch.setattr(warc, "FREQUENT", 1)
+    rows = [(i, f"u{i}", b"same") for i in range(5, 400)] + [(None, "x", b"same"), (2, "y", b"two"), (1, "z", b"two")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, payload binary").repartition(3)
+    got = {x.url: x for x in warc._with_first_pages(pages).collect()}
+    assert len(got) == len(rows) and all(x["size"] == len(p) for (_, u, p) in rows for x in [got[u]])
+    assert [u for u, x in got.items() if x.refers_to is None and x.payload] == [
+        u for u in got if u in ("u5", "z")]
+    assert all(x.refers_to == 5 and x.payload is None for u, x in got.items() if u not in ("u5", "y", "z"))
+    assert got["y"].refers_to == 1
+
+
 def test_archive_starts_with_its_dictionary(spark):
     r = rng(1)
     pages = spark.createDataFrame([(i, None, f"<html><body>{random_text(r, 150)}") for i in range(300)],
