@@ -24,11 +24,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.text import NOT_ALPHANUMERIC, chunks, codes, hashes, mix, words
+from ledgerline.llm.text import NOT_ALPHANUMERIC, chunks, codes, hashes, mix, positions_in_rows, words
 
 WINDOW = 10
 #: Characters of benchmark text whose test strings are sent to the tasks at once.
-BLOCK_CHARS = 50_000_000
+BLOCK_CHARS = 10_000_000
 _TABLE_BITS = 16
 _STRETCH = 256  # words that one search cursor covers
 
@@ -37,10 +37,18 @@ _STRETCH = 256  # words that one search cursor covers
 class _Table:
     """Test strings of one length."""
     length: int
-    strings: np.ndarray  # word hashes, a row each, in the order of keys
-    keys: np.ndarray     # hash of the last and first words
-    owners: list[list[str]]
+    words: np.ndarray   # hashes of all words of the items
+    firsts: np.ndarray  # each test string's first word among them, in the order of keys
+    keys: np.ndarray    # hash of the last and first words
     shift: np.ndarray
+    names: list[str | None]  # the items' ids
+    owners: np.ndarray  # places in names, string after string
+    ends: np.ndarray    # of string s at s + 1
+
+    def items(self, string: int) -> set[str]:
+        """The ids of the items that hold a test string."""
+        found = self.owners[self.ends[string]:self.ends[string + 1]].tolist()
+        return {self.names[i] for i in found} - {None}
 
 
 def _blocks(h: np.ndarray, length: int) -> np.ndarray:
@@ -52,31 +60,44 @@ def _blocks(h: np.ndarray, length: int) -> np.ndarray:
     return mix(out)
 
 
-def _table(length: int, owners: dict[tuple[int, ...], set[str]]) -> _Table:
-    strings = np.array(list(owners), np.uint64).reshape(-1, length)
+def _table(length: int, h: np.ndarray, starts: np.ndarray, items: np.ndarray, names: list[str | None]) -> _Table:
+    """The table of the strings of one length that start at the given words of the given items."""
+    whole = np.zeros(len(starts), np.uint64)
+    for k in range(length):
+        whole = mix(whole + h[starts + k]) * np.uint64(0x9E3779B97F4A7C15)
+    order = np.lexsort((items, whole))  # equal strings in a row, and equal items in each of them
+    whole, starts, items = whole[order], starts[order], items[order]
+    new = np.append(True, whole[1:] != whole[:-1])
+    kept = new | np.append(True, items[1:] != items[:-1])
+    firsts, string_of, owners = starts[new], (np.cumsum(new) - 1)[kept], items[kept]
+
     size = min(2, length)
-    blocks = np.stack([_blocks(s, length) for s in strings])[:, size - 1:]
+    blocks = _blocks(h, length)
     shift = np.full(1 << _TABLE_BITS, length - size + 1, np.int64)
-    for back in range(blocks.shape[1]):
-        np.minimum.at(shift, blocks[:, -1 - back] >> np.uint64(64 - _TABLE_BITS), back)
-    keys = blocks[:, -1] + mix(blocks[:, 0])
-    order = np.argsort(keys, kind="stable")
-    listed = list(owners.values())
-    return _Table(length, strings[order], keys[order], [sorted(listed[i]) for i in order], shift)
+    for back in range(length - size + 1):
+        np.minimum.at(shift, blocks[firsts + length - 1 - back] >> np.uint64(64 - _TABLE_BITS), back)
+    keys = blocks[firsts + length - 1] + mix(blocks[firsts + size - 1])
+    by_key = np.argsort(keys, kind="stable")
+    place = np.empty_like(by_key)
+    place[by_key] = np.arange(len(by_key))
+    by_place = np.argsort(place[string_of], kind="stable")
+    ends = np.append(0, np.cumsum(np.bincount(string_of, minlength=len(firsts))[by_key]))
+    return _Table(length, h, firsts[by_key], keys[by_key], shift, names, owners[by_place], ends)
 
 
 def build_tables(ids: list, texts: pa.Array, window: int = WINDOW) -> list[_Table]:
     """The search tables of the items, one for each length of test string."""
     found, counts = words(texts.cast(pa.large_string()).fill_null(""), NOT_ALPHANUMERIC)
     h = hashes(found.dictionary)[codes(found)]
-    strings: dict[int, dict[tuple[int, ...], set[str]]] = {}
-    for item, start, n in zip(ids, np.cumsum(counts) - counts, counts, strict=True):
-        length = min(n, window)
-        for at in range(start, start + n - length + 1 if n else start):
-            owners = strings.setdefault(int(length), {}).setdefault(tuple(h[at:at + length].tolist()), set())
-            if item is not None:
-                owners.add(str(item))
-    return [_table(length, owners) for length, owners in sorted(strings.items())]
+    names = [None if item is None else str(item) for item in ids]
+    first, lengths = np.cumsum(counts) - counts, np.minimum(counts, window)
+    tables = []
+    for length in np.unique(lengths[lengths > 0]).tolist():
+        items = np.flatnonzero(lengths == length)
+        strings = counts[items] - length + 1
+        starts = np.repeat(first[items], strings) + positions_in_rows(strings)
+        tables.append(_table(length, h, starts, np.repeat(items, strings), names))
+    return tables
 
 
 def _search(h: np.ndarray, table: _Table) -> tuple[np.ndarray, np.ndarray]:
@@ -104,7 +125,7 @@ def _search(h: np.ndarray, table: _Table) -> tuple[np.ndarray, np.ndarray]:
     which = np.repeat(low, many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
     same = np.ones(len(starts), bool)
     for k in range(m):
-        same &= h[starts + k] == table.strings[which, k]
+        same &= h[starts + k] == table.words[table.firsts[which] + k]
     return starts[same], which[same]
 
 
@@ -122,7 +143,7 @@ def scan(texts: pa.LargeStringArray, tables: list[_Table]) -> tuple[np.ndarray,
         np.add.at(change, starts, 1)
         np.add.at(change, starts + table.length, -1)
         for text, string in set(zip(text_of[starts].tolist(), which.tolist(), strict=True)):
-            items[text].update(table.owners[string])
+            items[text].update(table.items(string))
     return counts, np.cumsum(change[:-1]) > 0, items
 
 
