@@ -7,8 +7,10 @@ vector's best. A list full of links (pairs at or above the threshold) is
 saturated and may double each round. An audit compares vectors with all others
 until it has seen enough that have links. Each of them counts alike, however
 many links it has; while too large a share of their true links is missing, more
-rounds follow with new projections. If no audit passes, all vectors of a label
-are compared in blocks, which takes time with the square of their number.
+rounds follow with new projections. Where links are too rare for that, a second
+search that knows nothing of the first, by projections of its own, must also
+meet nearly only links that the first has found. If no audit passes, all vectors
+of a label are compared in blocks, which takes time with the square of their number.
 
 Links are then counted within each component in blocks of bounded size, and
 only counts leave the tasks. Equal vectors are one node throughout, so copies
@@ -38,7 +40,7 @@ ROUNDS = 2       # before each audit
 MOST_AUDITS = 5
 AUDITED = 1024   # vectors in an audit's first draw, picked by a hash; each further draw triples all before it
 MOST_AUDITED = 16_384
-LINKED = 200     # vectors with links that an audit must see, unless it has drawn all vectors
+LINKED = 200     # vectors with links that an audit must see to be enough, unless it has drawn all vectors
 LEAST_RECALL = 0.98
 _CELL = 64       # vectors of a label in a cell of a projection, on average at most
 _NEAR = 8        # places in a projection's order that are compared
@@ -186,10 +188,10 @@ def _shares(placed: DataFrame, asked: pa.Table, threshold: float) -> list[float]
     return [row["found"] / row["links"] for row in sums.collect()]
 
 
-def _recall(vectors: DataFrame, known: DataFrame, threshold: float) -> float:
+def _recall(vectors: DataFrame, known: DataFrame, threshold: float, seed: int = 0) -> float:
     """The share of a vector's true links that lie within its component, averaged over audited vectors with links.
 
-    It is 0 if too few of them were seen to tell.
+    If fewer than LINKED of them were seen, it is at most the share that a second search gives.
     """
     placed = vectors.join(known, "node", "left").select(
         "node", "label", "size", "vector", F.coalesce("component", "node").alias("component"))
@@ -203,7 +205,18 @@ def _recall(vectors: DataFrame, known: DataFrame, threshold: float) -> float:
             return float(np.mean(shares)) if shares else 1.0
         drawn += wanted
         wanted = 3 * drawn
-    return 0.0
+    return min(float(np.mean(shares)) if shares else 1.0, _met_again(vectors, known, threshold, seed))
+
+
+def _met_again(vectors: DataFrame, known: DataFrame, threshold: float, seed: int) -> float:
+    """The share of a vector's links met by new projections that lie within its component, averaged over vectors."""
+    links = _projected(vectors, MOST_AUDITS + seed).where(F.col("cosine") >= threshold).select("node", "other").distinct()
+    other = known.select(F.col("node").alias("other"), F.col("component").alias("theirs"))
+    within = F.coalesce(F.col("component") == F.col("theirs"), F.lit(False)).cast("int")
+    shares = links.join(known, "node", "left").join(other, "other", "left").groupBy("node").agg(
+        F.avg(within).alias("share"))
+    mean = shares.agg(F.avg("share")).first()[0]
+    return 1.0 if mean is None else mean
 
 
 def _missed(vectors: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
@@ -273,13 +286,13 @@ def near_duplicates(rows: DataFrame, threshold: float = 0.98, vec_id: str = "vec
             found = pairs.where((F.col("cosine") >= threshold) & (F.col("node") > F.col("other"))).select(
                 F.col("node").alias("a"), F.col("other").alias("b")).distinct()
             links = found if links is None else links.unionByName(found)
-            lists = stored(_best(pairs, threshold, turn), "neighbours")
+            lists = stored(_best(pairs, threshold, audit + turn), "neighbours")
             pairs = _joined(lists, vectors)
         last = stored(pairs.where((F.col("cosine") >= threshold) & (F.col("node") > F.col("other"))).select(
             F.col("node").alias("a"), F.col("other").alias("b")).distinct(), "links")
         links = links.unionByName(last)
         known = components(links)
-        if _recall(vectors, known, threshold) >= LEAST_RECALL:
+        if _recall(vectors, known, threshold, audit) >= LEAST_RECALL:
             break
     else:
         known = components(links.unionByName(_missed(vectors, known, threshold)))

@@ -197,6 +197,33 @@ def test_a_large_group_does_not_hide_lost_pairs(spark):
     assert near_vectors._recall(vectors.where("node >= 300"), few, 0.98) == 0
 
 
+def test_rare_links_that_were_found_need_no_comparison_of_all_pairs(spark, monkeypatch):
+    def never(*_):
+        raise AssertionError("compares all pairs")
+    monkeypatch.setattr(near_vectors, "_missed", never)
+    r = np.random.default_rng(8)
+    x = r.standard_normal((18_000, 24))
+    x[:50] = x[50:100] + 0.02 * r.standard_normal((50, 24))
+    table = spark.createDataFrame([(i, row.tolist(), 0) for i, row in enumerate(x)],
+                                  "vec_id long, embedding array<double>, label int").repartition(8)
+    got = {row.vec_id: row.component_id for row in near_vectors.near_duplicates(table).where("n_links > 0").collect()}
+    assert got == {i: i % 50 for i in range(100)}
+
+
+def test_rare_links_that_were_missed_fail_the_audit(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "AUDITED", 8)
+    monkeypatch.setattr(near_vectors, "MOST_AUDITED", 16)  # of 3000: hardly any of them has a link
+    r = np.random.default_rng(9)
+    x = r.standard_normal((3000, 24))
+    x[:20] = x[20:40] + 0.02 * r.standard_normal((20, 24))
+    vectors = spark.createDataFrame([(i, 0, 24, row.tolist()) for i, row in enumerate(x)],
+                                    "node long, label int, size int, vector array<double>")
+    half = spark.createDataFrame([(i + k, i) for i in range(10) for k in (0, 20)], "node long, component long")
+    assert near_vectors._recall(vectors, half, 0.98) == pytest.approx(0.5, abs=0.1)
+    every = spark.createDataFrame([(i + k, i) for i in range(20) for k in (0, 20)], "node long, component long")
+    assert near_vectors._recall(vectors, every, 0.98) == 1
+
+
 def test_links_that_the_search_cannot_find_are_found_in_blocks(spark, monkeypatch):
     for name, value in {"PROJECTIONS": 1, "_NEAR": 1, "MOST_AUDITS": 1, "_WIDE": 500}.items():
         monkeypatch.setattr(near_vectors, name, value)
