@@ -222,16 +222,35 @@ def test_language_model_counts_and_gain(spark):
     assert language_model.score(docs, docs.limit(0)).where("n_known > 0").count() == 0
 
 
-def test_model_probabilities_sum_to_one():
-    r = np.random.default_rng(0)
-    size = language_model.CLASSES * language_model.MEMBERS
-    share = r.dirichlet(np.ones(size))
-    model = language_model.Model(np.log(language_model._by_class(share)).astype(np.float32))
-    outcomes = r.integers(0, size, 5000)
-    features = language_model._features(outcomes, np.array([5000]))
+@pytest.mark.parametrize("width", [32, 45])
+def test_model_probabilities_sum_to_one(width):
+    r, shape = np.random.default_rng(0), language_model.Shape(width)
+    share = r.dirichlet(np.ones(shape.outcomes))
+    model = language_model.Model(shape, np.log(shape.by_class(share)).astype(np.float32))
+    outcomes = r.integers(0, shape.outcomes, 5000)
+    features = shape.features(outcomes, np.array([5000]))
     model.descend(features, outcomes, np.zeros(len(model.weights), np.float32))
-    same = np.repeat(features[:, 7:8], size, axis=1)
-    assert math.isclose(np.exp(model.log_probability(same, np.arange(size))).sum(), 1, rel_tol=1e-4)
+    same = np.repeat(features[:, 7:8], shape.outcomes, axis=1)
+    assert math.isclose(np.exp(model.log_probability(same, np.arange(shape.outcomes))).sum(), 1, rel_tol=1e-4)
+
+
+def test_model_grows_with_the_words():
+    shapes = [language_model.Shape.fitting(10 ** k) for k in range(5, 11)]
+    sizes = [(x.outcomes, x.rows * x.width * 4) for x in shapes]
+    assert sizes == sorted(sizes) and sizes[0][0] == 1024
+    assert sizes[-1][0] > 17_000 and sizes[-1][1] < 420_000_000
+
+
+def test_a_model_with_more_outcomes_learns_more(spark, monkeypatch):
+    # Words come in fixed pairs, too many of them for the smallest model to know each.
+    r = rng(11)
+    texts = [" ".join(f"a{k} b{k}" for k in (r.randrange(800) for _ in range(1000))) for _ in range(400)]
+    docs, gains = documents(spark, texts), []
+    for width in (32, 48):
+        monkeypatch.setattr(language_model.Shape, "fitting", classmethod(lambda cls, _, width=width: cls(width)))
+        rows = language_model.score(docs, docs.where("doc_id < 350")).where("doc_id >= 350").collect()
+        gains.append(sum(x.score - x.base_score for x in rows) / sum(x.n_tokens for x in rows))
+    assert gains[1] > gains[0] > 0
 
 
 def test_components_of_a_path_and_a_star(spark):
