@@ -8,7 +8,6 @@ twice.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -17,10 +16,8 @@ WORD_STATE = "count long"
 WORD_OUTPUT = "partition int, offset long, position int, word string, count long"
 VOTE_STATE = "last_offset long, colour string"
 VOTE_OUTPUT = "colour string, delta long"
-USER_STATE = "profile string, waiting string"
 CALL_STATE = "file_name string, line_no long, entry string"
 CALL_OUTPUT = "entry string, sign int"
-ENRICHED_OUTPUT = "seq long, key string, value string"
 
 
 def word_updates(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
@@ -53,47 +50,6 @@ def colour_moves(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator
     yield pd.DataFrame({"colour": colours, "delta": pd.Series(deltas, dtype="int64")})
 
 
-def _joined(purchase: str, profile: str | None) -> str:
-    if profile is None:
-        return f"Purchase={purchase} ,UserInfo=null"
-    return f"Purchase={purchase} ,UserInfo=[{profile}]"
-
-
-def enrich_purchases(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Each purchase once, with the profile current at its seq (a null value
-    deletes a profile); user changes emit nothing.
-
-    Rows wait in state until both logs have passed their seq, which the
-    watermark tells: only then are all earlier changes of the user known.
-    Rows without a key belong to no user; they only move the watermark.
-    """
-    if key[0] is None:
-        for _ in batches:
-            pass
-        return
-    profile, waiting = state.get if state.exists else (None, "[]")
-    waiting = json.loads(waiting)
-    if not state.hasTimedOut:
-        for rows in batches:
-            values = rows["value"].astype(object).where(rows["value"].notna(), None)
-            waiting += zip(rows["seq"].tolist(), (~rows["is_user"]).tolist(), values, strict=True)
-    passed, out = state.getCurrentWatermarkMs(), []
-    waiting.sort(key=lambda row: tuple(row[:2]))  # on equal seq a user change comes first
-    ready = sum(seq <= passed for seq, _, _ in waiting)
-    for seq, is_purchase, value in waiting[:ready]:
-        if is_purchase:
-            out.append((seq, key[0], _joined(value, profile)))
-        else:
-            profile = value
-    waiting = waiting[ready:]
-    state.update((profile, json.dumps(waiting)))
-    purchases = [seq for seq, is_purchase, _ in waiting if is_purchase]
-    if purchases:
-        state.setTimeoutTimestamp(purchases[0])
-    if out:
-        yield pd.DataFrame(out, columns=["seq", "key", "value"])
-
-
 def latest_copy(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """What a record's newest copy changes: its entry with sign 1 and, if an
     earlier copy was counted, that one's entry with sign -1. Copies are ordered

@@ -80,6 +80,26 @@ def test_stream_enrichment_waits_for_the_log_behind(spark, ahead):
     assert sorted(table.read().collect()) == sorted(batch.collect())
 
 
+def test_stream_enrichment_remembers_how_far_a_silent_log_has_come(spark, tmp_path):
+    # Made-up users and purchases; the user log sends nothing after the restart.
+    def send(log, *rows):
+        spark.createDataFrame([(k, v, 0, s, T0, s) for k, v, s in rows], SEQ_LOG).coalesce(1).write.mode("append").parquet(
+            str(tmp_path / log))
+
+    table, schema = KeyedTable(spark, str(tmp_path / "t"), ["seq"]), spark.createDataFrame([], SEQ_LOG).schema
+
+    def run():
+        S.start_enrichment(spark, str(tmp_path / "purchases"), str(tmp_path / "users"), schema, schema,
+                           str(tmp_path / "cp"), table).awaitTermination()
+    send("users", ("john", "U1", 1), ("john", None, 5), (None, None, 20))
+    send("purchases", ("john", "Apples", 2))
+    run()
+    send("purchases", ("john", "Pen", 6), ("bob", "Books", 7))
+    run()
+    assert sorted(tuple(r) for r in table.read().select("seq", "value").collect()) == [
+        (2, "Purchase=Apples ,UserInfo=[U1]"), (6, "Purchase=Pen ,UserInfo=null"), (7, "Purchase=Books ,UserInfo=null")]
+
+
 def _record(values: dict) -> str:
     from ledgerline.sources.spool import CALL_RECORD_FIELDS
     defaults = {"string": "x", "long": "1", "int": "2", "double": "1.5", "boolean": "true"}
