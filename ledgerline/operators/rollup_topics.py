@@ -88,10 +88,24 @@ def topic_records(changelogs: dict[str, DataFrame], keys: list[str], measures: l
     return out
 
 
-def sink_flush(records: DataFrame, tables: dict[str, KeyedTable], batch_id: str,
+def waiting_flushes(flushes: list[int]) -> list[list[int]]:
+    """Flushes that wait for a sink, in groups to be written together.
+
+    Every write replaces the table, so a group has as many flushes as all
+    groups before it: the table is written a few times, however many wait.
+    """
+    groups, done = [], 0
+    while done < len(flushes):
+        groups.append(flushes[done:2 * done or 1])
+        done += len(groups[-1])
+    return groups
+
+
+def sink_flush(records: DataFrame, tables: dict[str, KeyedTable], batch_id: str | list[str],
                sparse: bool = False) -> None:
-    """One flush: the last record per (topic, key) wins, then each topic's
-    rows are upserted into its table."""
+    """One flush, or several in a row with a list of their ids: the last
+    record per (topic, key) wins, then each topic's rows are upserted into its
+    table."""
     for topic, table in tables.items():
         rows = records.where(F.col("topic") == topic).select("key.*", "value.*", "order")
         table.upsert(rows, batch_id=batch_id, order="order", sparse=sparse)

@@ -153,7 +153,7 @@ class KeyedTable:
         return self._read(state)
 
     # -- writing ----------------------------------------------------------
-    def upsert(self, batch: DataFrame, batch_id: str | None = None, order: str | None = None,
+    def upsert(self, batch: DataFrame, batch_id: str | list[str] | None = None, order: str | None = None,
                sparse: bool = False, keep_order: bool = False, unique: bool = False,
                partitions: list[str] | None = None) -> bool:
         """Insert new keys and update existing ones from ``batch``.
@@ -165,9 +165,15 @@ class KeyedTable:
         stored row only when it is later. Returns False when ``batch_id`` was
         applied before. ``unique`` says the batch has one row per key;
         ``partitions`` names the partition values it touches, when known.
+        Several batches that follow each other in ``order`` can be given as
+        one, with a list of their ids; either all or none are applied before.
         """
         state = self._load()
-        if batch_id is not None and batch_id in state.batches:
+        ids = [batch_id] if isinstance(batch_id, str) else batch_id or []
+        known = [i in state.batches for i in ids]
+        if any(known):
+            if not all(known):
+                raise ValueError(f"only some of these batches were applied before: {ids}")
             return False
         if not unique:
             batch = dedupe_last(batch, self.keys, order, sparse)
@@ -204,7 +210,7 @@ class KeyedTable:
         partitions = dict(state.partitions)
         for p in touched:
             partitions[p] = version
-        batches = _applied(state, batch_id)
+        batches = _applied(state, ids)
         self._commit(_State(version, schema, partitions, batches))
         return True
 
@@ -273,9 +279,9 @@ def _partition_key(value) -> str:
     return NULL_PARTITION if value is None else str(value)
 
 
-def _applied(state: _State, batch_id: str | None) -> list[str]:
-    batches = state.batches + ([batch_id] if batch_id is not None else [])
-    return batches[-KEEP_BATCH_IDS:]
+def _applied(state: _State, batch_id: str | list[str] | None) -> list[str]:
+    ids = [batch_id] if isinstance(batch_id, str) else batch_id or []
+    return (state.batches + ids)[-max(KEEP_BATCH_IDS, len(ids)):]
 
 
 def _merge_schema(old: StructType, new: StructType) -> StructType:

@@ -314,15 +314,15 @@ def _rollup_sink(spark, d, sparse: bool):
     records = rollup_topics.flush_ids(records, files_per_flush=5).drop("file_name")
     work = new_work_dir(spark, "rollup-sink")
     # Staged once, one folder per flush: each flush reads only its own records.
-    records.write.partitionBy("flush").parquet(f"{work}/records")
+    records.repartition("flush").write.partitionBy("flush").parquet(f"{work}/records")
     records = spark.read.parquet(f"{work}/records")
     names = rollup_topics.route([rollup_topics.CALL_HOUR_TOPIC, rollup_topics.CALL_DAY_TOPIC],
                                 "BILLING")
     tables = {t: KeyedTable(spark, f"{work}/{names[t]}", keys) for t in names}
     flushes = [r[0] for r in records.select("flush").distinct().orderBy("flush").collect()]
-    for flush in flushes:
-        rollup_topics.sink_flush(records.where(F.col("flush") == flush), tables,
-                                 batch_id=f"flush={flush}", sparse=sparse)
+    for group in rollup_topics.waiting_flushes(flushes):
+        rollup_topics.sink_flush(records.where(F.col("flush").between(group[0], group[-1])), tables,
+                                 batch_id=[f"flush={flush}" for flush in group], sparse=sparse)
     return tables, names, keys
 
 

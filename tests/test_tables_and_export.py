@@ -1,6 +1,7 @@
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators import export
@@ -170,3 +171,24 @@ def test_command_line_writes_a_job_result(spark, data_root, tmp_path):
     main(["data_usage_rollup_day", small, str(tmp_path / "out")])
     from ledgerline.plans import jobs
     assert spark.read.parquet(str(tmp_path / "out")).count() == jobs.data_usage_rollup_day(spark, small).count()
+
+
+@pytest.mark.parametrize("sparse", [False])
+def test_waiting_flushes_are_written_together(spark, tmp_path, sparse):
+    from ledgerline.operators import rollup_topics
+    # Made-up totals: key 1 changes with every flush, the others come once; b is often null.
+    rows = [(f, k, f * 10 + k, None if f % 3 else f, f"f{f:02d}") for f in range(20) for k in (1, f + 2)]
+    records = spark.createDataFrame(rows, "flush int, k int, a int, b int, file string").selectExpr(
+        "flush", "'t' AS topic", "struct(k) AS key", "struct(a, b) AS value", "file AS order")
+    table = KeyedTable(spark, str(tmp_path / "t"), ["k"])
+    for _ in range(2):  # the second time changes nothing
+        for group in rollup_topics.waiting_flushes(list(range(20))):
+            rollup_topics.sink_flush(records.where(records.flush.between(group[0], group[-1])), {"t": table},
+                                     [f"flush={f}" for f in group], sparse=sparse)
+    want = {}
+    for _, k, a, b, _ in rows:
+        want[k] = (a, want[k][1] if sparse and b is None and k in want else b)
+    assert {r.k: (r.a, r.b) for r in table.read().collect()} == want
+    assert table.version == 6  # 1, 1, 2, 4, 8 and 4 flushes
+    with pytest.raises(ValueError, match="only some"):
+        table.upsert(table.read(), batch_id=["flush=19", "flush=20"])
