@@ -173,7 +173,7 @@ def test_command_line_writes_a_job_result(spark, data_root, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == jobs.data_usage_rollup_day(spark, small).count()
 
 
-@pytest.mark.parametrize("sparse", [False])
+@pytest.mark.parametrize("sparse", [False, True])
 def test_waiting_flushes_are_written_together(spark, tmp_path, sparse):
     from ledgerline.operators import rollup_topics
     # Made-up totals: key 1 changes with every flush, the others come once; b is often null.
