@@ -18,18 +18,25 @@ VOTE_STATE = "last_offset long, colour string"
 VOTE_OUTPUT = "colour string, delta long"
 CALL_STATE = "file_name string, line_no long, entry string"
 CALL_OUTPUT = "entry string, sign int"
+#: Rows of a result that are built at a time.
+ROWS_AT_ONCE = 100_000
 
 
 def word_updates(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """Each token of a word in arrival order with the word's count after it."""
     (count,) = state.get if state.exists else (0,)
-    rows = pd.concat(list(batches)).sort_values(["timestamp", "partition", "offset", "position"])
-    counts = count + pd.RangeIndex(1, len(rows) + 1).to_numpy(dtype="int64")
-    state.update((int(counts[-1]) if len(rows) else count,))
-    yield pd.DataFrame({"partition": rows["partition"].to_numpy(dtype="int32"),
-                        "offset": rows["offset"].to_numpy(dtype="int64"),
-                        "position": rows["position"].to_numpy(dtype="int32"),
-                        "word": [key[0]] * len(rows), "count": counts})
+    # A frequent word has many rows: only their places are held, and results leave in parts.
+    order = ["timestamp", "partition", "offset", "position"]
+    rows = pd.concat([b[order] for b in batches]).sort_values(order)
+    state.update((count + len(rows),))
+    for start in range(0, len(rows), ROWS_AT_ONCE):
+        part = rows.iloc[start:start + ROWS_AT_ONCE]
+        first = count + start + 1
+        yield pd.DataFrame({"partition": part["partition"].to_numpy(dtype="int32"),
+                            "offset": part["offset"].to_numpy(dtype="int64"),
+                            "position": part["position"].to_numpy(dtype="int32"),
+                            "word": [key[0]] * len(part),
+                            "count": pd.RangeIndex(first, first + len(part)).to_numpy(dtype="int64")})
 
 
 def colour_moves(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:

@@ -201,3 +201,25 @@ def test_stream_colour_changelog_equals_batch(spark, tmp_path):
                                                              str(tmp_path / "cp"), changes, state))
     batch = colours.colour_count_changelog(colours.valid_votes(spark.createDataFrame(rows, LOG)))
     assert sorted(changes.read().collect()) == sorted(batch.collect())
+
+
+def test_word_updates_leave_in_parts_without_copies_of_the_word(monkeypatch):
+    import pandas as pd
+
+    from ledgerline.streaming import state as W
+
+    class Counter:  # stands in for the word's stored count
+        exists, get = True, (5,)
+
+        def update(self, value):
+            self.get = value
+
+    monkeypatch.setattr(W, "ROWS_AT_ONCE", 3, raising=False)
+    batches = [pd.DataFrame({"timestamp": [T0] * 4, "partition": [0] * 4, "offset": offsets, "position": [0] * 4,
+                             "word": ["kafka"] * 4}) for offsets in ([7, 6, 5, 4], [3, 2, 1, 0])]
+    stored = Counter()
+    parts = list(W.word_updates(("kafka",), iter(batches), stored))
+    assert [len(p) for p in parts] == [3, 3, 2]
+    together = pd.concat(parts)
+    assert together["offset"].tolist() == list(range(8)) and together["count"].tolist() == list(range(6, 14))
+    assert stored.get == (13,)
