@@ -16,8 +16,6 @@ WORD_STATE = "count long"
 WORD_OUTPUT = "partition int, offset long, position int, word string, count long"
 VOTE_STATE = "last_offset long, colour string"
 VOTE_OUTPUT = "colour string, delta long"
-CALL_STATE = "file_name string, line_no long, entry string"
-CALL_OUTPUT = "entry string, sign int"
 #: Rows of a result that are built at a time.
 ROWS_AT_ONCE = 100_000
 
@@ -55,24 +53,3 @@ def colour_moves(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator
         colour, last_offset = new, int(offset)
     state.update((last_offset, colour))
     yield pd.DataFrame({"colour": colours, "delta": pd.Series(deltas, dtype="int64")})
-
-
-def latest_copy(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """What a record's newest copy changes: its entry with sign 1 and, if an
-    earlier copy was counted, that one's entry with sign -1. Copies are ordered
-    by file name and line. Rejected lines pass through with sign 0."""
-    counted = state.get if state.exists else ("", -1, None)
-    newest, out = counted, []
-    for rows in batches:
-        for file, line, entry, rejected in zip(rows["file_name"], rows["line_no"], rows["entry"], rows["rejected"],
-                                               strict=True):
-            if rejected:
-                out.append((entry, 0))
-            elif (file, line) > newest[:2]:
-                newest = (file, int(line), entry)
-    if newest != counted:
-        state.update(newest)
-        if newest[2] != counted[2]:
-            out += [(counted[2], -1)] * (counted[2] is not None) + [(newest[2], 1)]
-    if out:
-        yield pd.DataFrame(out, columns=["entry", "sign"])

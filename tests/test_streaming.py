@@ -136,6 +136,25 @@ def test_spool_files_stream_into_hourly_totals(spark, tmp_path, monkeypatch, ord
     assert sorted((r.file_name, r.line_no) for r in rejects.read().collect()) == [("a.dat", 6), ("b.dat", 4)]
 
 
+def test_copies_of_calls_are_found_without_python_calls_per_record(spark, tmp_path):
+    spool = tmp_path / "spool"
+    spool.mkdir()
+    # Made-up spool files; copies of IR1 move it between hours, and the newest file comes first.
+    files = {name: [_record({"internalreferenceid": "IR1", "starttime": f"2019-03-18 {hour}:00:00"}),
+                    _record({"internalreferenceid": f"IR-{name}", "starttime": "2019-03-18 10:30:00"})]
+             for name, hour in (("c.dat", 12), ("a.dat", 10), ("d.dat", 13), ("b.dat", 11))}
+    table = KeyedTable(spark, str(tmp_path / "t"), S.CALL_KEYS)
+    rejects = KeyedTable(spark, str(tmp_path / "rejects"), ["file_name", "line_no"])
+    for name, lines in files.items():
+        (spool / name).write_text("\n".join(lines) + "\n")
+        query = S.start_call_rollup(spark, str(spool), str(tmp_path / "cp"), table, rejects)
+        query.awaitTermination()
+        assert not [op for p in query.recentProgress for op in p["stateOperators"]]
+    lines = spark.createDataFrame([(f, i + 1, line) for f, ls in files.items() for i, line in enumerate(ls)],
+                                  "file_name string, line_no long, line string")
+    assert sorted(S.call_totals(table).collect()) == sorted(calls.call_rollup_hour(lines).collect())
+
+
 def test_post_index_keeps_latest_across_batches(spark, tmp_path):
     from ledgerline.operators import posts
     # Made-up posts: id 1 delivered three times, a later delivery edited.
