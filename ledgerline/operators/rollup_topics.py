@@ -21,37 +21,50 @@ CALL_DAY_TOPIC = "call-record-day"
 CALL_MEASURES = ["call_count", "cost", "duration"]
 
 
-def call_changelog(lines: DataFrame, grain: str = "hour", zone: str = "Europe/Oslo") -> DataFrame:
-    """Running call totals per key after each spool file, in file order.
-
-    Columns: the rollup key, the measures and ``file_name``, which orders
-    the records. The last record of a key equals its total.
-    """
+def hourly_totals_by_file(lines: DataFrame) -> DataFrame:
+    """What each spool file adds to the hourly call totals: the rollup key,
+    ``file_name`` and the measures, money as decimal. Both grains of
+    :func:`changelog_of_totals` come from these rows, so that lines need
+    parsing once."""
     recs = unique_records(valid_records(lines),
                           ["file_name", "starttime", "calltype", "terminationreason",
                            "rateplanname", "cost", "duration"])
-    start = parse_wall_clock(F.col("starttime"), "UTC")
-    period = hour_start(start) if grain == "hour" else local_day_start(hour_start(start), zone)
     keyed = recs.select(
-        period.alias("period_start"),
+        hour_start(parse_wall_clock(F.col("starttime"), "UTC")).alias("period_start"),
         fill(F.col("calltype").cast("string"), UNKNOWN).alias("call_type"),
         fill(F.col("terminationreason").cast("string"), UNKNOWN).alias("termination_reason"),
         fill(F.col("rateplanname"), UNKNOWN).alias("rate_plan_name"),
         "file_name", "cost", "duration").where(F.col("period_start").isNotNull())
+    return keyed.groupBy("period_start", *CALL_DIMS, "file_name").agg(
+        F.count("*").alias("call_count"), F.sum(F.col("cost").cast(MONEY)).alias("cost"),
+        F.sum("duration").alias("duration"))
+
+
+def changelog_of_totals(by_file: DataFrame, grain: str = "hour", zone: str = "Europe/Oslo") -> DataFrame:
+    """Running call totals per key after each spool file, in file order.
+
+    Columns: the rollup key, the measures and ``file_name``, which orders
+    the records. The last record of a key equals its total.
+    """
     keys = ["period_start", *CALL_DIMS]
-    per_file = keyed.groupBy(*keys, "file_name").agg(
-        F.count("*").alias("n"), F.sum(F.col("cost").cast(MONEY)).alias("c"),
-        F.sum("duration").alias("d"))
+    if grain != "hour":
+        by_file = (by_file.withColumn("period_start", local_day_start(F.col("period_start"), zone))
+                   .groupBy(*keys, "file_name").agg(*[F.sum(m).alias(m) for m in CALL_MEASURES]))
     # Groups are (key, files touching it): small, so a plain window is fine.
     upto = Window.partitionBy(*keys).orderBy("file_name").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    return per_file.select(
-        *keys, F.sum("n").over(upto).cast("long").alias("call_count"),
-        F.sum("c").over(upto).cast("double").alias("cost"),
-        F.sum("d").over(upto).cast("long").alias("duration"),
+    return by_file.select(
+        *keys, F.sum("call_count").over(upto).cast("long").alias("call_count"),
+        F.sum("cost").over(upto).cast("double").alias("cost"),
+        F.sum("duration").over(upto).cast("long").alias("duration"),
         "file_name")
 
 
+def call_changelog(lines: DataFrame, grain: str = "hour", zone: str = "Europe/Oslo") -> DataFrame:
+    """:func:`changelog_of_totals` straight from spool lines."""
+    return changelog_of_totals(hourly_totals_by_file(lines), grain, zone)
+
+
 def flush_ids(changelog: DataFrame, files_per_flush: int) -> DataFrame:
     """Adds ``flush``: consecutive spool files, ``files_per_flush`` at a time.
 

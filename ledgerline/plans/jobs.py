@@ -300,10 +300,13 @@ def idempotent_hourly_upsert(spark, d):
 
 
 def _rollup_sink(spark, d, sparse: bool):
-    lines = _lines(spark, d)
     keys = ["period_start", *calls.CALL_DIMS]
-    hour = rollup_topics.call_changelog(lines, "hour", ZONE)
-    day = rollup_topics.call_changelog(lines, "day", ZONE)
+    work = new_work_dir(spark, "rollup-sink")
+    # Stored, as both topics and the list of files come from it: lines are parsed once.
+    rollup_topics.hourly_totals_by_file(_lines(spark, d)).write.parquet(f"{work}/by-file")
+    by_file = spark.read.parquet(f"{work}/by-file")
+    hour = rollup_topics.changelog_of_totals(by_file, "hour", ZONE)
+    day = rollup_topics.changelog_of_totals(by_file, "day", ZONE)
     if sparse:
         hour = rollup_topics.sparse_changelog(hour, keys, rollup_topics.CALL_MEASURES, "file_name")
         day = rollup_topics.sparse_changelog(day, keys, rollup_topics.CALL_MEASURES, "file_name")
@@ -312,7 +315,6 @@ def _rollup_sink(spark, d, sparse: bool):
         keys, rollup_topics.CALL_MEASURES, "file_name")
     records = records.withColumn("file_name", F.col("order"))
     records = rollup_topics.flush_ids(records, files_per_flush=5).drop("file_name")
-    work = new_work_dir(spark, "rollup-sink")
     # Staged once, one folder per flush: each flush reads only its own records.
     records.repartition("flush").write.partitionBy("flush").parquet(f"{work}/records")
     records = spark.read.parquet(f"{work}/records")

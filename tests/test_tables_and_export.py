@@ -192,3 +192,23 @@ def test_waiting_flushes_are_written_together(spark, tmp_path, sparse):
     assert table.version == 6  # 1, 1, 2, 4, 8 and 4 flushes
     with pytest.raises(ValueError, match="only some"):
         table.upsert(table.read(), batch_id=["flush=19", "flush=20"])
+
+
+def test_rollup_topics_parse_spool_lines_once(spark, tmp_path, monkeypatch):
+    from ledgerline.operators import calls, rollup_topics
+    from ledgerline.plans import jobs
+    from ledgerline.sources.spool import CALL_RECORD_FIELDS
+    defaults = {"string": "x", "long": "1", "int": "2", "double": "1.5", "boolean": "true"}
+
+    def record(key, start):  # made up for the test
+        values = {"internalreferenceid": key, "starttime": start}
+        return ";".join(values.get(n, defaults[k]) for n, k in CALL_RECORD_FIELDS)
+    lines = spark.createDataFrame(
+        [(f"{i % 7}.dat", i, record(f"IR{i % 15}", f"2019-03-18 {10 + i % 3}:00:00")) for i in range(20)],
+        "file_name string, line_no long, line string")
+    lines.write.parquet(str(tmp_path / "cdr_lines.parquet"))
+    parsed = []
+    monkeypatch.setattr(rollup_topics, "valid_records", lambda rows: parsed.append(1) or calls.valid_records(rows))
+    found = jobs.sparse_upsert(spark, str(tmp_path))
+    assert sorted(found.collect()) == sorted(calls.call_rollup_hour(lines).collect())
+    assert len(parsed) == 1
