@@ -18,8 +18,8 @@ def parse_transactions(log: DataFrame) -> DataFrame:
     Valid: a JSON object with a string name, an integer price and an
     ISO-8601 date-time with a time of day (no zone means UTC).
     """
-    doc = J.parse(F.col("value"))
-    staged = log.withColumn("_doc", doc)
+    # Exploded, so that Spark doesn't parse the value anew for every column and filter that uses it.
+    staged = log.select("*", F.explode(F.array(J.parse(F.col("value")))).alias("_doc"))
     d = F.col("_doc")
     name = J.string_at(d, "$.name")
     price = J.integer_at(d, "$.price")

@@ -210,3 +210,16 @@ def test_spool_text_lines(spark, tmp_path):
     rows = sorted((r.file_name, r.line_no, r.line) for r in read_spool_text(spark, str(tmp_path)).collect())
     assert rows == [("a.dat", 1, "x"), ("a.dat", 2, ""), ("b.dat", 1, "p"), ("b.dat", 2, "q"),
                     ("c.dat", 1, "last-no-newline")]
+
+
+def test_transactions_are_not_parsed_anew_for_each_column(spark, capsys):
+    # Made-up transactions, one of them without a price.
+    values = ['{"name": "ann", "price": 3, "time": "2019-03-18T10:00:00Z"}', '{"name": "ann"}', "broken", None]
+    log = spark.createDataFrame([("k", v, 0, i) for i, v in enumerate(values)],
+                                "key string, value string, partition int, offset long")
+    balances = transactions.account_balance(transactions.parse_transactions(log))
+    capsys.readouterr()
+    balances.explain()
+    # Once for the check that nothing follows the value, once for the value.
+    assert capsys.readouterr().out.count("parseJson(") == 2
+    assert [r[:3] for r in balances.collect()] == [("ann", 1, 3)]
