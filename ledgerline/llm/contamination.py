@@ -194,7 +194,7 @@ def without_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW
     """The documents, with all their columns, in which no test string occurs."""
     for tables in _table_blocks(items, window, block_chars, item_id, item_text):
         def keep(batches, tables=tables):
-            for rows, texts in chunks(batches, text):
+            for rows, texts in chunks(batches, text, max_bytes=1_000_000):
                 counts, hit, _ = scan(texts, tables)
                 hits = np.diff(np.append(0, np.cumsum(hit))[np.append(0, np.cumsum(counts))])
                 yield rows.filter(pa.array(hits == 0))

@@ -27,10 +27,12 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from ledgerline.llm.text import chunks
+from ledgerline.llm.text import CHUNK_BYTES, chunks
 from ledgerline.llm.tokens import encoding
 
 OPEN_SEQUENCES = 128
+#: Text that a task encodes at a time if it leaves memory to jobs of other kinds.
+PASSING_BYTES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -175,7 +177,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, limits: Limits = Limits()
         numbers = itertools.count(TaskContext.get().partitionId() << 40)
 
         def examples():
-            for batch, texts in chunks(batches):
+            for batch, texts in chunks(batches, max_bytes=CHUNK_BYTES if lasting else PASSING_BYTES):
                 ids, counts = encode(texts)
                 ends = np.cumsum(counts)
                 parts = [ids[e - n:e] for e, n in zip(ends, counts, strict=True)]

@@ -1,17 +1,21 @@
 """Exact similarity join of word n-gram sets by set relations.
 
 Documents link when the Jaccard similarity of their shingle sets reaches a
-threshold. The join skips work by two relations between sets:
+threshold. The join skips work by three relations between sets:
 
 * Index lists by position. A set's shingles, in hash order, are cut into
   blocks at fixed positions of the hash range. Similar sets differ in at most
   k shingles, so with k + 1 blocks they have one block in common. The index
   has one list per block content; a set looks up its own blocks and skips all
   others, whatever single shingles it shares with them.
+* Short lists first. Most similar sets share more than one block. By how many
+  is known from a set's size, so each set leaves that many of its longest
+  lists. A line that many documents have in common makes no long lists.
 * Answers from a similar set. Each list has a leading set, the one that shares
-  most blocks with others, and its members are compared with that first. A member linked with the leader takes over the
-  leader's answer: its component. Only members outside the leader's component
-  are compared with the rest of the list.
+  most blocks with others, and its members are compared with that first. A
+  member linked with the leader takes over the leader's answer: its component. Only members outside the leader's component
+  are compared with the rest of the list, and only once if they meet in many
+  lists with the same leader.
 
 Equal sets are one node throughout, so copies cost nothing. A parity sketch
 gives a lower bound of the difference of two sets. One of 256 bits rules out
@@ -99,23 +103,42 @@ class Classes:
             yield own - 1
 
 
+def _edges(shingles: np.ndarray, blocks: int) -> np.ndarray:
+    """The places in a set where its blocks start and end."""
+    inner = np.searchsorted(shingles, np.arange(1, blocks, dtype=np.uint64) * np.uint64((1 << 64) // blocks))
+    return np.concatenate([[0], inner, [len(shingles)]])
+
+
 def signatures(shingles: np.ndarray, classes: Classes) -> np.ndarray:
-    """The block contents under which a set is listed."""
+    """The block contents under which a set is listed; the last bit tells classes of odd number."""
     sums = np.append(np.uint64(0), np.cumsum(mix(shingles)))
     out = []
     for k in classes.of(len(shingles)) if len(shingles) else ():
         blocks, spare = classes.blocks[k]
         if blocks == 1:
             continue  # only equal sets are similar
-        edges = np.searchsorted(shingles, np.arange(1, blocks, dtype=np.uint64) * np.uint64((1 << 64) // blocks))
-        edges = np.concatenate([[0], edges, [len(shingles)]])
+        edges = _edges(shingles, blocks)
         signature = mix(sums[edges[1:]] - sums[edges[:-1]] + mix(np.arange(blocks, dtype=np.uint64) + np.uint64(k << 32)))
+        signature = signature & ~np.uint64(1) | np.uint64(k & 1)
         filled = edges[1:] > edges[:-1]
         # Similar sets share more than `spare` blocks. If all of those are empty, both sets list their empty blocks.
         out.append(signature if blocks - filled.sum() > spare else signature[filled])
     return np.concatenate(out) if out else shingles[:0]
 
 
+def surplus(shingles: np.ndarray, classes: Classes) -> tuple[int, int]:
+    """How many lists beyond one a set shares at least with each similar set, in its class of even and of odd number."""
+    out = [0, 0]
+    for k in classes.of(len(shingles)) if len(shingles) else ():
+        blocks, spare = classes.blocks[k]
+        if blocks > 1:
+            edges = _edges(shingles, blocks)
+            empty = int((edges[1:] == edges[:-1]).sum())
+            apart = min(blocks - 1 - spare, len(shingles) * (100 - classes.percent) // classes.percent)
+            out[k & 1] = blocks - apart - min(empty, spare) - 1
+    return out[0], out[1]
+
+
 def _node(shingles: np.ndarray) -> int:
     """A hash of the whole set."""
     whole = mix(np.sum(mix(shingles + np.uint64(1)), dtype=np.uint64, keepdims=True) + np.uint64(len(shingles)))
@@ -171,6 +194,26 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(common * 100 >= union * percent).select("a", "b"))
 
 
+def _groups(members: DataFrame) -> DataFrame:
+    """Sets to compare with each other: group, node, component and outside.
+
+    members has signature, leader, node, component and outside (of the
+    leader's component). A group is a list with sets outside. Large sets that
+    are nearly similar meet in hundreds of lists with the same leader; where it
+    takes fewer comparisons, all lists of a leader are one group.
+    """
+    outside = F.sum(F.col("outside").cast("long"))
+    lists = members.groupBy("signature", "leader").agg(outside.alias("out"), F.count("*").alias("size")).where("out > 0")
+    apart = lists.groupBy("leader").agg(F.sum(F.col("out") * F.col("size")).alias("apart"))
+    open_lists = members.join(lists.select("signature"), "signature")
+    together = (open_lists.select("leader", "node", "outside").distinct().groupBy("leader")
+                .agg((outside * F.count("*")).alias("together")))
+    merged = apart.join(together, "leader").select("leader", (F.col("together") < F.col("apart")).alias("merged"))
+    return open_lists.join(merged, "leader").select(
+        F.when(F.col("merged"), F.col("leader")).otherwise(F.col("signature")).alias("group"),
+        "node", "component", "outside").distinct()
+
+
 def _links(docs: DataFrame, nodes: DataFrame, lists: DataFrame, words: int, percent: int) -> DataFrame:
     """Links between nodes that connect exactly those that all links connect."""
     same = Window.partitionBy("signature")
@@ -179,6 +222,13 @@ def _links(docs: DataFrame, nodes: DataFrame, lists: DataFrame, words: int, perc
     # The set that most others share blocks with leads: in a group of edited copies, the one they were made from.
     sizes = shared.groupBy("signature").agg(F.count("*").alias("size"))
     known_to = shared.join(sizes, "signature").groupBy("node").agg(F.sum("size").alias("size"))
+    # Similar sets share so many lists that each can leave its longest ones, such as those of a common line.
+    longest = Window.partitionBy("node", F.col("signature").bitwiseAND(1)).orderBy(F.desc("size"), "signature")
+    left = F.when(F.col("signature").bitwiseAND(1) == 0, F.col("even")).otherwise(F.col("odd"))
+    shared = (shared.join(sizes, "signature").join(nodes.select("node", "even", "odd"), "node")
+              .withColumn("place", F.row_number().over(longest)).where(F.col("place") > left)
+              .select("signature", "node"))
+    shared = stored(shared, "short-lists")
     leaders = shared.join(known_to, "node").groupBy("signature").agg(
         F.max(F.struct("size", "node")).alias("leader")).select("signature", "leader.node")
     shared = stored(shared.join(leaders.withColumnRenamed("node", "leader"), "signature"), "led-lists")
@@ -211,13 +261,13 @@ def _links(docs: DataFrame, nodes: DataFrame, lists: DataFrame, words: int, perc
     members = (shared.join(known, "node", "left")
                .select("signature", "node", "leader", F.coalesce("component", "node").alias("component")))
     members = members.join(known.select(F.col("node").alias("leader"), F.col("component").alias("main")), "leader",
-                           "left").withColumn("outside", F.col("component") != F.coalesce("main", "leader"))
-    members = stored(members.join(facts, "node").select("signature", "node", "component", "outside", "fact"), "members")
-    left = members.where("outside").select("signature", F.col("node").alias("a"), F.col("component").alias("ca"),
+                           "left").withColumn("outside", F.col("component") != F.coalesce("main", "leader")).drop("main")
+    members = stored(_groups(stored(members, "members")).join(facts, "node"), "groups")
+    left = members.where("outside").select("group", F.col("node").alias("a"), F.col("component").alias("ca"),
                                            F.col("fact").alias("fa"))
-    right = members.select("signature", F.col("node").alias("b"), F.col("component").alias("cb"), "outside",
+    right = members.select("group", F.col("node").alias("b"), F.col("component").alias("cb"), "outside",
                            F.col("fact").alias("fb"))
-    rest = (left.join(right, "signature").where("ca <> cb and (not outside or a < b)")
+    rest = (left.join(right, "group").where("ca <> cb and (not outside or a < b)")
             .where(_alike("fa", "fb", percent)).select("a", "b").distinct())
     # The leader's pairs have been compared already.
     rest = rest.join(first.unionByName(first.select(F.col("b").alias("a"), F.col("a").alias("b"))), ["a", "b"],
@@ -237,11 +287,13 @@ def _membership(docs: DataFrame, words: int, percent: int) -> DataFrame:
             sets = shingle_sets(some, words)
             sketches = [parity_sketch(s) for s in sets]
             short = np.stack([folded(s, 32) for s in sketches]).view(np.int64)
+            even, odd = zip(*(surplus(s, classes) for s in sets), strict=True)
             yield pa.record_batch(
                 [rows.column("doc_id"), rows.column("key"), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([_node(s) for s in sets], pa.int64()), *(pa.array(short[:, k]) for k in range(4)),
-                 pa.array([s.tobytes() for s in sketches], pa.binary())],
-                ["doc_id", "key", "n", "node", *_SKETCH, "sketch"])
+                 pa.array([s.tobytes() for s in sketches], pa.binary()), pa.array(even, pa.int32()),
+                 pa.array(odd, pa.int32())],
+                ["doc_id", "key", "n", "node", *_SKETCH, "sketch", "even", "odd"])
 
     def index(batches):
         for _, some in chunks(batches, max_bytes=CHUNK_BYTES):
@@ -252,9 +304,9 @@ def _membership(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     every = stored(docs.mapInArrow(
         describe, f"doc_id {kind}, key long, n long, node long, {', '.join(f'{s} long' for s in _SKETCH)}, "
-                  "sketch binary"),
+                  "sketch binary, even int, odd int"),
         "shingled")
-    nodes = stored(every.where("n > 0").groupBy("node", "n", *_SKETCH, "sketch").agg(
+    nodes = stored(every.where("n > 0").groupBy("node", "n", *_SKETCH, "sketch", "even", "odd").agg(
         F.min("doc_id").alias("doc_id"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first"))
         .withColumn("key", F.col("first.key")), "nodes")
     # The lists' entries outnumber the documents by far: they are made anew rather than stored and read.

@@ -6,6 +6,8 @@ ASCII, so a cut never falls inside a character. Null texts count as empty.
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,12 +33,20 @@ _LOWER[0x41:0x5B] += 0x20
 CHUNK_BYTES = 4_000_000
 
 
+def release_memory() -> None:
+    """Returns freed memory to the system; a worker that waits for its next task would keep it otherwise."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
            max_bytes: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.LargeStringArray]]:
     """Slices of the batches of about max_bytes of text each, one row at least.
 
     Yields the slice and its text column, nulls replaced by empty text. Memory
     of later steps depends on the slice, not on the size of Spark's batches.
+    After the last slice, memory that is no longer used is released.
     """
     for batch in batches:
         if not batch.num_rows:
@@ -50,6 +60,7 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
             rows = batch.slice(at, to - at)
             yield rows, pc.fill_null(rows.column(column).cast(pa.large_string()), "")
             at = to
+    release_memory()
 
 
 def _bytes(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:

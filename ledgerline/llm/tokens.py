@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ledgerline.llm.text import codes, pieces, positions_in_rows
+from ledgerline.llm.text import codes, pieces, positions_in_rows, release_memory
 
 #: Pieces whose ids a worker keeps; beyond it, the store starts anew.
 KEPT_PIECES = 600_000
@@ -112,3 +112,4 @@ def encoding(path: str, special: bool = False, lasting: bool = True) -> Iterator
     finally:
         if not lasting:
             found._forget()
+            release_memory()

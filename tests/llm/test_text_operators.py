@@ -1,7 +1,10 @@
 """Similarity join, benchmark overlap, personal data, toxicity and language model against plain Python versions."""
 
 import math
+import os
 import re
+import subprocess
+import sys
 import time
 from collections import Counter, defaultdict
 
@@ -70,6 +73,53 @@ def test_sketches_never_overstate_a_difference():
     assert set_join.least_difference(b, other) > 3000  # of about 10,000
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_share_more_lists_than_they_leave(percent):
+    rng, classes = np.random.default_rng(4), set_join.Classes(percent)
+    for n in [*range(4, 60), *range(60, 3000, 97)]:
+        most = n * (100 - percent) // percent
+        for less in (0, most // 2, most):  # shingles of the first set that the second lacks
+            shared = rng.integers(0, 1 << 63, n - less).astype(np.uint64) * np.uint64(2)
+            added = (100 * (n - less) // percent) - n
+            if added < 0:
+                continue
+            a, b = (np.unique(np.append(shared, rng.integers(0, 1 << 63, k).astype(np.uint64))) for k in (less, added))
+            common = set(set_join.signatures(a, classes).tolist()) & set(set_join.signatures(b, classes).tolist())
+            left = np.maximum(set_join.surplus(a, classes), set_join.surplus(b, classes))
+            assert less + added == 0 or any(sum(x % 2 == k for x in common) > left[k] for k in (0, 1))
+
+
+def test_common_line_and_near_copies_make_few_comparisons(spark, monkeypatch):
+    r, frames, stored = rng(5), {}, set_join.stored
+    monkeypatch.setattr(set_join, "stored", lambda df, name: frames.setdefault(name, stored(df, name)))
+    line = random_text(r, 40, 10**6)
+    texts = [f"{random_text(r, 160, 10**6)} {line}" for _ in range(300)]
+    assert {x.component_id for x in set_join.components_of_similar(documents(spark, texts), 5, 80).collect()} == {*range(300)}
+    groups = frames["groups"].groupBy("group").count()
+    assert groups.selectExpr("coalesce(sum(count * count), 0)").first()[0] < 300 * 300 / 4
+
+
+def test_worker_returns_memory_after_its_last_texts():
+    code = """
+import re
+import pyarrow as pa
+from ledgerline.llm.text import chunks
+def used():
+    return int(re.search(r"Pss_Anon: +([0-9]+)", open("/proc/self/smaps_rollup").read())[1]) / 1024
+before, kept = used(), []
+batches = (pa.record_batch([pa.array([f"{i} " * 400 for i in range(1000, 2000)])], ["text"]) for _ in range(40))
+for _, texts in chunks(batches):
+    kept += texts.to_pylist()
+    if len(kept) == 40_000:
+        kept = kept[-1:]
+print(used() - before)
+"""
+    if not os.path.exists("/proc/self/smaps_rollup"):
+        pytest.skip("the system doesn't tell a process's memory")
+    said = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True)
+    assert float(said.stdout) < 40
+
+
 def test_one_of_each_keeps_columns_and_clean_rows(spark):
     r = rng(2)
     base = random_text(r, 200)
